@@ -129,13 +129,11 @@ def _first_folder(path, root: str):
     return F.substring_index(rest, "/", 1)
 
 
-def release_files(dataset: str, files: DataFrame, root: str | None = None) -> DataFrame:
-    """Files a loader takes, one per base name (the greatest path), with release metadata:
-    ``(path, src_file_name, src_file_date, tag)``."""
+def release_metadata(dataset: str, files: DataFrame, root: str | None = None) -> DataFrame:
+    """Release date and tag of each listed file ``(path, src_file_name)``:
+    ``(path, src_file_name, src_file_date, tag)``; undecodable dates are null."""
     root = root or rules.STAGING_ROOTS[dataset]
     name = F.col("src_file_name")
-    taken = files.filter(F.col("path").startswith(root) & rules.takes(dataset, name))
-    taken = latest_per_name(taken)
     tag = F.lit(None).cast("string")
     if dataset in (rules.ICD10CM, rules.ICD10PCS):
         date = fiscal_year_end(stem(name))
@@ -151,7 +149,17 @@ def release_files(dataset: str, files: DataFrame, root: str | None = None) -> Da
         tag = F.when(name.startswith("ccipra"), F.lit("practitioner")).otherwise(F.lit("hospital"))
     else:
         raise ValueError(f"unknown dataset {dataset}")
-    return taken.select("path", "src_file_name", date.alias("src_file_date"), tag.alias("tag"))
+    return files.select("path", "src_file_name", date.alias("src_file_date"), tag.alias("tag"))
+
+
+def release_files(dataset: str, files: DataFrame, root: str | None = None) -> DataFrame:
+    """Files a loader takes, one per base name (the greatest path), with release metadata:
+    ``(path, src_file_name, src_file_date, tag)``."""
+    root = root or rules.STAGING_ROOTS[dataset]
+    taken = files.filter(
+        F.col("path").startswith(root) & rules.takes(dataset, F.col("src_file_name"))
+    )
+    return release_metadata(dataset, latest_per_name(taken), root)
 
 
 def completed_names(spark: SparkSession, table: str) -> DataFrame:
