@@ -19,7 +19,7 @@ from codeshelf.functions import rules
 from codeshelf.functions.text import base_name, null_missing
 from codeshelf.operators.parse import parse_code_lists, parse_poa_lists, parse_ptp_lines
 from codeshelf.operators.workbook_frames import MUE_RENAMES, decimal_value, project_layouts
-from codeshelf.plans import checks, manifest, reports, staging
+from codeshelf.plans import checks, descriptions, hierarchy, limits, manifest, pair_edits, releases, reports, staging
 from codeshelf.plans.loaders import (
     decode_pending_workbooks,
     load_dataset,
@@ -357,3 +357,220 @@ def publish_release_snapshots(spark, data_dir):
     paths = reports.publish_release_snapshots(tables, out)
     written = {name: spark.read.parquet(p) for name, p in paths.items()}
     return reports.snapshot_counts(written)
+
+
+# ------------------------------------------------------------ release analytics
+
+
+
+
+def _diff(spark, data_dir, dataset, code_col="code", desc_col="description"):
+    return releases.code_release_diff(loaded_table(spark, data_dir, dataset), code_col, desc_col)
+
+
+def icd10cm_release_diff(spark, data_dir):
+    """Diagnosis codes added, deleted or re-described between consecutive releases."""
+    return _diff(spark, data_dir, rules.ICD10CM)
+
+
+def icd10pcs_release_diff(spark, data_dir):
+    """Procedure codes added, deleted or re-described between consecutive releases."""
+    return _diff(spark, data_dir, rules.ICD10PCS)
+
+
+def hcpcs_release_diff(spark, data_dir):
+    """Service codes added, removed or re-described between consecutive releases."""
+    return _diff(spark, data_dir, rules.HCPCS, "hcpc", "long_description")
+
+
+def poa_exempt_release_diff(spark, data_dir):
+    """Codes entering or leaving the POA exemption list between consecutive releases."""
+    poa = loaded_table(spark, data_dir, rules.POA).filter(F.col("code").isNotNull())
+    return releases.membership_diff(poa, ["code"]).select("src_file_date", "prior_date", "code", "change")
+
+
+def hcpcs_code_history(spark, data_dir):
+    """Validity intervals of each service code's description."""
+    return releases.version_history(loaded_table(spark, data_dir, rules.HCPCS), "hcpc", "long_description")
+
+
+def hcpcs_active_on_date(spark, data_dir, as_of: _dt.date = _dt.date(2025, 7, 1)):
+    """Service codes in force on ``as_of`` per the latest release published by then."""
+    from pyspark.sql import Window
+
+    hcpcs = loaded_table(spark, data_dir, rules.HCPCS)
+    release = F.broadcast(releases.latest_release_on(hcpcs, as_of))
+    rows = hcpcs.join(release, hcpcs["src_file_date"] == release["release"], "left_semi")
+    day = F.lit(as_of).cast("date")
+    live = rows.filter(
+        F.col("hcpc").isNotNull()
+        & (F.col("act_eff_dt").isNull() | (F.col("act_eff_dt") <= day))
+        & (F.col("term_dt").isNull() | (F.col("term_dt") > day))
+    )
+    w = Window.partitionBy("hcpc").orderBy(F.col("src_file_name").desc(), F.col("long_description").asc_nulls_last())
+    return live.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1).select(
+        "hcpc", "long_description", "act_eff_dt", "term_dt", "src_file_date"
+    )
+
+
+def hcpcs_terminations(spark, data_dir):
+    """Service codes carrying a termination date, per release, with days until it."""
+    hcpcs = loaded_table(spark, data_dir, rules.HCPCS)
+    return hcpcs.filter(F.col("hcpc").isNotNull() & F.col("term_dt").isNotNull()).groupBy(
+        "src_file_date", "hcpc"
+    ).agg(F.min("term_dt").alias("term_dt")).select(
+        "src_file_date", "hcpc", "term_dt",
+        F.datediff("term_dt", "src_file_date").cast("int").alias("days"),
+    )
+
+
+def icd10cm_code_parents(spark, data_dir):
+    """Nearest ancestor, depth and root of every diagnosis code per release."""
+    return hierarchy.code_parents(loaded_table(spark, data_dir, rules.ICD10CM))
+
+
+def icd10cm_category_counts(spark, data_dir):
+    """Diagnosis codes and billable codes per release and category."""
+    return hierarchy.category_counts(loaded_table(spark, data_dir, rules.ICD10CM))
+
+
+def icd10pcs_section_counts(spark, data_dir):
+    """Procedure codes per release, section and body system."""
+    return hierarchy.section_counts(loaded_table(spark, data_dir, rules.ICD10PCS))
+
+
+def poa_codes_missing_from_icd10cm(spark, data_dir):
+    """POA-exempt codes that are not diagnosis codes of the same release."""
+    t = loaded_tables(spark, data_dir, [rules.POA, rules.ICD10CM])
+    return hierarchy.poa_missing_from_icd10cm(t[rules.POA], t[rules.ICD10CM])
+
+
+def ptp_codes_missing_from_hcpcs(spark, data_dir):
+    """Pair-edit codes absent from the service-code release in force."""
+    t = loaded_tables(spark, data_dir, [rules.PTP, rules.HCPCS])
+    return hierarchy.codes_missing_from_hcpcs(hierarchy.ptp_codes(t[rules.PTP]), t[rules.HCPCS])
+
+
+def mue_codes_missing_from_hcpcs(spark, data_dir):
+    """Unit-limit codes absent from the service-code release in force."""
+    t = loaded_tables(spark, data_dir, [rules.MUE, rules.HCPCS])
+    codes = t[rules.MUE].select("service_type", "src_file_date", F.col("hcpcs_cpt_code").alias("code"))
+    return hierarchy.codes_missing_from_hcpcs(codes, t[rules.HCPCS], ["service_type"])
+
+
+def ptp_edits_on_terminated_codes(spark, data_dir):
+    """Pair edits on codes already terminated when the edit file was released."""
+    t = loaded_tables(spark, data_dir, [rules.PTP, rules.HCPCS])
+    return hierarchy.edits_on_terminated_codes(t[rules.PTP], t[rules.HCPCS])
+
+
+def ptp_active_on_date(spark, data_dir, as_of: _dt.date = _dt.date(2025, 1, 1)):
+    """Pair edits in force on ``as_of`` from the latest release published by then."""
+    return pair_edits.active_on(loaded_table(spark, data_dir, rules.PTP), as_of)
+
+
+def ptp_edit_history(spark, data_dir):
+    """First and last appearance, releases and modifier changes per code pair."""
+    return pair_edits.edit_history(loaded_table(spark, data_dir, rules.PTP))
+
+
+def ptp_mutual_pairs(spark, data_dir):
+    """Code pairs edited in both directions within one file."""
+    return pair_edits.mutual_pairs(loaded_table(spark, data_dir, rules.PTP))
+
+
+def ptp_modifier_conflicts(spark, data_dir):
+    """Pairs repeated in a file with differing modifier or effective date."""
+    return pair_edits.modifier_conflicts(loaded_table(spark, data_dir, rules.PTP))
+
+
+def ptp_release_diff(spark, data_dir):
+    """Pair edits added or dropped between consecutive releases per category."""
+    return pair_edits.release_diff(loaded_table(spark, data_dir, rules.PTP))
+
+
+def ptp_top_column1_codes(spark, data_dir, k: int = 10):
+    """Column-1 codes with the most edits per release."""
+    return pair_edits.top_column1_codes(loaded_table(spark, data_dir, rules.PTP), k)
+
+
+def approx_ptp_heavy_hitters(spark, data_dir, share: float = 0.01):
+    """Column-1 codes holding at least ``share`` of all pair-edit rows."""
+    return pair_edits.heavy_hitters(loaded_table(spark, data_dir, rules.PTP), share)
+
+
+def ptp_pair_components(spark, data_dir):
+    """Connected components of codes linked by edits per release and category."""
+    return pair_edits.pair_components(loaded_table(spark, data_dir, rules.PTP))
+
+
+def mue_service_summary(spark, data_dir):
+    """Per unit-limit release and service type: codes and limit statistics."""
+    return limits.service_summary(loaded_table(spark, data_dir, rules.MUE))
+
+
+def approx_mue_quantiles(spark, data_dir):
+    """Approximate quartiles and 99th percentile of limits per service type."""
+    return limits.limit_quantiles(loaded_table(spark, data_dir, rules.MUE))
+
+
+def mue_limit_changes(spark, data_dir):
+    """Unit limits that changed between consecutive releases."""
+    return limits.limit_changes(loaded_table(spark, data_dir, rules.MUE))
+
+
+def mue_limit_as_of(spark, data_dir):
+    """Limits of both codes of every pair edit, as of the edit file's date."""
+    t = loaded_tables(spark, data_dir, [rules.PTP, rules.MUE])
+    return limits.limits_as_of(t[rules.PTP], t[rules.MUE])
+
+
+def near_duplicate_descriptions(spark, data_dir):
+    """Pairs of diagnosis codes of one release with nearly equal descriptions."""
+    return descriptions.near_duplicates(loaded_table(spark, data_dir, rules.ICD10CM))
+
+
+def deleted_to_added_crosswalk(spark, data_dir):
+    """Most similar added code for each deleted diagnosis code."""
+    return descriptions.crosswalk(icd10cm_release_diff(spark, data_dir))
+
+
+def description_token_index(spark, data_dir):
+    """Inverted index from description words to codes across tables and releases."""
+    t = loaded_tables(spark, data_dir, [rules.ICD10CM, rules.ICD10PCS, rules.POA, rules.HCPCS])
+    return descriptions.token_index({
+        rules.ICD10CM: (t[rules.ICD10CM], "code", "description"),
+        rules.ICD10PCS: (t[rules.ICD10PCS], "code", "description"),
+        rules.POA: (t[rules.POA], "code", "description"),
+        rules.HCPCS: (t[rules.HCPCS], "hcpc", "long_description"),
+    })
+
+
+def upsert_current_icd10cm(spark, data_dir):
+    """Current diagnosis-code table after merging every release in date order."""
+    cm = loaded_table(spark, data_dir, rules.ICD10CM)
+    return releases.upsert_current(spark, cm, new_location(spark, "icd10cm_current"))
+
+
+def evolve_table_schema(spark, data_dir):
+    """Load the service-code workbooks one file per write in release order, widening the
+    table as new columns appear; report non-null counts per file and column."""
+    from codeshelf.plans.loaders import load_workbook_dataset
+
+    books = read_input(spark, data_dir, "workbook_files")
+    scoped = books.filter(F.col("path").startswith(rules.STAGING_ROOTS[rules.HCPCS]))
+    files = release_files(rules.HCPCS, workbook_listing(scoped)).orderBy("src_file_date", "src_file_name")
+    table = new_location(spark, "hcpcs_evolving")
+    for row in files.select("src_file_name").collect():
+        load_workbook_dataset(spark, rules.HCPCS, books, table, names=[row["src_file_name"]])
+    loaded = read_code_table(spark, rules.HCPCS, table)
+    cols = [c for c in loaded.columns if c != "src_file_name"]
+    stacked = loaded.select(
+        "src_file_name",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).isNotNull().cast("long").alias("v")) for c in cols
+        ])).alias("cell"),
+    )
+    return stacked.groupBy("src_file_name", F.col("cell.column_name").alias("column_name")).agg(
+        F.sum("cell.v").alias("non_null")
+    )
