@@ -19,7 +19,19 @@ from codeshelf.functions import rules
 from codeshelf.functions.text import base_name, null_missing
 from codeshelf.operators.parse import parse_code_lists, parse_poa_lists, parse_ptp_lines
 from codeshelf.operators.workbook_frames import MUE_RENAMES, decimal_value, project_layouts
-from codeshelf.plans import checks, descriptions, hierarchy, limits, manifest, pair_edits, releases, reports, staging
+from codeshelf.plans import (
+    checks,
+    descriptions,
+    hierarchy,
+    limits,
+    manifest,
+    pair_edits,
+    quarantine,
+    releases,
+    reports,
+    staging,
+)
+from codeshelf.streaming import jobs as streams
 from codeshelf.plans.loaders import (
     decode_pending_workbooks,
     load_dataset,
@@ -574,3 +586,40 @@ def evolve_table_schema(spark, data_dir):
     return stacked.groupBy("src_file_name", F.col("cell.column_name").alias("column_name")).agg(
         F.sum("cell.v").alias("non_null")
     )
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _text_ledger(spark, tables):
+    return reports.loaded_files_ledger({d: read_code_table(spark, d, p) for d, p in tables.items()})
+
+
+def stream_staged_files(spark, data_dir):
+    """Load staged text files as a stream into the four text tables; report what loaded."""
+    tables = {d: new_location(spark, d) for d in rules.TEXT_DATASETS}
+    streams.stream_staged_files(spark, data_dir, tables, streams.stream_checkpoint(spark, "staged_files"))
+    return _text_ledger(spark, tables)
+
+
+def stream_page_links(spark, data_dir):
+    """Maintain the download manifest as fetched pages stream in."""
+    store = new_location(spark, "manifest_stream")
+    path = streams.stream_page_links(spark, data_dir, store, streams.stream_checkpoint(spark, "page_links"))
+    return spark.read.parquet(path).select(*manifest.MANIFEST_COLUMNS)
+
+
+def stream_archive_arrivals(spark, data_dir):
+    """Route and expand archives as they arrive, each archive once."""
+    store = new_location(spark, "archive_stream")
+    members_path, _ = streams.stream_archive_arrivals(
+        spark, data_dir, store, streams.stream_checkpoint(spark, "archive_arrivals")
+    )
+    return spark.read.parquet(members_path).select(*staging.STAGED_COLUMNS)
+
+
+def quarantine_bad_ptp_rows(spark, data_dir):
+    """Load pair edits, setting malformed lines aside; return the quarantined lines."""
+    table, bad = new_location(spark, rules.PTP), new_location(spark, "ncci_ptp_quarantine")
+    quarantine.load_ptp_with_quarantine(spark, read_input(spark, data_dir, "release_lines"), table, bad)
+    return quarantine.read_quarantine(spark, bad)

@@ -186,20 +186,37 @@ _LEDGER_SCHEMA = T.StructType(
 )
 
 
+def completed_paths(spark: SparkSession, table: str) -> DataFrame:
+    """``(src_file_name, done_path)`` of the files fully loaded into ``table``."""
+    if not table_exists(spark, _ledger_path(table)):
+        return spark.createDataFrame([], "src_file_name string, done_path string")
+    ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(_ledger_path(table))
+    return ledger.join(loaded_names(spark, table), FILE_COLUMN, "left_semi").groupBy(FILE_COLUMN).agg(
+        F.max("path").alias("done_path")
+    )
+
+
 def pending_files(
     spark: SparkSession,
     files: DataFrame,
     table: str,
     force: bool = False,
     names: list[str] | None = None,
+    replace_lesser_paths: bool = False,
 ) -> DataFrame:
     """Release files not yet completed in ``table`` (all of them with ``force``),
-    optionally limited to the base names in ``names``."""
+    optionally limited to the base names in ``names``. With ``replace_lesser_paths`` a
+    loaded name is taken again when it now comes from a greater path."""
     if names is not None:
         files = files.filter(F.col(FILE_COLUMN).isin(list(names)))
-    if not force:
-        files = files.join(completed_names(spark, table), FILE_COLUMN, "left_anti")
-    return files
+    if force:
+        return files
+    if replace_lesser_paths:
+        done = completed_paths(spark, table)
+        return files.join(done, FILE_COLUMN, "left").filter(
+            F.col("done_path").isNull() | (F.col("done_path") < F.col("path"))
+        ).drop("done_path")
+    return files.join(completed_names(spark, table), FILE_COLUMN, "left_anti")
 
 
 def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
@@ -298,6 +315,7 @@ def load_text_dataset(
     root: str | None = None,
     force: bool = False,
     names: list[str] | None = None,
+    replace_lesser_paths: bool = False,
 ) -> list[str]:
     """Incrementally load a text dataset (icd10cm, icd10cm_poa_exempt, icd10pcs, ncci_ptp)
     from staged line rows into the table at ``table``. Returns the loaded file names."""
@@ -307,7 +325,9 @@ def load_text_dataset(
     files = release_files(dataset, list_files(scoped), root)
     files_fixed, _, _ = fix_small(files)
     _clear_vanished(spark, dataset, table, files_fixed, names, force)
-    pending, rows, small = fix_small(pending_files(spark, files_fixed, table, force, names))
+    pending, rows, small = fix_small(
+        pending_files(spark, files_fixed, table, force, names, replace_lesser_paths)
+    )
     if rows == 0:
         return []
     _raise_on_bad_dates(pending, dataset)
