@@ -2,8 +2,165 @@
 
 Used by the tests to check the Spark jobs. Each statement reads the input tables as views
 named after them (``release_lines``, ``workbook_files``, ``web_pages``, ``zip_archives``).
+``load_date`` is the day of the run in both engines.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# Characters Python's str.strip() removes, as an RE2 class.
+_WS = (
+    "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+)
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _code_list_load(root: str, prefix: str, skip_addenda: bool) -> str:
+    addenda = "and not contains(name, '_addenda_')" if skip_addenda else ""
+    text = "case when l.line_no = f.first_no then regexp_replace(l.line, '^\\x{feff}', '') else l.line end"
+    return f"""
+with files as (
+  select path, regexp_extract(path, '[^/]*$') as name
+  from (select distinct path from release_lines)
+  where starts_with(path, '{root}')
+), taken as (
+  select name, max(path) as path from files
+  where starts_with(name, '{prefix}') {addenda}
+  group by name
+), firsts as (
+  select path, min(line_no) as first_no from release_lines group by path
+)
+select {_strip(f"substr({text}, 1, 8)")} as code,
+       {_strip(f"substr({text}, 9)")} as description,
+       make_date(cast(right(regexp_replace(t.name, '\\.[^.]*$', ''), 4) as integer), 9, 30) as src_file_date,
+       t.name as src_file_name,
+       current_date as load_date
+from release_lines l join taken t on l.path = t.path join firsts f on l.path = f.path
+"""
+
+
+LOAD_ICD10CM = _code_list_load("/landing/icd10cm/", "icd10cm_codes", True)
+LOAD_ICD10PCS = _code_list_load("/landing/icd10pcs/", "icd10pcs_codes", False)
+
+LOAD_POA_EXEMPT = """
+with files as (
+  select path, regexp_extract(path, '[^/]*$') as name
+  from (select distinct path from release_lines)
+  where starts_with(path, '/landing/icd10cm_poa/')
+), taken as (
+  select name, max(path) as path from files
+  where starts_with(name, 'POAexemptCodes') and contains(name, '.txt')
+  group by name
+), firsts as (
+  select path, min(line_no) as first_no from release_lines group by path
+), parts as (
+  select t.name, string_split(regexp_replace(l.line, '\\r$', ''), chr(9)) as f
+  from release_lines l join taken t on l.path = t.path join firsts x on l.path = x.path
+  where l.line_no > x.first_no
+)
+select f[2] as code, f[3] as description,
+       make_date(2000 + cast(right(regexp_replace(name, '\\.[^.]*$', ''), 2) as integer), 9, 30) as src_file_date,
+       name as src_file_name, current_date as load_date
+from parts
+"""
+
+ROUTE_ARCHIVES = """
+with named as (select regexp_extract(path, '[^/]*$') as archive_name from zip_archives),
+routed as (
+  select archive_name, 'icd10cm' as dataset from named
+   where regexp_matches(archive_name, '^\\d+-icd-10-cm.+descriptions.+')
+      or (regexp_matches(archive_name, '^\\d+-icd-10-cm.+codes.zip') and not contains(archive_name, '-poa-'))
+  union select archive_name, 'icd10pcs' from named where regexp_matches(archive_name, '^\\d+-icd-10-pcs.+codes.+')
+  union select archive_name, 'hcpcs' from named where regexp_matches(archive_name, '^hcpcs.+')
+  union select archive_name, 'ncci_mue' from named where regexp_matches(archive_name, '^ncci.+')
+  union select archive_name, 'icd10cm_poa_exempt' from named where regexp_matches(archive_name, '^\\d+-icd-10-cm.+poa-exempt')
+  union select archive_name, 'ncci_ptp' from named where regexp_matches(archive_name, '^ptp.+')
+)
+select archive_name, dataset,
+       case when dataset = 'ncci_ptp'
+            then string_split(regexp_replace(archive_name, '\\.[^.]*$', ''), '-')[3] end as release_folder
+from routed
+"""
+
+LATEST_PAGE_FETCHES = """
+with ranked as (
+  select *, row_number() over (partition by url order by fetched_at desc, page_id desc) as rn,
+         count(*) over (partition by url) as fetches
+  from web_pages
+)
+select a.url, a.page_id, a.fetched_at, a.fetches,
+       case when b.url is null then null else a.html <> b.html end as changed
+from ranked a left join ranked b on a.url = b.url and b.rn = 2
+where a.rn = 1
+"""
+
+ICD10CM_CODE_PARENTS = f"""
+with loaded as ({LOAD_ICD10CM}),
+codes as (select distinct src_file_date, code from loaded where code <> ''),
+pre as (
+  select c.src_file_date, c.code, substr(c.code, 1, k) as prefix, k
+  from codes c, range(3, 8) t(k) where k < length(c.code)
+),
+hits as (
+  select p.* from pre p join codes c on c.src_file_date = p.src_file_date and c.code = p.prefix
+),
+agg as (
+  select src_file_date, code, arg_max(prefix, k) as parent, arg_min(prefix, k) as root,
+         cast(count(*) as integer) as depth
+  from hits group by all
+)
+select c.src_file_date, c.code, a.parent, coalesce(a.root, c.code) as root,
+       coalesce(a.depth, 0) as depth
+from codes c left join agg a using (src_file_date, code)
+"""
+
+ICD10CM_CATEGORY_COUNTS = f"""
+with loaded as ({LOAD_ICD10CM}),
+codes as (select distinct src_file_date, code from loaded where code <> ''),
+parents as (
+  select distinct a.src_file_date, a.code from codes a join codes b
+    on a.src_file_date = b.src_file_date and length(b.code) > length(a.code)
+   and starts_with(b.code, a.code)
+)
+select c.src_file_date, upper(substr(c.code, 1, 3)) as category, count(*) as codes,
+       count(*) filter (where p.code is null) as billable
+from codes c left join parents p using (src_file_date, code)
+group by all
+"""
+
+ICD10CM_RELEASE_DIFF = f"""
+with loaded as ({LOAD_ICD10CM}),
+rows as (select distinct src_file_date, code, description from loaded where code <> ''),
+rel as (
+  select d, p from (
+    select src_file_date as d, lag(src_file_date) over (order by src_file_date) as p
+    from (select distinct src_file_date from rows)
+  ) where p is not null
+),
+sets as (
+  select src_file_date, code, list_sort(list(description)) as ds, min(description) as least
+  from rows group by all
+),
+cur as (select r.d, r.p, s.code, s.ds, s.least from rel r join sets s on s.src_file_date = r.d),
+prev as (select r.d, r.p, s.code, s.ds, s.least from rel r join sets s on s.src_file_date = r.p)
+select coalesce(c.d, o.d) as src_file_date, coalesce(c.p, o.p) as prior_date,
+       coalesce(c.code, o.code) as code,
+       case when o.code is null then 'added' when c.code is null then 'deleted' else 'changed' end as change,
+       o.least as old_description, c.least as new_description
+from cur c full join prev o on c.d = o.d and c.code = o.code
+where o.code is null or c.code is null or c.ds <> o.ds
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "load_icd10cm": LOAD_ICD10CM,
+    "load_icd10pcs": LOAD_ICD10PCS,
+    "load_poa_exempt": LOAD_POA_EXEMPT,
+    "route_archives": ROUTE_ARCHIVES,
+    "latest_page_fetches": LATEST_PAGE_FETCHES,
+    "icd10cm_code_parents": ICD10CM_CODE_PARENTS,
+    "icd10cm_category_counts": ICD10CM_CATEGORY_COUNTS,
+    "icd10cm_release_diff": ICD10CM_RELEASE_DIFF,
+}
