@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from codeshelf.functions.text import word_tokens
 from codeshelf.operators.similarity import similar_pairs
@@ -50,7 +51,7 @@ def crosswalk(diff: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(text: pd.Series) -> pd.Series:
     """Unicode NFKC normalization (Arrow-batched)."""
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
