@@ -40,6 +40,7 @@ from codeshelf.plans.loaders import (
     release_metadata,
     workbook_listing,
 )
+from codeshelf.operators.tables import read_table
 from codeshelf.session import fix_small, new_location
 from codeshelf.sources.archives import expand_archive_rows, members
 from codeshelf.sources.pages import extract_links
@@ -575,8 +576,8 @@ def evolve_table_schema(spark, data_dir):
     table = new_location(spark, "hcpcs_evolving")
     for row in files.select("src_file_name").collect():
         load_workbook_dataset(spark, rules.HCPCS, books, table, names=[row["src_file_name"]])
-    loaded = read_code_table(spark, rules.HCPCS, table)
-    cols = [c for c in loaded.columns if c != "src_file_name"]
+    loaded = read_table(spark, table, evolving=True)
+    cols = loaded.columns
     stacked = loaded.select(
         "src_file_name",
         F.explode(F.array(*[

@@ -15,8 +15,9 @@ LICENSE_WRAPPER = "/license/ama?file="
 ZIP_MARKER = "/files/zip/"
 DOWNLOADS_MARKER = "/icd10/downloads"
 
-# Anchor text of a code-set release link, matched from its start.
-RELEASE_TEXT_PATTERN = "\\d+ ICD-10.+"
+# Anchor text of a code-set release link, matched from its start: digits, a space,
+# "ICD-10" and at least one more character on the same line.
+RELEASE_TEXT_PATTERN = "\\p{Nd}+ ICD-10[^\\n]+"
 
 
 def is_absolute(href: Column) -> Column:
