@@ -4,18 +4,22 @@ Every vertex starts labelled with itself. Each round takes, for every vertex, th
 label among itself and its neighbours (an equi-join on the edge list followed by a ``min``
 that combines map-side, so a hub vertex with millions of edges is not one task's work), then
 shortcuts each label to its own label's label (pointer jumping), which shortens long
-chains quickly. Rounds stop when no label changes; lineage is cut every round in the shared
-checkpoint folder so a lost executor only costs one round.
+chains quickly. The same aggregation records whether a vertex's label moved, so a round
+needs no extra comparison join. Rounds stop when no label moves. Labels are cached between
+rounds and written to the shared checkpoint folder every few rounds, so lineage stays short
+and a lost executor costs at most those rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeshelf.session import cut_lineage
 
 MAX_ROUNDS = 200
+CHECKPOINT_EVERY = 3
 
 
 def connected_components(edges: DataFrame, group_cols: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
@@ -31,21 +35,30 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str = "sr
     )
     vertices = e.select(*g, F.col("a").alias("v")).unionByName(e.select(*g, F.col("b").alias("v"))).distinct()
     labels = cut_lineage(vertices.select(*g, "v", F.col("v").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    cached: list[DataFrame] = []
+    for round_no in range(1, MAX_ROUNDS + 1):
         neighbour = undirected.join(
             labels.select(*g, F.col("v").alias("b"), F.col("label").alias("nl")), g + ["b"]
-        ).select(*g, F.col("a").alias("v"), F.col("nl").alias("label"))
-        proposed = labels.unionByName(neighbour).groupBy(*g, "v").agg(F.min("label").alias("label"))
+        ).select(*g, F.col("a").alias("v"), F.col("nl").alias("label"), F.lit(None).cast("string").alias("old"))
+        own = labels.select(*g, "v", "label", F.col("label").alias("old"))
+        proposed = own.unionByName(neighbour).groupBy(*g, "v").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
+        )
         jumped = proposed.join(
             proposed.select(*g, F.col("v").alias("label"), F.col("label").alias("ll")), g + ["label"], "left"
-        ).select(*g, "v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        unchanged = jumped.join(labels.withColumnRenamed("label", "old"), g + ["v"]).filter(
-            F.col("label") != F.col("old")
-        ).isEmpty()
-        labels = jumped
-        if unchanged:
+        ).select(*g, "v", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
+        if round_no % CHECKPOINT_EVERY == 0:
+            jumped = cut_lineage(jumped)
+        else:
+            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(jumped)
+        settled = jumped.filter(F.col("label") != F.col("old")).isEmpty()
+        labels = jumped.select(*g, "v", "label")
+        if settled:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    return labels.select(*g, F.col("v").alias("vertex"), F.col("label").alias("component"))
+    result = cut_lineage(labels)
+    for frame in cached:
+        frame.unpersist()
+    return result.select(*g, F.col("v").alias("vertex"), F.col("label").alias("component"))

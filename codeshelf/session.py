@@ -49,15 +49,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def fix_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int, bool]:
     """Evaluate a small listing once so later writes cannot change it.
 
-    Returns ``(frame, rows, local)``. Up to ``limit`` rows the frame is rebuilt from the
-    collected rows, so the planner knows its exact size and may broadcast it; above the
-    limit it is checkpointed instead and joins stay shuffled.
+    Returns ``(frame, rows, local)``. One job fetches at most ``limit + 1`` rows; when
+    they are all the rows, the frame is rebuilt from them, so the planner knows its exact
+    size and may broadcast it. A larger listing is checkpointed whole instead (nothing is
+    dropped) and joins with it stay shuffled.
     """
-    rows = df.count()
-    if rows <= limit:
-        spark = df.sparkSession
-        return spark.createDataFrame(df.collect(), df.schema), rows, True
-    return cut_lineage(df), rows, False
+    probe = df.limit(limit + 1).collect()
+    if len(probe) <= limit:
+        return df.sparkSession.createDataFrame(probe, df.schema), len(probe), True
+    fixed = cut_lineage(df)
+    return fixed, fixed.count(), False
 
 
 def join_listing(big: DataFrame, listing: DataFrame, on, how: str, small: bool) -> DataFrame:
