@@ -41,7 +41,7 @@ from codeshelf.plans.loaders import (
     workbook_listing,
 )
 from codeshelf.operators.tables import read_table
-from codeshelf.session import fix_small, new_location
+from codeshelf.session import cut_lineage, fix_small, new_location
 from codeshelf.sources.archives import expand_archive_rows, members
 from codeshelf.sources.pages import extract_links
 from codeshelf.sources.staged import list_files, under_root
@@ -196,6 +196,9 @@ def refresh_code_tables(spark: SparkSession, data_dir: str, tables: dict[str, st
     files together. Returns one row per loaded table and source file."""
     staged = _stage(spark, data_dir)
     member_lines, member_books = staging.member_sources(staged.members)
+    # Every loader reads the members; split them into lines once.
+    member_lines = cut_lineage(member_lines)
+    member_books = cut_lineage(member_books)
     lines = read_input(spark, data_dir, "release_lines").select("path", "line_no", "line").unionByName(member_lines)
     books = read_input(spark, data_dir, "workbook_files").select("path", "content").unionByName(member_books)
     tables = tables or {d: new_location(spark, d) for d in rules.DATASETS}
@@ -265,14 +268,14 @@ def parse_hcpcs_dates(spark, data_dir):
     """The four service-code date cells of every row, parsed, with unparseable ones flagged."""
     decoded, listing = _taken_workbooks(spark, data_dir)
     hcpcs_paths = listing.filter(F.col("dataset") == rules.HCPCS).select("path")
-    return checks.hcpcs_date_cells(decoded.join(F.broadcast(hcpcs_paths), "path", "left_semi"))
+    return checks.hcpcs_date_cells(decoded.join(hcpcs_paths, "path", "left_semi"))
 
 
 def coerce_mue_values(spark, data_dir):
     """Unit-limit cells of every unit-limit workbook as numbers, non-numeric text null."""
     decoded, listing = _taken_workbooks(spark, data_dir)
     mue_paths = listing.filter(F.col("dataset") == rules.MUE).select("path")
-    frame = project_layouts(decoded.join(F.broadcast(mue_paths), "path", "left_semi"), MUE_RENAMES)
+    frame = project_layouts(decoded.join(mue_paths, "path", "left_semi"), MUE_RENAMES)
     code = F.col("hcpcs_cpt_code") if "hcpcs_cpt_code" in frame.columns else F.lit(None).cast("string")
     raw = F.col("mue_values") if "mue_values" in frame.columns else F.lit(None).cast("string")
     return frame.select(

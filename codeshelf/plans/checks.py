@@ -11,7 +11,8 @@ from codeshelf.functions.text import BOM, base_name, drop_trailing_cr, header_na
 from codeshelf.operators.parse import PTP_PREAMBLE_LINES, ptp_field_count
 from codeshelf.operators.workbook_frames import HCPCS_DATE_COLUMNS, HCPCS_DROPPED, MUE_RENAMES, non_empty
 from codeshelf.functions.dates import cell_date
-from codeshelf.sources.staged import first_lines, list_files, preamble_end
+from codeshelf.session import fix_small
+from codeshelf.sources.staged import list_files, preamble_end
 
 
 def _text_files(lines: DataFrame, roots=None) -> DataFrame:
@@ -24,15 +25,18 @@ def _text_files(lines: DataFrame, roots=None) -> DataFrame:
 def validate_staged_files(lines: DataFrame, roots=None) -> DataFrame:
     """Findings ``(path, line_no, check)`` for files a text loader would take."""
     roots = roots or rules.STAGING_ROOTS
-    files = _text_files(lines, roots)
-    fixed = F.broadcast(files.select("path", "dataset", "src_file_name"))
-    taken = lines.join(fixed, "path")
+    files, _, small = fix_small(_text_files(lines, roots))
+
+    def per_file(df):
+        return F.broadcast(df) if small else df
+
+    taken = lines.join(per_file(files.select("path", "dataset", "src_file_name")), "path")
     ends = preamble_end(taken.select("path", "line_no"), 1)
-    first = taken.join(F.broadcast(ends), "path").filter(F.col("line_no") == F.col("first_no"))
+    first = taken.join(per_file(ends), "path").filter(F.col("line_no") == F.col("first_no"))
     bom = first.filter(F.col("line").startswith(BOM)).select(
         "path", "line_no", F.lit("bom").alias("check")
     )
-    poa = taken.filter(F.col("dataset") == rules.POA).join(F.broadcast(ends), "path")
+    poa = taken.filter(F.col("dataset") == rules.POA).join(per_file(ends), "path")
     short = poa.filter(
         (F.col("line_no") > F.col("first_no"))
         & (F.size(F.split(drop_trailing_cr("line"), "\t", -1)) < 3)
@@ -53,7 +57,7 @@ def validate_staged_files(lines: DataFrame, roots=None) -> DataFrame:
     )
     ptp = taken.filter(F.col("dataset") == rules.PTP)
     ptp_ends = preamble_end(ptp.select("path", "line_no"), PTP_PREAMBLE_LINES)
-    ptp_data = ptp.join(F.broadcast(ptp_ends), "path").filter(
+    ptp_data = ptp.join(per_file(ptp_ends), "path").filter(
         (F.col("line_no") > F.col("skip_through")) & (drop_trailing_cr("line") != "")
     )
     field_count = ptp_data.filter(ptp_field_count(F.col("line")) != 7).select(
@@ -109,7 +113,7 @@ def header_inventory(decoded: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per workbook header cell: ``(path, position, raw, normalized, dropped)``.
     ``datasets`` maps ``path`` to ``dataset``."""
     headers = decoded.filter(F.col("header")).select("path", F.posexplode("cells").alias("pos", "raw"))
-    headers = headers.filter(F.col("raw").isNotNull()).join(F.broadcast(datasets), "path")
+    headers = headers.filter(F.col("raw").isNotNull()).join(datasets, "path")
     norm = header_name("raw")
     renamed = norm
     for old, new in MUE_RENAMES.items():
@@ -136,7 +140,7 @@ def cells_under(decoded: DataFrame, names: list[str], renames: dict | None = Non
     """``(path, row_no, column_name, raw)`` for the data cells under the named headers."""
     heads = header_positions(decoded, renames).filter(F.col("name").isin(names))
     data = decoded.filter(~F.col("header") & non_empty())
-    return data.join(F.broadcast(heads), "path").select(
+    return data.join(heads, "path").select(
         "path", "row_no", F.col("name").alias("column_name"),
         F.get(F.col("cells"), F.col("pos")).alias("raw"),
     )
@@ -156,7 +160,7 @@ def hcpcs_date_cells(decoded: DataFrame) -> DataFrame:
 def workbook_layouts(decoded: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct normalized header layouts per dataset with file counts and release span.
     ``files`` has ``path, dataset, src_file_date``."""
-    heads = decoded.filter(F.col("header")).join(F.broadcast(files), "path")
+    heads = decoded.filter(F.col("header")).join(files, "path")
     rename_map = F.create_map(*[F.lit(x) for kv in MUE_RENAMES.items() for x in kv])
 
     def rename(c):

@@ -356,6 +356,10 @@ def decode_pending_workbooks(
     """Decoded rows of the pending workbooks (checkpointed, as they are read twice); fails
     naming any workbook that cannot be read."""
     listing = pending.select("path", _skip_rows(dataset).alias("skip_rows"))
+    if small:
+        paths = [r["path"] for r in pending.select("path").collect()]
+        if len(paths) <= PUSHDOWN_LIST_LIMIT:
+            workbooks = workbooks.filter(F.col("path").isin(paths))
     books = workbooks.select("path", "content").join(
         F.broadcast(listing) if small else listing, "path"
     )

@@ -1,8 +1,9 @@
 """Release-over-release analytics on the loaded code tables.
 
 Releases are the distinct ``src_file_date`` values of a table (optionally per group such as
-a pair-edit category). There are few of them, so the ordering of releases is computed on
-that small distinct set and broadcast; the row-level work is equi-joins and aggregations
+a pair-edit category). There are few of them -- at most one per calendar day, and in
+practice a few per year -- so the ordering of releases is computed on that small distinct
+set and broadcast; the row-level work is equi-joins and aggregations
 keyed by release and code, which spread over the cluster and combine map-side.
 """
 
