@@ -39,9 +39,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def lines_df(spark, files: dict[str, list[str]]):
-    """Line rows for made-up staged files: {path: [line, ...]} numbered from 1."""
-    rows = [(p, i + 1, line) for p, lines in files.items() for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "path string, line_no long, line string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from codeshelf.functions import rules
 from codeshelf.operators.tables import write_by_source_file
 from codeshelf.plans.loaders import load_dataset, read_code_table
-from conftest import lines_df
+from staged_rows import lines_df
 
 DAY = dt.date(2026, 1, 2)
 
