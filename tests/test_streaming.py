@@ -42,3 +42,15 @@ def test_stream_with_restart_equals_batch(spark, scratch, sf001):
     for d in rules.TEXT_DATASETS:
         load_dataset(spark, d, lines, batch[d], DAY)
     assert ledger(spark, tables) == ledger(spark, batch)
+
+
+def test_manifest_and_archive_streams_equal_batch(spark, sf001):
+    from codeshelf import jobs
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(jobs.stream_page_links(spark, sf001)) == rows(jobs.build_download_manifest(spark, sf001))
+    streamed = jobs.stream_archive_arrivals(spark, sf001).select("dataset", "archive_name", "member_path")
+    batch = jobs.stage_archives(spark, sf001).select("dataset", "archive_name", "member_path")
+    assert rows(streamed) == rows(batch)
