@@ -11,7 +11,6 @@ with the exact Jaccard similarity. Nothing is sampled or capped, so the result i
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +65,3 @@ def similar_pairs(
         (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("sim"),
     )
     return scored.filter(F.col("sim") >= F.lit(threshold) - 1e-12)
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    """Prefix length used for a set of ``size`` tokens (for tests and docs)."""
-    return size - math.ceil(threshold * size) + 1

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FILE_COLUMN = "src_file_name"
@@ -94,8 +93,3 @@ def empty_source_files(spark: SparkSession, path: str, names: list[str], schema:
     empty = spark.createDataFrame([], data_schema)
     for name in names:
         empty.write.mode("overwrite").parquet(f"{path}/{FILE_COLUMN}={_partition_folder(name)}")
-
-
-def stamp_provenance(df: DataFrame, load_date) -> DataFrame:
-    """Add ``load_date`` as a date literal (one value for the whole run)."""
-    return df.withColumn("load_date", F.lit(load_date).cast("date"))

@@ -19,7 +19,6 @@ from codeshelf.operators.links import (
     ZIP_MARKER,
     ends_with_any,
     family_archive_name,
-    is_absolute,
     is_release_link,
     last_segment,
     release_archive_name,

@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from codeshelf.functions import rules
 from codeshelf.functions.text import collapse_ws
@@ -222,7 +221,3 @@ def publish_release_snapshots(tables: dict[str, DataFrame], out: str) -> dict[st
         )
         paths[name] = path
     return paths
-
-
-def _as_string(c):
-    return F.col(c).cast(StringType())

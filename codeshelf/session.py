@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest side, in rows, that is broadcast on the strength of a counted size. Listings of
 # files, headers and releases fall below it; larger sides go through a shuffle join and
@@ -59,9 +58,3 @@ def fix_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFram
         return df.sparkSession.createDataFrame(probe, df.schema), len(probe), True
     fixed = cut_lineage(df)
     return fixed, fixed.count(), False
-
-
-def join_listing(big: DataFrame, listing: DataFrame, on, how: str, small: bool) -> DataFrame:
-    """Join a large frame with a listing; broadcast the listing only when its size is
-    known to be small."""
-    return big.join(F.broadcast(listing) if small else listing, on, how)

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeshelf.functions.text import base_name
 
 EXPANDED_SCHEMA = (
     "path string, archive_name string, member_path string, size long, content binary, error string"
@@ -97,7 +96,3 @@ def members(expanded: DataFrame) -> DataFrame:
 def unreadable(expanded: DataFrame) -> DataFrame:
     """Archives (or members) that could not be read, with the reason."""
     return expanded.filter(F.col("error").isNotNull()).select("path", "archive_name", "member_path", "error")
-
-
-def archive_names(archives: DataFrame) -> DataFrame:
-    return archives.select("path", base_name("path").alias("archive_name"))

@@ -40,3 +40,17 @@ def test_staging_folders_load_like_tables(spark, scratch):
     assert [(r["dataset"], r["release_folder"], r["member_path"]) for r in staged] == [
         ("ncci_ptp", "2025q2", "a/ccipra-v1-f1.txt")
     ]
+
+
+def test_read_pages_from_folder(spark, scratch):
+    from codeshelf.sources.files import read_pages
+
+    folder = os.path.join(scratch, "pages_fs", "site")
+    os.makedirs(os.path.join(folder, "coding"))
+    # A made-up fetched page.
+    with open(os.path.join(folder, "coding", "pair-edits.html"), "w", encoding="utf-8") as fh:
+        fh.write('<a href="/files/zip/a.zip">a</a>')
+    rows = read_pages(spark, folder, "https://www.codes-portal.example").collect()
+    assert [(r["url"], r["html"]) for r in rows] == [
+        ("https://www.codes-portal.example/coding/pair-edits", '<a href="/files/zip/a.zip">a</a>')
+    ]
