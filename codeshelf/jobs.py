@@ -41,7 +41,7 @@ from codeshelf.plans.loaders import (
     workbook_listing,
 )
 from codeshelf.operators.tables import read_table
-from codeshelf.session import cut_lineage, fix_small, new_location
+from codeshelf.session import cut_lineage, fix_small, new_location, run_concurrently
 from codeshelf.sources.archives import expand_archive_rows, members
 from codeshelf.sources.pages import extract_links
 from codeshelf.sources.staged import list_files, under_root
@@ -93,9 +93,11 @@ def loaded_tables(spark: SparkSession, data_dir: str, datasets=None) -> dict[str
     key = (spark.sparkContext.applicationId, data_dir)
     with _LOCK:
         paths = _LOADED.setdefault(key, {})
-        for dataset in datasets:
-            if dataset not in paths:
-                paths[dataset] = load_into(spark, data_dir, dataset)
+        missing = {d: new_location(spark, d) for d in datasets if d not in paths}
+        run_concurrently(
+            {d: (lambda d=d, t=t: load_into(spark, data_dir, d, t)) for d, t in missing.items()}
+        )
+        paths.update(missing)
     return {d: read_code_table(spark, d, paths[d]) for d in datasets}
 
 
@@ -202,9 +204,12 @@ def refresh_code_tables(spark: SparkSession, data_dir: str, tables: dict[str, st
     lines = read_input(spark, data_dir, "release_lines").select("path", "line_no", "line").unionByName(member_lines)
     books = read_input(spark, data_dir, "workbook_files").select("path", "content").unionByName(member_books)
     tables = tables or {d: new_location(spark, d) for d in rules.DATASETS}
-    for dataset in rules.DATASETS:
+
+    def load(dataset):
         source = books if dataset in rules.WORKBOOK_DATASETS else lines
-        load_dataset(spark, dataset, source, tables[dataset], load_date)
+        return load_dataset(spark, dataset, source, tables[dataset], load_date)
+
+    run_concurrently({d: (lambda d=d: load(d)) for d in rules.DATASETS})
     loaded = {d: read_code_table(spark, d, tables[d]) for d in rules.DATASETS}
     return reports.loaded_files_ledger(loaded)
 

@@ -1,13 +1,19 @@
 """Connected components of grouped undirected graphs, as iterated DataFrame joins.
 
-Every vertex starts labelled with itself. Each round takes, for every vertex, the least
+Vertices are first numbered with unique 64-bit ids (``monotonically_increasing_id`` on
+the checkpointed vertex table, so the numbering is fixed), which keeps every round's
+shuffle down to pairs of longs and removes the group columns from the iteration: ids are
+unique across groups and edges never cross groups.
+
+Every vertex starts labelled with its own id. Each round takes, for every vertex, the least
 label among itself and its neighbours (an equi-join on the edge list followed by a ``min``
-that combines map-side, so a hub vertex with millions of edges is not one task's work), then
-shortcuts each label to its own label's label (pointer jumping), which shortens long
+that combines map-side, so a hub vertex with millions of edges is not one task's work),
+then shortcuts each label to its own label's label (pointer jumping), which shortens long
 chains quickly. The same aggregation records whether a vertex's label moved, so a round
 needs no extra comparison join. Rounds stop when no label moves. Labels are cached between
 rounds and written to the shared checkpoint folder every few rounds, so lineage stays short
-and a lost executor costs at most those rounds.
+and a lost executor costs at most those rounds. Finally each component is named by its
+least vertex name.
 """
 
 from __future__ import annotations
@@ -22,43 +28,53 @@ MAX_ROUNDS = 200
 CHECKPOINT_EVERY = 3
 
 
-def connected_components(edges: DataFrame, group_cols: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
-    """Label every vertex of every group's graph with the least vertex of its component.
-
-    ``edges`` holds ``(*group_cols, src, dst)`` with non-null ends (self-loops allowed).
-    Returns ``(*group_cols, vertex, component)``."""
-    g = group_cols
-    e = edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = cut_lineage(
-        e.unionByName(e.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
-        .filter(F.col("a") != F.col("b")).distinct()
-    )
-    vertices = e.select(*g, F.col("a").alias("v")).unionByName(e.select(*g, F.col("b").alias("v"))).distinct()
-    labels = cut_lineage(vertices.select(*g, "v", F.col("v").alias("label")))
+def _label_rounds(undirected: DataFrame, labels: DataFrame) -> DataFrame:
+    """Iterate min-label propagation with pointer jumping over long ids until stable."""
     cached: list[DataFrame] = []
     for round_no in range(1, MAX_ROUNDS + 1):
         neighbour = undirected.join(
-            labels.select(*g, F.col("v").alias("b"), F.col("label").alias("nl")), g + ["b"]
-        ).select(*g, F.col("a").alias("v"), F.col("nl").alias("label"), F.lit(None).cast("string").alias("old"))
-        own = labels.select(*g, "v", "label", F.col("label").alias("old"))
-        proposed = own.unionByName(neighbour).groupBy(*g, "v").agg(
+            labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b"
+        ).select(F.col("a").alias("v"), F.col("nl").alias("label"), F.lit(None).cast("long").alias("old"))
+        own = labels.select("v", "label", F.col("label").alias("old"))
+        proposed = own.unionByName(neighbour).groupBy("v").agg(
             F.min("label").alias("label"), F.max("old").alias("old")
         )
         jumped = proposed.join(
-            proposed.select(*g, F.col("v").alias("label"), F.col("label").alias("ll")), g + ["label"], "left"
-        ).select(*g, "v", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
+            proposed.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
+        ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
         if round_no % CHECKPOINT_EVERY == 0:
             jumped = cut_lineage(jumped)
         else:
             jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(jumped)
         settled = jumped.filter(F.col("label") != F.col("old")).isEmpty()
-        labels = jumped.select(*g, "v", "label")
+        labels = jumped.select("v", "label")
         if settled:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    result = cut_lineage(labels)
-    for frame in cached:
-        frame.unpersist()
-    return result.select(*g, F.col("v").alias("vertex"), F.col("label").alias("component"))
+            result = cut_lineage(labels)
+            for frame in cached:
+                frame.unpersist()
+            return result
+    raise RuntimeError("connected components did not converge")
+
+
+def connected_components(edges: DataFrame, group_cols: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every vertex of every group's graph with the least vertex of its component.
+
+    ``edges`` holds ``(*group_cols, src, dst)`` with non-null ends (self-loops allowed).
+    Returns ``(*group_cols, vertex, component)``."""
+    g = group_cols
+    e = edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b"))
+    names = e.select(*g, F.col("a").alias("name")).unionByName(e.select(*g, F.col("b").alias("name"))).distinct()
+    vertices = cut_lineage(names.withColumn("v", F.monotonically_increasing_id()))
+    ids_a = vertices.select(*g, F.col("name").alias("a"), F.col("v").alias("va"))
+    ids_b = vertices.select(*g, F.col("name").alias("b"), F.col("v").alias("vb"))
+    pairs = e.join(ids_a, g + ["a"]).join(ids_b, g + ["b"]).select("va", "vb")
+    undirected = cut_lineage(
+        pairs.select(F.col("va").alias("a"), F.col("vb").alias("b"))
+        .unionByName(pairs.select(F.col("vb").alias("a"), F.col("va").alias("b")))
+        .filter(F.col("a") != F.col("b")).distinct()
+    )
+    labels = _label_rounds(undirected, vertices.select("v", F.col("v").alias("label")))
+    named = vertices.join(labels, "v")
+    least = named.groupBy("label").agg(F.min("name").alias("component"))
+    return named.join(least, "label").select(*g, F.col("name").alias("vertex"), "component")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +59,14 @@ def fix_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFram
         return df.sparkSession.createDataFrame(probe, df.schema), len(probe), True
     fixed = cut_lineage(df)
     return fixed, fixed.count(), False
+
+
+def run_concurrently(tasks: dict, max_workers: int = 6) -> dict:
+    """Run independent Spark actions from separate threads so their jobs overlap on the
+    cluster (the scheduler accepts jobs from several threads). Returns each task's result;
+    the first failure is raised after all tasks finish."""
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
