@@ -23,48 +23,57 @@ def _text_files(lines: DataFrame, roots=None) -> DataFrame:
 
 
 def validate_staged_files(lines: DataFrame, roots=None) -> DataFrame:
-    """Findings ``(path, line_no, check)`` for files a text loader would take."""
+    """Findings ``(path, line_no, check)`` for files a text loader would take.
+
+    File-level checks (name year, quarter folder, repeated base name) run on the small
+    file listing; line-level checks (byte-order mark, short POA line, pair-edit field count)
+    are evaluated together in one pass over the lines, after the per-file first line and
+    preamble end are found with map-side aggregation and group limits."""
     roots = roots or rules.STAGING_ROOTS
     files, _, small = fix_small(_text_files(lines, roots))
 
     def per_file(df):
         return F.broadcast(df) if small else df
 
-    taken = lines.join(per_file(files.select("path", "dataset", "src_file_name")), "path")
-    ends = preamble_end(taken.select("path", "line_no"), 1)
-    first = taken.join(per_file(ends), "path").filter(F.col("line_no") == F.col("first_no"))
-    bom = first.filter(F.col("line").startswith(BOM)).select(
-        "path", "line_no", F.lit("bom").alias("check")
-    )
-    poa = taken.filter(F.col("dataset") == rules.POA).join(per_file(ends), "path")
-    short = poa.filter(
-        (F.col("line_no") > F.col("first_no"))
-        & (F.size(F.split(drop_trailing_cr("line"), "\t", -1)) < 3)
-    ).select("path", "line_no", F.lit("short_poa_line").alias("check"))
+    taken = lines.join(per_file(files.select("path", "dataset")), "path")
+    firsts = preamble_end(taken.select("path", "line_no"), 1).select("path", "first_no")
+    ptp_ends = preamble_end(
+        taken.filter(F.col("dataset") == rules.PTP).select("path", "line_no"), PTP_PREAMBLE_LINES
+    ).select("path", "skip_through")
+    marked = taken.join(per_file(firsts), "path").join(per_file(ptp_ends), "path", "left")
+    text = drop_trailing_cr("line")
+    found = F.array_compact(F.array(
+        F.when((F.col("line_no") == F.col("first_no")) & F.col("line").startswith(BOM), F.lit("bom")),
+        F.when(
+            (F.col("dataset") == rules.POA) & (F.col("line_no") > F.col("first_no"))
+            & (F.size(F.split(text, "\t", -1)) < 3),
+            F.lit("short_poa_line"),
+        ),
+        F.when(
+            (F.col("dataset") == rules.PTP) & (F.col("line_no") > F.col("skip_through"))
+            & (text != "") & (ptp_field_count(F.col("line")) != 7),
+            F.lit("ptp_field_count"),
+        ),
+    ))
+    line_checks = marked.select("path", "line_no", F.explode(found).alias("check"))
+
     name_stem = stem("src_file_name")
+    no_line = F.lit(None).cast("long").alias("line_no")
     bad_year = files.filter(
         ((F.col("dataset").isin(rules.ICD10CM, rules.ICD10PCS)) & ~F.right(name_stem, F.lit(4)).rlike("^[0-9]{4}$"))
         | ((F.col("dataset") == rules.POA) & ~F.right(name_stem, F.lit(2)).rlike("^[0-9]{2}$"))
-    ).select("path", F.lit(None).cast("long").alias("line_no"), F.lit("bad_year").alias("check"))
+    ).select("path", no_line, F.lit("bad_year").alias("check"))
     ptp_root = roots[rules.PTP]
     folder = F.substring_index(F.substring(F.col("path"), len(ptp_root) + 1, 2147483647), "/", 1)
     bad_quarter = files.filter(
         (F.col("dataset") == rules.PTP) & quarter_folder_start(folder).isNull()
-    ).select("path", F.lit(None).cast("long").alias("line_no"), F.lit("bad_quarter").alias("check"))
+    ).select("path", no_line, F.lit("bad_quarter").alias("check"))
     dup_names = files.groupBy("src_file_name").agg(F.countDistinct("path").alias("n")).filter("n > 1")
     dups = files.join(dup_names, "src_file_name", "left_semi").select(
-        "path", F.lit(None).cast("long").alias("line_no"), F.lit("duplicate_name").alias("check")
-    )
-    ptp = taken.filter(F.col("dataset") == rules.PTP)
-    ptp_ends = preamble_end(ptp.select("path", "line_no"), PTP_PREAMBLE_LINES)
-    ptp_data = ptp.join(per_file(ptp_ends), "path").filter(
-        (F.col("line_no") > F.col("skip_through")) & (drop_trailing_cr("line") != "")
-    )
-    field_count = ptp_data.filter(ptp_field_count(F.col("line")) != 7).select(
-        "path", "line_no", F.lit("ptp_field_count").alias("check")
+        "path", no_line, F.lit("duplicate_name").alias("check")
     )
-    out = bom
-    for part in (short, bad_year, bad_quarter, dups, field_count):
+    out = line_checks
+    for part in (bad_year, bad_quarter, dups):
         out = out.unionByName(part)
     return out.distinct()
 
