@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from codeshelf.operators.graph import connected_components
 from codeshelf.plans.releases import latest_release_on, membership_diff
+from codeshelf.session import cut_lineage
 
 
 def _pairs(ptp: DataFrame) -> DataFrame:
@@ -101,12 +102,13 @@ def top_column1_codes(ptp: DataFrame, k: int = 10) -> DataFrame:
 def heavy_hitters(ptp: DataFrame, share: float = 0.01) -> DataFrame:
     """Column-1 codes holding at least ``share`` of all rows, in one pass over the table.
 
-    Counts combine map-side, so the shuffle carries one partial count per code and task;
-    the table total is the sum of the per-code counts (rows without a code included)."""
-    counts = ptp.groupBy("procedure_1").agg(F.count(F.lit(1)).alias("edits"))
-    total = F.sum("edits").over(Window.partitionBy(F.lit(1)))
-    return counts.withColumn("n", total).filter(
-        F.col("procedure_1").isNotNull() & (F.col("edits") >= F.lit(share) * F.col("n"))
+    Counts combine map-side, so the shuffle carries one partial count per code and task.
+    The per-code counts are materialized once; the table total (rows without a code
+    included) is their sum, read back as one number."""
+    counts = cut_lineage(ptp.groupBy("procedure_1").agg(F.count(F.lit(1)).alias("edits")))
+    total = counts.agg(F.sum("edits")).first()[0] or 0
+    return counts.filter(
+        F.col("procedure_1").isNotNull() & (F.col("edits") >= F.lit(share * total))
     ).select("procedure_1", "edits")
 
 

@@ -54,3 +54,27 @@ def test_manifest_and_archive_streams_equal_batch(spark, sf001):
     streamed = jobs.stream_archive_arrivals(spark, sf001).select("dataset", "archive_name", "member_path")
     batch = jobs.stage_archives(spark, sf001).select("dataset", "archive_name", "member_path")
     assert rows(streamed) == rows(batch)
+
+
+def test_stream_replaces_a_name_that_arrives_under_a_greater_path(spark, scratch):
+    from codeshelf.streaming.jobs import stream_staged_files as stream
+
+    inbox = os.path.join(scratch, "inbox_greater")
+    os.makedirs(inbox)
+    tables = {d: os.path.join(scratch, "greater_tables", d) for d in rules.TEXT_DATASETS}
+    checkpoint = os.path.join(scratch, "greater_checkpoint")
+    batches = [
+        [("/landing/icd10cm/b/icd10cm_codes_2025.txt", 1, "A01     first")],
+        [("/landing/icd10cm/a/icd10cm_codes_2025.txt", 1, "A02     lesser path, ignored")],
+        [("/landing/icd10cm/c/icd10cm_codes_2025.txt", 1, "A03     greater"),
+         ("/landing/icd10cm/c/icd10cm_codes_2025.txt", 2, "A04     greater")],
+    ]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "path string, line_no long, line string")
+        df.coalesce(1).write.parquet(os.path.join(scratch, f"greater_part{i}"))
+        src = os.path.join(scratch, f"greater_part{i}")
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(src, name), os.path.join(inbox, f"release_lines-{i}.parquet"))
+        stream(spark, inbox, tables, checkpoint, load_date=DAY)
+    got = sorted(r["code"] for r in read_code_table(spark, rules.ICD10CM, tables[rules.ICD10CM]).collect())
+    assert got == ["A03", "A04"]
