@@ -154,6 +154,98 @@ from cur c full join prev o on c.d = o.d and c.code = o.code
 where o.code is null or c.code is null or c.ds <> o.ds
 """
 
+ICD10PCS_SECTION_COUNTS = f"""
+with loaded as ({LOAD_ICD10PCS}),
+codes as (select distinct src_file_date, code from loaded where code <> '')
+select src_file_date, substr(code, 1, 1) as section,
+       case when length(code) >= 2 then substr(code, 2, 1) end as body_system,
+       count(*) as codes
+from codes group by all
+"""
+
+ICD10PCS_RELEASE_DIFF = ICD10CM_RELEASE_DIFF.replace(LOAD_ICD10CM, LOAD_ICD10PCS)
+
+POA_EXEMPT_RELEASE_DIFF = f"""
+with loaded as ({LOAD_POA_EXEMPT}),
+keys as (select distinct src_file_date, code from loaded where code is not null),
+rel as (
+  select d, p from (
+    select src_file_date as d, lag(src_file_date) over (order by src_file_date) as p
+    from (select distinct src_file_date from keys)
+  ) where p is not null
+),
+cur as (select r.d, r.p, k.code from rel r join keys k on k.src_file_date = r.d),
+prev as (select r.d, r.p, k.code from rel r join keys k on k.src_file_date = r.p)
+select coalesce(c.d, o.d) as src_file_date, coalesce(c.p, o.p) as prior_date,
+       coalesce(c.code, o.code) as code,
+       case when o.code is null then 'added' else 'removed' end as change
+from cur c full join prev o on c.d = o.d and c.code = o.code
+where o.code is null or c.code is null
+"""
+
+POA_CODES_MISSING_FROM_ICD10CM = f"""
+with poa as ({LOAD_POA_EXEMPT}), cm as ({LOAD_ICD10CM}),
+codes as (select distinct src_file_date, {_strip("code")} as code from poa where code is not null),
+cm_dates as (select distinct src_file_date from cm)
+select c.src_file_date, c.code, (d.src_file_date is not null) as cm_release_present
+from codes c
+left join cm_dates d on d.src_file_date = c.src_file_date
+where not exists (
+  select 1 from cm where cm.src_file_date = c.src_file_date and cm.code = c.code
+)
+"""
+
+UPSERT_CURRENT_ICD10CM = f"""
+with loaded as ({LOAD_ICD10CM}),
+per as (
+  select src_file_date, code, min(description) as description
+  from loaded where code <> '' group by all
+),
+spans as (
+  select code, min(src_file_date) as first_seen, max(src_file_date) as last_seen from per group by code
+)
+select s.code, p.description, s.first_seen, s.last_seen,
+       s.last_seen < (select max(src_file_date) from per) as retired
+from spans s join per p on p.code = s.code and p.src_file_date = s.last_seen
+"""
+
+PARSE_CODE_LISTS = f"""
+with files as (
+  select distinct path from release_lines
+  where (starts_with(path, '/landing/icd10cm/') or starts_with(path, '/landing/icd10pcs/'))
+    and (starts_with(regexp_extract(path, '[^/]*$'), 'icd10cm_codes')
+         or starts_with(regexp_extract(path, '[^/]*$'), 'icd10pcs_codes'))
+), firsts as (
+  select path, min(line_no) as first_no from release_lines group by path
+), lines as (
+  select l.path, l.line_no,
+         case when l.line_no = f.first_no then regexp_replace(l.line, '^\\x{{feff}}', '') else l.line end as t
+  from release_lines l join files using (path) join firsts f using (path)
+)
+select path, line_no, {_strip("substr(t, 1, 8)")} as code, {_strip("substr(t, 9)")} as description
+from lines
+"""
+
+PARSE_POA_LISTS = """
+with files as (
+  select distinct path from release_lines
+  where starts_with(path, '/landing/icd10cm_poa/')
+    and starts_with(regexp_extract(path, '[^/]*$'), 'POAexemptCodes')
+    and contains(regexp_extract(path, '[^/]*$'), '.txt')
+), firsts as (
+  select path, min(line_no) as first_no from release_lines group by path
+), parts as (
+  select l.path, l.line_no, string_split(regexp_replace(l.line, '\\r$', ''), chr(9)) as f
+  from release_lines l join files using (path) join firsts x using (path)
+  where l.line_no > x.first_no
+)
+select path, line_no,
+       case when len(f) >= 3 then f[2] end as code,
+       case when len(f) >= 3 then f[3] end as description,
+       len(f) >= 3 as valid
+from parts
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "load_icd10cm": LOAD_ICD10CM,
     "load_icd10pcs": LOAD_ICD10PCS,
@@ -163,4 +255,11 @@ ORACLE_SQL: dict[str, str] = {
     "icd10cm_code_parents": ICD10CM_CODE_PARENTS,
     "icd10cm_category_counts": ICD10CM_CATEGORY_COUNTS,
     "icd10cm_release_diff": ICD10CM_RELEASE_DIFF,
+    "icd10pcs_release_diff": ICD10PCS_RELEASE_DIFF,
+    "icd10pcs_section_counts": ICD10PCS_SECTION_COUNTS,
+    "poa_exempt_release_diff": POA_EXEMPT_RELEASE_DIFF,
+    "poa_codes_missing_from_icd10cm": POA_CODES_MISSING_FROM_ICD10CM,
+    "upsert_current_icd10cm": UPSERT_CURRENT_ICD10CM,
+    "parse_code_lists": PARSE_CODE_LISTS,
+    "parse_poa_lists": PARSE_POA_LISTS,
 }
