@@ -246,6 +246,87 @@ select path, line_no,
 from parts
 """
 
+FILE_RELEASE_DATES = """
+with paths as (
+  select distinct path from release_lines
+  union
+  select distinct path from workbook_files
+), named as (
+  select path, regexp_extract(path, '[^/]*$') as name,
+         regexp_replace(regexp_extract(path, '[^/]*$'), '(.)\\.[^.]*$', '\\1') as stem
+  from paths
+), typed as (
+  select *, case
+    when starts_with(path, '/landing/icd10cm/') and starts_with(name, 'icd10cm_codes')
+         and not contains(name, '_addenda_') then 'icd10cm'
+    when starts_with(path, '/landing/icd10cm_poa/') and starts_with(name, 'POAexemptCodes')
+         and contains(name, '.txt') then 'icd10cm_poa_exempt'
+    when starts_with(path, '/landing/icd10pcs/') and starts_with(name, 'icd10pcs_codes') then 'icd10pcs'
+    when starts_with(path, '/landing/hcpcs/') and regexp_matches(name, '^HCPC.*\\.xls')
+         and not contains(lower(name), '_changes') and not contains(lower(name), '_corrections')
+         and not contains(lower(name), '_trans') then 'hcpcs'
+    when starts_with(path, '/landing/ncci/') and regexp_matches(name, '\\.xlsx$') then 'ncci_mue'
+    when starts_with(path, '/landing/ptp/') and regexp_matches(name, '^cci.*\\.[Tt][Xx][Tt]$') then 'ncci_ptp'
+  end as dataset,
+  split_part(substr(path, length('/landing/ptp/') + 1), '/', 1) as folder,
+  substr(split_part(regexp_replace(regexp_extract(path, '[^/]*$'), '(.)\\.[^.]*$', '\\1'), '_', 5), 1, 10) as mue_token
+  from named
+)
+select path, dataset,
+  case
+    when dataset in ('icd10cm', 'icd10pcs') and regexp_matches(right(stem, 4), '^[0-9]{4}$')
+      then make_date(cast(right(stem, 4) as integer), 9, 30)
+    when dataset = 'icd10cm_poa_exempt' and regexp_matches(right(stem, 2), '^[0-9]{2}$')
+      then make_date(2000 + cast(right(stem, 2) as integer), 9, 30)
+    when dataset = 'hcpcs' and regexp_matches(substr(name, 5, 4), '^[0-9]{4}$')
+         and substr(name, 10, 3) in ('JAN', 'APR', 'JUL', 'OCT')
+      then make_date(cast(substr(name, 5, 4) as integer),
+                     case substr(name, 10, 3) when 'JAN' then 1 when 'APR' then 4 when 'JUL' then 7 else 10 end, 1)
+    when dataset = 'ncci_mue'
+      then cast(coalesce(try_strptime(mue_token, '%m-%d-%Y'), try_strptime(mue_token, '%Y-%m-%d')) as date)
+    when dataset = 'ncci_ptp' and regexp_matches(folder, '^[0-9]{4}q[1-4]$')
+      then make_date(cast(substr(folder, 1, 4) as integer),
+                     case substr(folder, 5, 2) when 'q1' then 1 when 'q2' then 3 when 'q3' then 6 else 9 end, 1)
+  end as src_file_date,
+  case
+    when dataset = 'ncci_mue' then split_part(stem, '_', 3)
+    when dataset = 'ncci_ptp' then case when starts_with(name, 'ccipra') then 'practitioner' else 'hospital' end
+  end as tag
+from typed
+where dataset is not null
+"""
+
+SAME_NAME_CONFLICTS = """
+with paths as (
+  select distinct path from release_lines
+  union
+  select path from workbook_files
+), named as (select path, regexp_extract(path, '[^/]*$') as file_name from paths),
+groups as (
+  select file_name, max(path) as chosen_path from named group by file_name having count(distinct path) > 1
+),
+conflicts as (select n.file_name, n.path, g.chosen_path from named n join groups g using (file_name)),
+text_same as (
+  select c.path,
+         not exists (
+           (select line_no, line from release_lines r where r.path = c.path
+            except select line_no, line from release_lines r where r.path = c.chosen_path)
+           union all
+           (select line_no, line from release_lines r where r.path = c.chosen_path
+            except select line_no, line from release_lines r where r.path = c.path)
+         ) as same
+  from conflicts c
+  where c.path in (select path from release_lines)
+),
+book_same as (
+  select c.path, a.content = b.content as same
+  from conflicts c join workbook_files a on a.path = c.path join workbook_files b on b.path = c.chosen_path
+)
+select c.file_name, c.path, c.path = c.chosen_path as chosen,
+       coalesce(t.same, b.same) as same_content
+from conflicts c left join text_same t using (path) left join book_same b using (path)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "load_icd10cm": LOAD_ICD10CM,
     "load_icd10pcs": LOAD_ICD10PCS,
@@ -262,4 +343,6 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_current_icd10cm": UPSERT_CURRENT_ICD10CM,
     "parse_code_lists": PARSE_CODE_LISTS,
     "parse_poa_lists": PARSE_POA_LISTS,
+    "file_release_dates": FILE_RELEASE_DATES,
+    "same_name_conflicts": SAME_NAME_CONFLICTS,
 }
