@@ -434,6 +434,19 @@ def hcpcs_active_on_date(spark, data_dir, as_of: _dt.date = _dt.date(2025, 7, 1)
     )
 
 
+def hcpcs_column_changes(spark, data_dir):
+    """Service-code fields (prices, coverage, BETOS, dates, ...) whose value changed for a
+    code between consecutive releases; descriptions are covered by the release diff."""
+    hcpcs = loaded_table(spark, data_dir, rules.HCPCS)
+    changes = releases.column_changes(hcpcs, "hcpc", ignore=["long_description", "short_description"])
+    return changes.withColumnRenamed("code", "hcpc")
+
+
+def icd10cm_orphan_codes(spark, data_dir):
+    """Diagnosis codes whose three-character category is missing from their release."""
+    return hierarchy.orphan_codes(loaded_table(spark, data_dir, rules.ICD10CM))
+
+
 def hcpcs_terminations(spark, data_dir):
     """Service codes carrying a termination date, per release, with days until it."""
     hcpcs = loaded_table(spark, data_dir, rules.HCPCS)

@@ -142,3 +142,14 @@ def edits_on_terminated_codes(ptp: DataFrame, hcpcs: DataFrame) -> DataFrame:
     return hit.groupBy("src_file_name", "procedure_1", "procedure_2", F.col("position").cast("int").alias("position")).agg(
         F.min("term_dt").alias("term_dt")
     )
+
+
+def orphan_codes(df: DataFrame) -> DataFrame:
+    """Codes longer than three characters whose three-character category is not itself a
+    code of the same release: ``(src_file_date, code, category)``."""
+    codes = distinct_codes(df)
+    longer = codes.filter(F.length("code") > 3).withColumn("category", F.substring("code", 1, 3))
+    present = codes.select("src_file_date", F.col("code").alias("category"))
+    return longer.join(present, ["src_file_date", "category"], "left_anti").select(
+        "src_file_date", "code", "category"
+    )

@@ -196,3 +196,34 @@ def upsert_current(
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     return current
+
+
+def column_changes(
+    df: DataFrame, code_col: str, ignore: list[str] | None = None
+) -> DataFrame:
+    """Field-level changes of codes present in two consecutive releases.
+
+    Every payload column is stacked into ``(code, release, column_name, value)`` rows
+    (values as text, the least value when a code repeats within a release), so the
+    comparison is one equi-join keyed by code and column, whatever columns the table has.
+    Output ``(src_file_date, prior_date, code, column_name, old_value, new_value)`` for
+    each column whose value differs (null is a value)."""
+    skip = set(ignore or []) | {code_col, "src_file_date", "src_file_name", "load_date"}
+    cols = [c for c in df.columns if c not in skip]
+    stacked = df.filter(F.col(code_col).isNotNull()).select(
+        F.col(code_col).alias("code"), "src_file_date",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+        ])).alias("cell"),
+    ).select("code", "src_file_date", "cell.column_name", "cell.value")
+    per = stacked.groupBy("code", "src_file_date", "column_name").agg(F.min("value").alias("value"))
+    steps = F.broadcast(release_steps(df.select("src_file_date")).filter(F.col("prior").isNotNull()))
+    cur = per.withColumnRenamed("src_file_date", "release").join(steps.select("release", "prior"), "release")
+    prev = per.select(
+        "code", "column_name", F.col("src_file_date").alias("prior"), F.col("value").alias("old_value")
+    )
+    both = cur.join(prev, ["code", "column_name", "prior"])
+    return both.filter(~F.col("old_value").eqNullSafe(F.col("value"))).select(
+        F.col("release").alias("src_file_date"), F.col("prior").alias("prior_date"),
+        "code", "column_name", "old_value", F.col("value").alias("new_value"),
+    )
