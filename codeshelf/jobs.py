@@ -42,7 +42,7 @@ from codeshelf.plans.loaders import (
 )
 from codeshelf.operators.tables import read_table
 from codeshelf.session import cut_lineage, fix_small, new_location, run_concurrently
-from codeshelf.sources.archives import expand_archive_rows, members
+from codeshelf.sources.archives import expand_archive_rows, members, unreadable
 from codeshelf.sources.pages import extract_links
 from codeshelf.sources.staged import list_files, under_root
 from codeshelf.sources.workbooks import decode_workbooks
@@ -155,7 +155,7 @@ def route_archives(spark, data_dir):
 
 def _stage(spark, data_dir):
     staged = staging.stage_archives(read_input(spark, data_dir, "zip_archives"))
-    staging.report_unreadable(staged.unreadable)
+    staging.report_unreadable(staged.unreadable, new_location(spark, "unreadable_archives"))
     return staged
 
 
@@ -164,13 +164,15 @@ def stage_archives(spark, data_dir):
     dataset, which is returned."""
     staged = _stage(spark, data_dir)
     area = new_location(spark, "staged_members")
-    staged.members.write.mode("overwrite").partitionBy("dataset").parquet(area)
+    staged.members.write.partitionBy("dataset").parquet(area)
     return spark.read.parquet(area).select(*staging.STAGED_COLUMNS)
 
 
 def expand_archives(spark, data_dir):
-    """Every file member of every readable archive, without routing."""
-    expanded = expand_archive_rows(read_input(spark, data_dir, "zip_archives"))
+    """Every file member of every readable archive, without routing; unreadable archives
+    are written to a report table."""
+    expanded = cut_lineage(expand_archive_rows(read_input(spark, data_dir, "zip_archives")))
+    staging.report_unreadable(unreadable(expanded), new_location(spark, "unreadable_archives"))
     return members(expanded).select("archive_name", "member_path", "content")
 
 
@@ -327,8 +329,10 @@ def same_name_conflicts(spark, data_dir):
 
 
 def validate_staged_files(spark, data_dir):
-    """Files and lines a text loader would reject or mangle."""
-    return checks.validate_staged_files(read_input(spark, data_dir, "release_lines"))
+    """Files and lines a text loader would reject or mangle, written to a findings table."""
+    findings = new_location(spark, "staged_file_findings")
+    checks.validate_staged_files(read_input(spark, data_dir, "release_lines")).write.parquet(findings)
+    return spark.read.parquet(findings)
 
 
 # --------------------------------------------------------------- table reports

@@ -180,7 +180,8 @@ def upsert_current(
     spark, table: DataFrame, store: str, code_col: str = "code", desc_col: str = "description"
 ) -> DataFrame:
     """Apply the table's releases in date order as merges into a current-state table that is
-    written to ``store`` (one folder per applied release). Returns the final state."""
+    written to ``store`` (one new folder per applied release; ``store`` must be a new
+    location, nothing in it is replaced). Returns the final state."""
     rows = table.filter(F.col(code_col).isNotNull() & (F.col(code_col) != ""))
     per_release = rows.groupBy("src_file_date", F.col(code_col).alias("code")).agg(
         F.min(desc_col).alias("description")
@@ -193,7 +194,7 @@ def upsert_current(
         release = per_release.filter(F.col("src_file_date") == F.lit(d)).select("code", "description")
         merged = merge_release(current, release, d)
         path = f"{store}/applied={i:05d}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         current = spark.read.parquet(path)
     return current
 

@@ -57,8 +57,12 @@ def stage_archives(archives: DataFrame) -> Staged:
     return Staged(staged, unreadable(expanded))
 
 
-def report_unreadable(bad: DataFrame) -> list[str]:
-    """Log and return the paths of unreadable archives (error rows only)."""
+def report_unreadable(bad: DataFrame, report: str | None = None) -> list[str]:
+    """Report unreadable archives: write them to the ``report`` table when given, log each
+    path, and return the paths (error rows only, so the list is small)."""
+    if report is not None:
+        bad.write.parquet(report)
+        bad = bad.sparkSession.read.parquet(report)
     paths = sorted({r["path"] for r in bad.select("path").collect()})
     for p in paths:
         log.warning("unreadable archive: %s", p)
