@@ -68,7 +68,9 @@ def load_into(spark, data_dir, dataset, table=None, load_date=None) -> str:
 
 def _load_job(dataset):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return read_code_table(spark, dataset, load_into(spark, data_dir, dataset))
+        table = load_into(spark, data_dir, dataset)
+        _remember(spark, data_dir, dataset, table)
+        return read_code_table(spark, dataset, table)
 
     job.__name__ = f"load_{dataset}"
     job.__doc__ = f"Load the {dataset} table from the staged files and return it whole."
@@ -87,6 +89,13 @@ _LOADED: dict[tuple[str, str], dict[str, str]] = {}
 _LOCK = threading.Lock()
 
 
+def _remember(spark: SparkSession, data_dir: str, dataset: str, table: str) -> None:
+    """Offer a table just loaded from ``data_dir`` to the reports of this session; it holds
+    exactly what a load for them would write."""
+    with _LOCK:
+        _LOADED.setdefault((spark.sparkContext.applicationId, data_dir), {}).setdefault(dataset, table)
+
+
 def loaded_tables(spark: SparkSession, data_dir: str, datasets=None) -> dict[str, DataFrame]:
     """The code tables loaded from ``data_dir``, loaded once per session and folder."""
     datasets = datasets or rules.DATASETS
@@ -308,7 +317,7 @@ def file_release_dates(spark, data_dir):
     frames = []
     for dataset in rules.DATASETS:
         mine = paths.filter(F.col("dataset") == dataset).select("path", "src_file_name")
-        dated = _dated_without_choice(dataset, mine)
+        dated = release_metadata(dataset, mine)
         frames.append(dated.select("path", F.lit(dataset).alias("dataset"), "src_file_date", "tag"))
     out = frames[0]
     for f in frames[1:]:
@@ -316,11 +325,6 @@ def file_release_dates(spark, data_dir):
     return out
 
 
-def _dated_without_choice(dataset, files):
-    """Release metadata for every listed path, without choosing between same names."""
-    return release_metadata(dataset, files)
-
-
 def same_name_conflicts(spark, data_dir):
     """Base names staged at several paths, the path the loaders take, and content equality."""
     return checks.same_name_conflicts(
