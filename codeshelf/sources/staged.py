@@ -62,9 +62,12 @@ def members_as_lines(members: DataFrame, path_col: str = "path") -> DataFrame:
     """Split archive members (``path``, ``content`` bytes) into staged line rows.
 
     Lines break at '\\n' only; a final empty piece after a trailing newline is dropped,
-    as a line reader would. Text is decoded as UTF-8.
+    as a line reader would. Text must be UTF-8; a file that is not fails the run naming it.
     """
-    text = F.decode(F.col("content"), "UTF-8")
+    raw = F.col("content").cast("string")
+    text = F.when(F.is_valid_utf8(raw), raw).otherwise(
+        F.raise_error(F.concat(F.lit("not UTF-8 text: "), F.col(path_col))).cast("string")
+    )
     pieces = members.select(
         F.col(path_col).alias("path"),
         F.posexplode(F.split(text, "\n")).alias("pos", "line"),

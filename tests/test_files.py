@@ -54,3 +54,16 @@ def test_read_pages_from_folder(spark, scratch):
     assert [(r["url"], r["html"]) for r in rows] == [
         ("https://www.codes-portal.example/coding/pair-edits", '<a href="/files/zip/a.zip">a</a>')
     ]
+
+
+def test_text_members_must_be_utf8(spark):
+    import pytest
+
+    from codeshelf.sources.staged import members_as_lines
+
+    good = spark.createDataFrame([("/l/a.txt", "x\ny\n".encode())], "path string, content binary")
+    assert [(r["line_no"], r["line"]) for r in members_as_lines(good).collect()] == [(1, "x"), (2, "y")]
+    # Made-up bytes that are not UTF-8.
+    bad = spark.createDataFrame([("/l/bad file.txt", b"A\xc3\x28\xff\n")], "path string, content binary")
+    with pytest.raises(Exception, match="bad file.txt"):
+        members_as_lines(bad).collect()
