@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest side, in rows, that is broadcast on the strength of a counted size. Listings of
-# files, headers and releases fall below it; larger sides go through a shuffle join and
-# AQE may still pick a broadcast from runtime statistics.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest side, in rows, that is broadcast on the strength of a counted size. A listing row
+# (path, name, release date, tag) is about 200 bytes, so this keeps a broadcast near 10 MB.
+# Listings of files, headers and releases fall below it; larger sides go through a shuffle
+# join, where AQE may still pick a broadcast from runtime statistics.
+BROADCAST_ROW_LIMIT = 50_000
 
 # Largest listing collected to the driver to build a pushed-down IN filter on the scan.
 PUSHDOWN_LIST_LIMIT = 2_000
@@ -46,7 +47,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fix_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int, bool]:
+def fix_small(df: DataFrame, limit: int | None = None) -> tuple[DataFrame, int, bool]:
     """Evaluate a small listing once so later writes cannot change it.
 
     Returns ``(frame, rows, local)``. One job fetches at most ``limit + 1`` rows; when
@@ -54,6 +55,7 @@ def fix_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFram
     size and may broadcast it. A larger listing is checkpointed whole instead (nothing is
     dropped) and joins with it stay shuffled.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     probe = df.limit(limit + 1).collect()
     if len(probe) <= limit:
         return df.sparkSession.createDataFrame(probe, df.schema), len(probe), True
