@@ -46,38 +46,46 @@ def non_empty(cells: str = "cells"):
     return F.exists(F.col(cells), lambda c: c.isNotNull())
 
 
-def collect_layouts(decoded: DataFrame, renames: dict[str, str] | None = None) -> dict:
-    """Map each distinct header layout (tuple of column names, None for blank headers) to
-    the paths that use it. Collects one small row per workbook."""
-    renames = renames or {}
-    layouts: dict[tuple, list[str]] = {}
-    for row in header_rows(decoded).select("path", "names").collect():
-        names = tuple(
-            (renames.get(n, n) if n else None) for n in (row["names"] or [])
-        )
-        layouts.setdefault(names, []).append(row["path"])
-    return layouts
+def _renamed(names, renames: dict[str, str]):
+    out = names
+    if renames:
+        lookup = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv])
+        out = F.transform(out, lambda n: F.coalesce(F.try_element_at(lookup, n), n))
+    return out
+
+
+def _layout_key(names) -> F.Column:
+    """One string per ordered header list (blank headers kept as a marker)."""
+    return F.concat_ws("\u0001", F.transform(names, lambda n: F.coalesce(n, F.lit("\u0000"))))
+
+
+def layouts(decoded: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """``(path, names, layout)``: each workbook's normalized, renamed header and its key."""
+    heads = header_rows(decoded).select("path", _renamed(F.col("names"), renames or {}).alias("names"))
+    return heads.withColumn("layout", _layout_key(F.col("names")))
 
 
 def project_layouts(decoded: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Data rows as ``(path, row_no, <one string column per header>)``.
 
-    Blank header cells drop their column; a name repeated within one header fails the run
-    naming a workbook that uses it.
-    """
-    layouts = collect_layouts(decoded, renames)
-    data = decoded.filter(~F.col("header") & non_empty())
+    Only the distinct header layouts reach the driver (with one workbook naming each, for
+    messages); rows find their layout through a join on the workbook path. Blank header
+    cells drop their column; a name repeated within one header fails the run naming a
+    workbook that uses it."""
+    heads = layouts(decoded, renames)
+    distinct = heads.groupBy("layout").agg(F.first("names").alias("names"), F.min("path").alias("example")).collect()
+    data = decoded.filter(~F.col("header") & non_empty()).join(heads.select("path", "layout"), "path")
     frames = []
-    for names, paths in layouts.items():
+    for row in distinct:
         columns, seen = [], set()
-        for i, name in enumerate(names):
+        for i, name in enumerate(row["names"] or []):
             if not name:
                 continue
             if name in seen:
-                raise ValueError(f"column {name!r} appears twice in the header of {paths[0]}")
+                raise ValueError(f"column {name!r} appears twice in the header of {row['example']}")
             seen.add(name)
             columns.append(F.get(F.col("cells"), i).alias(name))
-        frames.append(data.filter(F.col("path").isin(paths)).select("path", "row_no", *columns))
+        frames.append(data.filter(F.col("layout") == F.lit(row["layout"])).select("path", "row_no", *columns))
     if not frames:
         return data.select("path", "row_no").filter(F.lit(False))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
