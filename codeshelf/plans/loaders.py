@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
-from typing import Callable
+from typing import Callable, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +120,17 @@ MUE_HEADER_OFFSET = 1
 LEDGER_FOLDER = "_loaded"
 
 
+class LoadResult(NamedTuple):
+    """What one loader run loaded: the fixed listing of its files and their number."""
+
+    files: DataFrame
+    count: int
+
+    def names(self) -> list[str]:
+        """Base names of the loaded files (collects the listing; it is one row per file)."""
+        return sorted(r[FILE_COLUMN] for r in self.files.select(FILE_COLUMN).collect())
+
+
 def _ledger_path(table: str) -> str:
     return f"{table}/{LEDGER_FOLDER}"
 
@@ -227,15 +238,15 @@ def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
 
 def _clear_vanished(spark, dataset, table, files_fixed, names, force) -> None:
     """With ``force``, names that were asked for (all loaded names by default) but have no
-    staged file any more lose their rows."""
+    staged file any more lose their rows. Only those vanished names reach the driver."""
     if not force or not table_exists(spark, table):
         return
-    present = {r[FILE_COLUMN] for r in files_fixed.select(FILE_COLUMN).collect()}
     if names is None:
-        wanted = {r[FILE_COLUMN] for r in loaded_names(spark, table).collect()}
+        wanted = loaded_names(spark, table)
     else:
-        wanted = set(names)
-    gone = sorted(wanted - present)
+        wanted = spark.createDataFrame([(n,) for n in names], f"{FILE_COLUMN} string")
+    gone = wanted.join(files_fixed.select(FILE_COLUMN), FILE_COLUMN, "left_anti")
+    gone = sorted(r[FILE_COLUMN] for r in gone.collect())
     if gone:
         empty_source_files(spark, table, gone, SCHEMAS[dataset])
         if table_exists(spark, _ledger_path(table)):
@@ -316,9 +327,9 @@ def load_text_dataset(
     force: bool = False,
     names: list[str] | None = None,
     replace_lesser_paths: bool = False,
-) -> list[str]:
+) -> LoadResult:
     """Incrementally load a text dataset (icd10cm, icd10cm_poa_exempt, icd10pcs, ncci_ptp)
-    from staged line rows into the table at ``table``. Returns the loaded file names."""
+    from staged line rows into the table at ``table``."""
     load_date = load_date or _dt.date.today()
     root = root or rules.STAGING_ROOTS[dataset]
     scoped = under_root(lines, root)
@@ -329,12 +340,12 @@ def load_text_dataset(
         pending_files(spark, files_fixed, table, force, names, replace_lesser_paths)
     )
     if rows == 0:
-        return []
+        return LoadResult(pending, 0)
     _raise_on_bad_dates(pending, dataset)
     out = text_load_frame(dataset, scoped, pending, rows, small, load_date)
     write_by_source_file(out, table)
     _record_loaded(spark, table, pending, load_date)
-    return sorted(r[FILE_COLUMN] for r in pending.select(FILE_COLUMN).collect())
+    return LoadResult(pending, rows)
 
 
 # ------------------------------------------------------------ workbook datasets
@@ -442,9 +453,9 @@ def load_workbook_dataset(
     root: str | None = None,
     force: bool = False,
     names: list[str] | None = None,
-) -> list[str]:
+) -> LoadResult:
     """Incrementally load a workbook dataset (hcpcs, ncci_mue) from ``(path, content)``
-    rows into the table at ``table``. Returns the loaded file names."""
+    rows into the table at ``table``."""
     load_date = load_date or _dt.date.today()
     root = root or rules.STAGING_ROOTS[dataset]
     scoped = workbooks.filter(F.col("path").startswith(root))
@@ -453,12 +464,12 @@ def load_workbook_dataset(
     _clear_vanished(spark, dataset, table, files_fixed, names, force)
     pending, rows, small = fix_small(pending_files(spark, files_fixed, table, force, names))
     if rows == 0:
-        return []
+        return LoadResult(pending, 0)
     _raise_on_bad_dates(pending, dataset)
     out = workbook_load_frame(dataset, scoped, pending, small, load_date)
     write_by_source_file(out, table)
     _record_loaded(spark, table, pending, load_date)
-    return sorted(r[FILE_COLUMN] for r in pending.select(FILE_COLUMN).collect())
+    return LoadResult(pending, rows)
 
 
 def load_dataset(
@@ -470,7 +481,7 @@ def load_dataset(
     root: str | None = None,
     force: bool = False,
     names: list[str] | None = None,
-) -> list[str]:
+) -> LoadResult:
     """Load any of the six datasets; ``source`` is line rows for text datasets and
     ``(path, content)`` rows for workbook datasets."""
     if dataset in rules.WORKBOOK_DATASETS:

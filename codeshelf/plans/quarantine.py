@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codeshelf.functions import rules
 from codeshelf.functions.text import drop_trailing_cr
@@ -15,7 +16,15 @@ from codeshelf.plans import loaders
 from codeshelf.session import fix_small
 from codeshelf.sources.staged import list_files, preamble_end, under_root
 
-QUARANTINE_SCHEMA = "path string, line_no long, line string, reason string, src_file_name string"
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("src_file_name", T.StringType()),
+    ]
+)
 
 
 def load_ptp_with_quarantine(
@@ -24,7 +33,7 @@ def load_ptp_with_quarantine(
     table: str,
     quarantine: str,
     load_date: _dt.date | None = None,
-) -> list[str]:
+) -> loaders.LoadResult:
     """Load pair-edit files like the pair-edit loader, but send non-empty data lines with
     other than seven fields, or whose effective date is not eight digits, to the
     ``quarantine`` table (``path, line_no, line, reason``) instead of the code table."""
@@ -35,7 +44,7 @@ def load_ptp_with_quarantine(
     files = loaders.release_files(dataset, list_files(scoped), root)
     pending, rows, small = fix_small(loaders.pending_files(spark, files, table))
     if rows == 0:
-        return []
+        return loaders.LoadResult(pending, 0)
     loaders._raise_on_bad_dates(pending, dataset)
     chosen = loaders._lines_of(scoped, pending, rows, small)
     ends = preamble_end(chosen.select("path", "line_no"), PTP_PREAMBLE_LINES)
@@ -58,18 +67,12 @@ def load_ptp_with_quarantine(
     write_by_source_file(good, table)
     write_by_source_file(bad, quarantine)
     loaders._record_loaded(spark, table, pending, load_date)
-    return sorted(r["src_file_name"] for r in pending.select("src_file_name").collect())
+    return loaders.LoadResult(pending, rows)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    from pyspark.sql.types import StructType, StructField, StringType, LongType
-
-    schema = StructType([
-        StructField("path", StringType()), StructField("line_no", LongType()),
-        StructField("line", StringType()), StructField("reason", StringType()),
-        StructField("src_file_name", StringType()),
-    ])
-    return read_table(spark, quarantine, schema).select("path", "line_no", "line", "reason")
+    """The quarantined lines: ``(path, line_no, line, reason)``."""
+    return read_table(spark, quarantine, QUARANTINE_SCHEMA).select("path", "line_no", "line", "reason")
 
 
 def pending_source_files(

@@ -27,7 +27,7 @@ def test_code_list_parsing(spark, scratch):
         "/landing/icd10cm/2025/icd10cm_codes_addenda_2025.txt": ["Z99     skipped"],
     })
     t = table(scratch, "cm")
-    assert load_dataset(spark, rules.ICD10CM, lines, t, DAY) == ["icd10cm_codes_2025.txt"]
+    assert load_dataset(spark, rules.ICD10CM, lines, t, DAY).names() == ["icd10cm_codes_2025.txt"]
     got = [(r["code"], r["description"]) for r in read_code_table(spark, rules.ICD10CM, t).collect()]
     assert sorted(got) == sorted([
         ("A000", "Sample one"), ("0016070", "Sample two"), ("ABCDEFGH", "IJ"), ("B01", ""), ("", ""),
@@ -42,11 +42,11 @@ def test_load_sequence(spark, scratch):
     b = "/landing/icd10cm/b/icd10cm_codes b_2025.txt"
     t = table(scratch, "seq")
     step1 = lines_df(spark, {a: ["A01     one", "A02     two", "A03     three"]})
-    assert load_dataset(spark, rules.ICD10CM, step1, t, DAY) == ["icd10cm_codes_2024.txt"]
-    assert load_dataset(spark, rules.ICD10CM, step1, t, DAY) == []
+    assert load_dataset(spark, rules.ICD10CM, step1, t, DAY).names() == ["icd10cm_codes_2024.txt"]
+    assert load_dataset(spark, rules.ICD10CM, step1, t, DAY).names() == []
     step3 = lines_df(spark, {a: ["A01     one", "A02     two", "A03     three"], b: ["B01     x", "B02     y"]})
-    assert load_dataset(spark, rules.ICD10CM, step3, t, DAY) == ["icd10cm_codes b_2025.txt"]
-    assert load_dataset(spark, rules.ICD10CM, step3, t, DAY) == []
+    assert load_dataset(spark, rules.ICD10CM, step3, t, DAY).names() == ["icd10cm_codes b_2025.txt"]
+    assert load_dataset(spark, rules.ICD10CM, step3, t, DAY).names() == []
     step4 = lines_df(spark, {a: ["A01     one"], b: ["B01     x", "B02     y"]})
     load_dataset(spark, rules.ICD10CM, step4, t, DAY)
     assert rows_by_file(spark, rules.ICD10CM, t) == {"icd10cm_codes_2024.txt": 3, "icd10cm_codes b_2025.txt": 2}
