@@ -100,16 +100,17 @@ def top_column1_codes(ptp: DataFrame, k: int = 10) -> DataFrame:
 
 
 def heavy_hitters(ptp: DataFrame, share: float = 0.01) -> DataFrame:
-    """Column-1 codes holding at least ``share`` of all rows, in one pass over the table.
+    """Column-1 codes holding at least ``share`` of the pair-edit rows, in one pass over the
+    table.
 
     Counts combine map-side, so the shuffle carries one partial count per code and task.
-    The per-code counts are materialized once; the table total (rows without a code
-    included) is their sum, read back as one number."""
-    counts = cut_lineage(ptp.groupBy("procedure_1").agg(F.count(F.lit(1)).alias("edits")))
+    The per-code counts are materialized once; the base of the share is their sum over rows
+    that have a column-1 code, read back as one number. Counts are exact."""
+    counts = cut_lineage(
+        ptp.filter(F.col("procedure_1").isNotNull()).groupBy("procedure_1").agg(F.count(F.lit(1)).alias("edits"))
+    )
     total = counts.agg(F.sum("edits")).first()[0] or 0
-    return counts.filter(
-        F.col("procedure_1").isNotNull() & (F.col("edits") >= F.lit(share * total))
-    ).select("procedure_1", "edits")
+    return counts.filter(F.col("edits") >= F.lit(share * total)).select("procedure_1", "edits")
 
 
 def pair_components(ptp: DataFrame) -> DataFrame:
