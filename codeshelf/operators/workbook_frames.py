@@ -68,7 +68,7 @@ def layouts(decoded: DataFrame, renames: dict[str, str] | None = None) -> DataFr
 def project_layouts(decoded: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Data rows as ``(path, row_no, <one string column per header>)``.
 
-    Only the distinct header layouts reach the driver (with one workbook naming each, for
+    Only the distinct header layouts reach the Spark driver (one workbook naming each, for
     messages); rows find their layout through a join on the workbook path. Blank header
     cells drop their column; a name repeated within one header fails the run naming a
     workbook that uses it."""

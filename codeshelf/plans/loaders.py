@@ -238,7 +238,7 @@ def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
 
 def _clear_vanished(spark, dataset, table, files_fixed, names, force) -> None:
     """With ``force``, names that were asked for (all loaded names by default) but have no
-    staged file any more lose their rows. Only those vanished names reach the driver."""
+    staged file any more lose their rows. Only those vanished names reach the Spark driver."""
     if not force or not table_exists(spark, table):
         return
     if names is None:

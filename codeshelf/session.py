@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 # join, where AQE may still pick a broadcast from runtime statistics.
 BROADCAST_ROW_LIMIT = 50_000
 
-# Largest listing collected to the driver to build a pushed-down IN filter on the scan.
+# Largest listing collected to the Spark driver to build a pushed-down IN filter on the scan.
 PUSHDOWN_LIST_LIMIT = 2_000
 
 
