@@ -1,60 +1,62 @@
-"""Connected components of grouped undirected graphs, as iterated DataFrame joins.
+"""Connected components of grouped undirected graphs, by repeated graph contraction.
 
 Vertices are first numbered with unique 64-bit ids (``monotonically_increasing_id`` on
-the checkpointed vertex table, so the numbering is fixed), which keeps every round's
-shuffle down to pairs of longs and removes the group columns from the iteration: ids are
-unique across groups and edges never cross groups.
+the checkpointed vertex table, so the numbering is fixed), which keeps every shuffle down
+to pairs of longs and removes the group columns from the iteration: ids are unique across
+groups and edges never cross groups.
 
-Every vertex starts labelled with its own id. Each round takes, for every vertex, the least
-label among itself and its neighbours (an equi-join on the edge list followed by a ``min``
-that combines map-side, so a hub vertex with millions of edges is not one task's work),
-then shortcuts each label to its own label's label (pointer jumping), which shortens long
-chains quickly. The same aggregation records whether a vertex's label moved, so a round
-needs no extra comparison join. Rounds stop when no label moves. Labels are cached between
-rounds and written to the shared checkpoint folder every few rounds, so lineage stays short
-and a lost executor costs at most those rounds. Finally each component is named by its
-least vertex name.
+Each level hooks every vertex that still has edges onto the neighbour (or itself) with the
+smallest pseudo-random priority -- a hash of its id -- found by a ``min`` aggregation that
+combines map-side, so a hub vertex with millions of edges is not one task's work. Edges are
+then rewritten between the hooked-onto vertices, self-loops and repeats dropped. With
+random priorities a constant share of the vertices disappears per level in expectation, so
+the edge set shrinks geometrically and the total work stays close to one pass over the
+edges; a path of any length is no worse than a random graph. When no edges remain, each
+vertex's label is its chain of hooks followed level by level. Every level's hooks and
+edges are checkpointed in the shared folder, so a lost executor costs at most one level.
+Components are finally named by their least vertex name.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeshelf.session import cut_lineage
 
-MAX_ROUNDS = 200
-CHECKPOINT_EVERY = 3
+MAX_LEVELS = 200
 
 
-def _label_rounds(undirected: DataFrame, labels: DataFrame) -> DataFrame:
-    """Iterate min-label propagation with pointer jumping over long ids until stable."""
-    cached: list[DataFrame] = []
-    for round_no in range(1, MAX_ROUNDS + 1):
-        neighbour = undirected.join(
-            labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b"
-        ).select(F.col("a").alias("v"), F.col("nl").alias("label"), F.lit(None).cast("long").alias("old"))
-        own = labels.select("v", "label", F.col("label").alias("old"))
-        proposed = own.unionByName(neighbour).groupBy("v").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")
+def _priority(c: str) -> F.Column:
+    return F.struct(F.xxhash64(F.col(c)).alias("h"), F.col(c).alias("id"))
+
+
+def _contract(undirected: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(v, label)`` with one label per component, for long-id edges ``(a, b)`` given in
+    both directions without self-loops."""
+    levels: list[DataFrame] = []
+    edges = undirected
+    while not edges.isEmpty():
+        if len(levels) >= MAX_LEVELS:
+            raise RuntimeError("graph contraction did not finish")
+        best = edges.groupBy("a").agg(F.min(_priority("b")).alias("m"))
+        hooks = cut_lineage(
+            best.select(F.col("a").alias("v"), F.least(_priority("a"), F.col("m")).getField("id").alias("p"))
+        )
+        levels.append(hooks)
+        to_a = hooks.select(F.col("v").alias("a"), F.col("p").alias("pa"))
+        to_b = hooks.select(F.col("v").alias("b"), F.col("p").alias("pb"))
+        edges = cut_lineage(
+            edges.join(to_a, "a").join(to_b, "b")
+            .select(F.col("pa").alias("a"), F.col("pb").alias("b"))
+            .filter(F.col("a") != F.col("b")).distinct()
+        )
+    labels = vertices.select("v", F.col("v").alias("label"))
+    for hooks in levels:
+        labels = labels.join(hooks.select(F.col("v").alias("label"), "p"), "label", "left").select(
+            "v", F.coalesce("p", "label").alias("label")
         )
-        jumped = proposed.join(
-            proposed.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-        if round_no % CHECKPOINT_EVERY == 0:
-            jumped = cut_lineage(jumped)
-        else:
-            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(jumped)
-        settled = jumped.filter(F.col("label") != F.col("old")).isEmpty()
-        labels = jumped.select("v", "label")
-        if settled:
-            result = cut_lineage(labels)
-            for frame in cached:
-                frame.unpersist()
-            return result
-    raise RuntimeError("connected components did not converge")
+    return cut_lineage(labels)
 
 
 def connected_components(edges: DataFrame, group_cols: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
@@ -74,7 +76,7 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str = "sr
         .unionByName(pairs.select(F.col("vb").alias("a"), F.col("va").alias("b")))
         .filter(F.col("a") != F.col("b")).distinct()
     )
-    labels = _label_rounds(undirected, vertices.select("v", F.col("v").alias("label")))
+    labels = _contract(undirected, vertices.select("v"))
     named = vertices.join(labels, "v")
     least = named.groupBy("label").agg(F.min("name").alias("component"))
     return named.join(least, "label").select(*g, F.col("name").alias("vertex"), "component")
