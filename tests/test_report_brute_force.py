@@ -99,3 +99,27 @@ def test_service_code_reports(spark, sf001):
                 run = [d, by_date[d], i]
         want_hist.add((code, run[1], run[0], releases[run[2] + 1] if run[2] + 1 < len(releases) else None))
     assert {tuple(r) for r in jobs.hcpcs_code_history(spark, sf001).collect()} == want_hist
+
+
+def test_description_token_index_matches_python(spark, sf001):
+    import re
+    import unicodedata
+
+    sources = {
+        "icd10cm": (jobs.load_icd10cm, "code", "description"),
+        "icd10pcs": (jobs.load_icd10pcs, "code", "description"),
+        "icd10cm_poa_exempt": (jobs.load_poa_exempt, "code", "description"),
+        "hcpcs": (jobs.load_hcpcs, "hcpc", "long_description"),
+    }
+    seen = defaultdict(set)
+    for table, (load, code_col, desc_col) in sources.items():
+        for r in load(spark, sf001).select(code_col, desc_col, "src_file_date").collect():
+            code, desc, date = r[0], r[1], r[2]
+            if code is None or desc is None:
+                continue
+            text = unicodedata.normalize("NFKC", desc).lower()
+            for tok in re.findall(r"[^\W_]+", text):
+                seen[(tok, table, code)].add(date)
+    want = {k + (len(v),) for k, v in seen.items()}
+    got = {tuple(r) for r in jobs.description_token_index(spark, sf001).collect()}
+    assert got == want
