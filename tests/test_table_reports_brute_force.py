@@ -151,3 +151,60 @@ def test_cross_table_lookups(spark, sf001, tables):
             table = limits.get((st, md), {})
             want_lim.add((name, p1, p2, st, table.get(p1), table.get(p2)))
     assert {tuple(r) for r in jobs.mue_limit_as_of(spark, sf001).collect()} == want_lim
+
+
+def test_more_reports(spark, sf001, tables):
+    hcpcs = [r for r in tables["hcpcs"] if r["hcpc"]]
+    sets = defaultdict(set)
+    for r in hcpcs:
+        sets[(r["src_file_date"], r["hcpc"])].add(r["long_description"])
+    dates = sorted({d for d, _ in sets})
+    want_diff = set()
+    for prior, cur in zip(dates, dates[1:]):
+        old = {c: s for (d, c), s in sets.items() if d == prior}
+        new = {c: s for (d, c), s in sets.items() if d == cur}
+
+        def least(s):
+            vals = [v for v in s if v is not None]
+            return min(vals) if vals else None
+
+        for c in set(old) | set(new):
+            if c not in old:
+                want_diff.add((cur, prior, c, "added", None, least(new[c])))
+            elif c not in new:
+                want_diff.add((cur, prior, c, "deleted", least(old[c]), None))
+            elif old[c] != new[c]:
+                want_diff.add((cur, prior, c, "changed", least(old[c]), least(new[c])))
+    assert {tuple(r) for r in jobs.hcpcs_release_diff(spark, sf001).collect()} == want_diff
+
+    ptp = tables["ncci_ptp"]
+    counts = Counter(r["procedure_1"] for r in ptp if r["procedure_1"] is not None)
+    n = sum(counts.values())
+    got = {r["procedure_1"]: r["edits"] for r in jobs.approx_ptp_heavy_hitters(spark, sf001).collect()}
+    assert {c for c, k in counts.items() if k >= 0.01 * n} <= set(got)
+    assert all(counts[c] >= 0.005 * len(ptp) and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
+
+    by_service = defaultdict(list)
+    for r in tables["ncci_mue"]:
+        if r["mue_values"] is not None:
+            by_service[r["service_type"]].append(r["mue_values"])
+    for r in jobs.approx_mue_quantiles(spark, sf001).collect():
+        vals = sorted(by_service[r["service_type"]])
+        assert r["n"] == len(vals)
+        for q, v in zip((0.25, 0.5, 0.75, 0.99), (r["p25"], r["p50"], r["p75"], r["p99"])):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - q * len(vals)) for k in ranks) <= max(1, 0.01 * len(vals))
+
+    ledger = {tuple(r) for r in jobs.loaded_files_ledger(spark, sf001).collect()}
+    want_ledger = set()
+    for name, rows in tables.items():
+        c = Counter((r["src_file_name"], r["src_file_date"]) for r in rows)
+        want_ledger |= {(name, f, d, k) for (f, d), k in c.items()}
+    assert ledger == want_ledger
+
+    snapshots = {tuple(r) for r in jobs.publish_release_snapshots(spark, sf001).collect()}
+    want_snap = set()
+    for name, rows in tables.items():
+        c = Counter(r["src_file_date"] for r in rows)
+        want_snap |= {(name, d, k) for d, k in c.items()}
+    assert snapshots == want_snap
