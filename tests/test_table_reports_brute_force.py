@@ -208,3 +208,29 @@ def test_more_reports(spark, sf001, tables):
         c = Counter(r["src_file_date"] for r in rows)
         want_snap |= {(name, d, k) for d, k in c.items()}
     assert snapshots == want_snap
+
+
+def test_components_match_union_find(spark, sf001, tables):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in tables["ncci_ptp"]:
+        if r["procedure_1"] is None or r["procedure_2"] is None:
+            continue
+        g = (r["src_file_date"], r["ptp_category"])
+        a, b = find(g + (r["procedure_1"],)), find(g + (r["procedure_2"],))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for v in list(parent):
+        members[find(v)].append(v)
+    want = set()
+    for root, vs in members.items():
+        least = min(v[2] for v in vs)
+        want |= {(v[0], v[1], v[2], least, len(vs)) for v in vs}
+    assert {tuple(r) for r in jobs.ptp_pair_components(spark, sf001).collect()} == want
