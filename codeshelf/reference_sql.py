@@ -327,6 +327,99 @@ select c.file_name, c.path, c.path = c.chosen_path as chosen,
 from conflicts c left join text_same t using (path) left join book_same b using (path)
 """
 
+ICD10CM_ORPHAN_CODES = f"""
+with loaded as ({LOAD_ICD10CM}),
+codes as (select distinct src_file_date, code from loaded where code <> '')
+select c.src_file_date, c.code, substr(c.code, 1, 3) as category
+from codes c
+where length(c.code) > 3
+  and not exists (select 1 from codes p where p.src_file_date = c.src_file_date and p.code = substr(c.code, 1, 3))
+"""
+
+VALIDATE_STAGED_FILES = """
+with paths as (select distinct path from release_lines),
+files as (
+  select path, regexp_extract(path, '[^/]*$') as name,
+         regexp_replace(regexp_extract(path, '[^/]*$'), '(.)\\.[^.]*$', '\\1') as stem,
+         case
+           when starts_with(path, '/landing/icd10cm/') and starts_with(regexp_extract(path, '[^/]*$'), 'icd10cm_codes')
+                and not contains(regexp_extract(path, '[^/]*$'), '_addenda_') then 'icd10cm'
+           when starts_with(path, '/landing/icd10cm_poa/') and starts_with(regexp_extract(path, '[^/]*$'), 'POAexemptCodes')
+                and contains(regexp_extract(path, '[^/]*$'), '.txt') then 'icd10cm_poa_exempt'
+           when starts_with(path, '/landing/icd10pcs/') and starts_with(regexp_extract(path, '[^/]*$'), 'icd10pcs_codes') then 'icd10pcs'
+           when starts_with(path, '/landing/ptp/') and regexp_matches(regexp_extract(path, '[^/]*$'), '^cci.*\\.[Tt][Xx][Tt]$') then 'ncci_ptp'
+         end as dataset
+  from paths
+),
+taken as (select * from files where dataset is not null),
+lines as (
+  select l.path, l.line_no, l.line, t.dataset,
+         min(l.line_no) over (partition by l.path) as first_no,
+         row_number() over (partition by l.path order by l.line_no) as pos,
+         regexp_replace(l.line, '\\r$', '') as text
+  from release_lines l join taken t using (path)
+)
+select path, line_no, 'bom' as "check" from lines
+ where line_no = first_no and starts_with(line, chr(65279))
+union all
+select path, line_no, 'short_poa_line' from lines
+ where dataset = 'icd10cm_poa_exempt' and line_no > first_no and len(string_split(text, chr(9))) < 3
+union all
+select path, line_no, 'ptp_field_count' from lines
+ where dataset = 'ncci_ptp' and pos > 6 and text <> ''
+   and len(string_split(regexp_replace(text, '"([^"]|"")*"', '', 'g'), chr(9))) <> 7
+union all
+select path, null, 'bad_year' from taken
+ where (dataset in ('icd10cm', 'icd10pcs') and not regexp_matches(right(stem, 4), '^[0-9]{4}$'))
+    or (dataset = 'icd10cm_poa_exempt' and not regexp_matches(right(stem, 2), '^[0-9]{2}$'))
+union all
+select path, null, 'bad_quarter' from taken
+ where dataset = 'ncci_ptp'
+   and not regexp_matches(split_part(substr(path, length('/landing/ptp/') + 1), '/', 1), '^[0-9]{4}q[1-4]$')
+union all
+select path, null, 'duplicate_name' from taken
+ where name in (select name from taken group by name having count(distinct path) > 1)
+"""
+
+
+def _tokens(expr: str) -> str:
+    """Distinct lower-cased runs of Unicode letters and digits of a text, as a list."""
+    split = f"regexp_split_to_array(lower({expr}), '[^\\p{{L}}\\p{{N}}]+')"
+    return f"list_distinct(list_filter({split}, lambda t: t <> ''))"
+
+
+NEAR_DUPLICATE_DESCRIPTIONS = f"""
+with loaded as ({LOAD_ICD10CM}),
+recs as (
+  select distinct src_file_date, code, description, {_tokens("description")} as toks
+  from loaded where code <> ''
+),
+pairs as (
+  select a.src_file_date, least(a.code, b.code) as code_a, greatest(a.code, b.code) as code_b,
+         len(list_intersect(a.toks, b.toks)) / len(list_distinct(list_concat(a.toks, b.toks))) as sim
+  from recs a join recs b on a.src_file_date = b.src_file_date and a.code < b.code
+  where len(a.toks) > 0 and len(b.toks) > 0
+)
+select src_file_date, code_a, code_b, max(sim) as sim from pairs where sim >= 0.9 group by all
+"""
+
+DELETED_TO_ADDED_CROSSWALK = f"""
+with diff as ({ICD10CM_RELEASE_DIFF}),
+del as (select src_file_date, code, {_tokens("old_description")} as toks from diff where change = 'deleted'),
+add as (select src_file_date, code, {_tokens("new_description")} as toks from diff where change = 'added'),
+scored as (
+  select d.src_file_date, d.code as deleted_code, a.code as added_code,
+         len(list_intersect(d.toks, a.toks)) / len(list_distinct(list_concat(d.toks, a.toks))) as sim
+  from del d join add a on d.src_file_date = a.src_file_date
+  where len(d.toks) > 0 and len(a.toks) > 0
+),
+ranked as (
+  select *, row_number() over (partition by src_file_date, deleted_code order by sim desc, added_code) as rn
+  from scored where sim >= 0.5
+)
+select src_file_date, deleted_code, added_code, sim from ranked where rn = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "load_icd10cm": LOAD_ICD10CM,
     "load_icd10pcs": LOAD_ICD10PCS,
@@ -345,4 +438,8 @@ ORACLE_SQL: dict[str, str] = {
     "parse_poa_lists": PARSE_POA_LISTS,
     "file_release_dates": FILE_RELEASE_DATES,
     "same_name_conflicts": SAME_NAME_CONFLICTS,
+    "icd10cm_orphan_codes": ICD10CM_ORPHAN_CODES,
+    "validate_staged_files": VALIDATE_STAGED_FILES,
+    "near_duplicate_descriptions": NEAR_DUPLICATE_DESCRIPTIONS,
+    "deleted_to_added_crosswalk": DELETED_TO_ADDED_CROSSWALK,
 }
