@@ -39,6 +39,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its rows."""
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m codeshelf", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))

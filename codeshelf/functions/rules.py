@@ -42,18 +42,22 @@ HCPCS_SKIPPED_FRAGMENTS = ["_changes", "_corrections", "_trans"]
 
 
 def icd10cm_name(name: Column) -> Column:
+    """Diagnosis code lists: 'icd10cm_codes' prefix, addenda excluded."""
     return name.startswith("icd10cm_codes") & ~name.contains("_addenda_")
 
 
 def poa_name(name: Column) -> Column:
+    """POA exemption lists: 'POAexemptCodes' prefix and '.txt' in the name."""
     return name.startswith("POAexemptCodes") & name.contains(".txt")
 
 
 def icd10pcs_name(name: Column) -> Column:
+    """Procedure code lists: 'icd10pcs_codes' prefix, addenda included."""
     return name.startswith("icd10pcs_codes")
 
 
 def hcpcs_name(name: Column) -> Column:
+    """Service-code workbooks 'HCPC*.xls*' that are not change, correction or transaction books."""
     lowered = F.lower(name)
     keep = name.rlike("^HCPC.*\\.xls")
     for fragment in HCPCS_SKIPPED_FRAGMENTS:
@@ -62,10 +66,12 @@ def hcpcs_name(name: Column) -> Column:
 
 
 def mue_name(name: Column) -> Column:
+    """Unit-limit workbooks: any '.xlsx' file."""
     return name.rlike("\\.xlsx$")
 
 
 def ptp_name(name: Column) -> Column:
+    """Pair-edit files 'cci*.txt', the extension in any case."""
     return name.rlike("^cci.*\\.[Tt][Xx][Tt]$")
 
 
@@ -85,6 +91,7 @@ def takes(dataset: str, name: Column | str) -> Column:
 
 
 def taken_by_any(name: Column | str) -> Column:
+    """True when some dataset's name rule takes the base name."""
     name = col_(name)
     out = F.lit(False)
     for dataset in DATASETS:

@@ -22,6 +22,7 @@ BOM = "\ufeff"
 
 
 def col_(c: Column | str) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

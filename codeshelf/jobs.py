@@ -49,6 +49,7 @@ from codeshelf.sources.workbooks import decode_workbooks
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -61,6 +62,7 @@ def _source(spark, data_dir, dataset):
 
 
 def load_into(spark, data_dir, dataset, table=None, load_date=None) -> str:
+    """Load one dataset from ``data_dir`` into ``table`` (a fresh folder by default)."""
     table = table or new_location(spark, dataset)
     load_dataset(spark, dataset, _source(spark, data_dir, dataset), table, load_date)
     return table
@@ -111,6 +113,7 @@ def loaded_tables(spark: SparkSession, data_dir: str, datasets=None) -> dict[str
 
 
 def loaded_table(spark, data_dir, dataset) -> DataFrame:
+    """One code table loaded from ``data_dir`` (shared within the session)."""
     return loaded_tables(spark, data_dir, [dataset])[dataset]
 
 

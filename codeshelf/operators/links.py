@@ -21,6 +21,7 @@ RELEASE_TEXT_PATTERN = "\\p{Nd}+ ICD-10[^\\n]+"
 
 
 def is_absolute(href: Column) -> Column:
+    """True for hrefs that carry a URL scheme."""
     return href.rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
 
 
@@ -33,10 +34,12 @@ def resolve_url(href: Column | str, base: str) -> Column:
 
 
 def unwrap(url: Column | str) -> Column:
+    """Remove the license wrapper from a download URL."""
     return F.replace(col_(url), F.lit(LICENSE_WRAPPER), F.lit(""))
 
 
 def last_segment(url: Column | str) -> Column:
+    """Text after the last '/'."""
     return F.substring_index(col_(url), "/", -1)
 
 
@@ -67,10 +70,12 @@ def release_archive_name(slug: Column | str, url: Column | str) -> Column:
 
 
 def family_archive_name(prefix: str, url: Column | str) -> Column:
+    """Local name of an index-page archive: the family prefix plus the URL's last segment."""
     return F.concat(F.lit(prefix), last_segment(url))
 
 
 def ends_with_any(href: Column | str, suffixes: list[str]) -> Column:
+    """True when the href ends with one of the suffixes (case-sensitive)."""
     href = col_(href)
     out = F.lit(False)
     for s in suffixes:

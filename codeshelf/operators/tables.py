@@ -27,6 +27,7 @@ def _partition_folder(value: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds a readable Parquet table."""
     try:
         spark.read.parquet(path).schema
         return True

@@ -43,6 +43,7 @@ def header_rows(decoded: DataFrame) -> DataFrame:
 
 
 def non_empty(cells: str = "cells"):
+    """True for decoded rows with at least one non-null cell."""
     return F.exists(F.col(cells), lambda c: c.isNotNull())
 
 

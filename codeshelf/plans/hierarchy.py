@@ -16,6 +16,7 @@ from codeshelf.plans.releases import as_of_mapping
 
 
 def distinct_codes(df: DataFrame, code_col: str = "code") -> DataFrame:
+    """Distinct non-empty codes per release: ``(src_file_date, code)``."""
     return df.filter(F.col(code_col).isNotNull() & (F.col(code_col) != "")).select(
         "src_file_date", F.col(code_col).alias("code")
     ).distinct()
@@ -113,6 +114,7 @@ def codes_missing_from_hcpcs(codes: DataFrame, hcpcs: DataFrame, group_cols: lis
 
 
 def ptp_codes(ptp: DataFrame) -> DataFrame:
+    """Distinct codes of either column per pair-edit release: ``(src_file_date, code)``."""
     one = ptp.select("src_file_date", F.col("procedure_1").alias("code"))
     two = ptp.select("src_file_date", F.col("procedure_2").alias("code"))
     return one.unionByName(two).filter(F.col("code").isNotNull()).distinct()

@@ -286,6 +286,8 @@ def _shape_ptp(parsed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextSpec:
+    """How a text dataset is parsed and shaped into table rows."""
+
     parse: Callable[..., DataFrame]
     shape: Callable[[DataFrame], DataFrame]
 
@@ -441,6 +443,7 @@ def workbook_load_frame(
 
 
 def workbook_listing(workbooks: DataFrame) -> DataFrame:
+    """Distinct workbook paths with their base names."""
     return workbooks.select("path").distinct().withColumn("src_file_name", base_name("path"))
 
 

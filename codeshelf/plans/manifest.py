@@ -86,6 +86,7 @@ def icd_archives(links: DataFrame, site: Site = Site()) -> DataFrame:
 
 
 def family_archives(links: DataFrame, family: str, site: Site = Site()) -> DataFrame:
+    """Archive links on one family's index page, resolved and named."""
     anchors = links.filter(
         (F.col("page_url") == site.index_url(family))
         & ends_with_any(F.col("href"), site.family_suffixes[family])

@@ -22,6 +22,7 @@ def _pairs(ptp: DataFrame) -> DataFrame:
 
 
 def yyyymmdd(c) -> F.Column:
+    """Date from 'yyyyMMdd' text; null when it does not parse."""
     return F.try_to_date(c, "yyyyMMdd")
 
 

@@ -39,6 +39,8 @@ def route_archives(archives: DataFrame) -> DataFrame:
 
 
 class Staged(NamedTuple):
+    """Expanded members of routed archives and the archives that could not be read."""
+
     members: DataFrame
     unreadable: DataFrame
 

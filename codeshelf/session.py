@@ -18,6 +18,7 @@ PUSHDOWN_LIST_LIMIT = 2_000
 
 
 def warehouse_dir(spark: SparkSession) -> str:
+    """The session's table folder (``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -90,6 +90,7 @@ def expand_archive_rows(archives: DataFrame, with_content: bool = True) -> DataF
 
 
 def members(expanded: DataFrame) -> DataFrame:
+    """Readable file members of the expanded archives."""
     return expanded.filter(F.col("error").isNull() & F.col("member_path").isNotNull())
 
 

@@ -26,6 +26,7 @@ from codeshelf.sources.pages import extract_links
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
+    """A fresh stream checkpoint folder below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
