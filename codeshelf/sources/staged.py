@@ -68,12 +68,14 @@ def members_as_lines(members: DataFrame, path_col: str = "path") -> DataFrame:
     text = F.when(F.is_valid_utf8(raw), raw).otherwise(
         F.raise_error(F.concat(F.lit("not UTF-8 text: "), F.col(path_col))).cast("string")
     )
-    pieces = members.select(
+    split = members.select(
         F.col(path_col).alias("path"),
-        F.posexplode(F.split(text, "\n")).alias("pos", "line"),
-        F.size(F.split(text, "\n")).alias("n"),
+        F.split(text, "\n").alias("parts"),
         text.endswith("\n").alias("trailing"),
     )
+    pieces = split.select(
+        "path", F.posexplode("parts").alias("pos", "line"), F.size("parts").alias("n"), "trailing"
+    )
     return pieces.filter(
         ~((F.col("pos") == F.col("n") - 1) & (F.col("trailing") | (F.col("line") == "")))
     ).select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
