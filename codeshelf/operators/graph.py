@@ -1,20 +1,15 @@
 """Connected components of grouped undirected graphs, by repeated graph contraction.
 
-Vertices are first numbered with unique 64-bit ids (``monotonically_increasing_id`` on
-the checkpointed vertex table, so the numbering is fixed), which keeps every shuffle down
-to pairs of longs and removes the group columns from the iteration: ids are unique across
-groups and edges never cross groups.
-
 Each level hooks every vertex that still has edges onto the neighbour (or itself) with the
-smallest pseudo-random priority -- a hash of its id -- found by a ``min`` aggregation that
-combines map-side, so a hub vertex with millions of edges is not one task's work. Edges are
-then rewritten between the hooked-onto vertices, self-loops and repeats dropped. With
-random priorities a constant share of the vertices disappears per level in expectation, so
-the edge set shrinks geometrically and the total work stays close to one pass over the
-edges; a path of any length is no worse than a random graph. When no edges remain, each
-vertex's label is its chain of hooks followed level by level. Every level's hooks and
-edges are checkpointed in the shared folder, so a lost executor costs at most one level.
-Components are finally named by their least vertex name.
+smallest pseudo-random priority -- a hash of its id and the level -- found by a ``min``
+aggregation that combines map-side, so a hub vertex with millions of edges is not one task's
+work. Edges are then rewritten between the hooked-onto vertices, self-loops and repeats dropped.
+With fresh random priorities at every level a constant share of the vertices disappears per level
+in expectation, so the edge set shrinks geometrically and the total work stays close to one
+pass over the edges. At least the vertex with the largest priority of every component is
+absorbed at each level, so the levels end. Then each vertex's label is its chain of hooks
+followed level by level. Every level's hooks and edges are checkpointed in the shared folder, so
+a lost executor costs at most one level.
 """
 
 from __future__ import annotations
@@ -24,25 +19,23 @@ from pyspark.sql import functions as F
 
 from codeshelf.session import cut_lineage
 
-MAX_LEVELS = 200
-
-
-def _priority(c: str) -> F.Column:
-    return F.struct(F.xxhash64(F.col(c)).alias("h"), F.col(c).alias("id"))
-
 
-def _contract(undirected: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``(v, label)`` with one label per component, for long-id edges ``(a, b)`` given in
-    both directions without self-loops."""
+def label_components(edges: DataFrame) -> DataFrame:
+    """``(v, label)`` with one label per component, for edges ``(a, b)`` between long ids. The
+    label is the id of one vertex of the component. Vertices only in self-loops are left out."""
+    apart = edges.filter("a != b")
+    both = apart.select("a", "b").union(apart.select("b", "a"))
+    edges = cut_lineage(both.distinct())
+    vertices = edges.select(F.col("a").alias("v")).distinct()
     levels: list[DataFrame] = []
-    edges = undirected
     while not edges.isEmpty():
-        if len(levels) >= MAX_LEVELS:
-            raise RuntimeError("graph contraction did not finish")
-        best = edges.groupBy("a").agg(F.min(_priority("b")).alias("m"))
-        hooks = cut_lineage(
-            best.select(F.col("a").alias("v"), F.least(_priority("a"), F.col("m")).getField("id").alias("p"))
-        )
+        level = F.lit(len(levels))
+
+        def priority(c: str, level: F.Column = level) -> F.Column:
+            return F.struct(F.xxhash64(F.col(c), level).alias("h"), F.col(c).alias("id"))
+
+        best = edges.groupBy("a").agg(F.min(priority("b")).alias("m"))
+        hooks = cut_lineage(best.select(F.col("a").alias("v"), F.least(priority("a"), F.col("m")).getField("id").alias("p")))
         levels.append(hooks)
         to_a = hooks.select(F.col("v").alias("a"), F.col("p").alias("pa"))
         to_b = hooks.select(F.col("v").alias("b"), F.col("p").alias("pb"))
@@ -62,21 +55,19 @@ def _contract(undirected: DataFrame, vertices: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, group_cols: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of every group's graph with the least vertex of its component.
 
-    ``edges`` holds ``(*group_cols, src, dst)`` with non-null ends (self-loops allowed).
-    Returns ``(*group_cols, vertex, component)``."""
+    ``edges`` holds ``(*group_cols, src, dst)``. A null end names no vertex: the other end is still
+    one. Returns ``(*group_cols, vertex, component)``."""
     g = group_cols
-    e = edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b"))
-    names = e.select(*g, F.col("a").alias("name")).unionByName(e.select(*g, F.col("b").alias("name"))).distinct()
-    vertices = cut_lineage(names.withColumn("v", F.monotonically_increasing_id()))
+    # A pair of codes often repeats; every further step works on distinct pairs.
+    e = cut_lineage(edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    names = e.select(*g, F.col("a").alias("name")).unionByName(e.select(*g, F.col("b").alias("name")))
+    # Unique 64-bit numbers keep every later shuffle down to pairs of longs, and since edges never
+    # cross groups the iteration needs no group columns. The checkpoint fixes the numbering.
+    vertices = cut_lineage(names.filter("name IS NOT NULL").distinct().withColumn("v", F.monotonically_increasing_id()))
     ids_a = vertices.select(*g, F.col("name").alias("a"), F.col("v").alias("va"))
     ids_b = vertices.select(*g, F.col("name").alias("b"), F.col("v").alias("vb"))
-    pairs = e.join(ids_a, g + ["a"]).join(ids_b, g + ["b"]).select("va", "vb")
-    undirected = cut_lineage(
-        pairs.select(F.col("va").alias("a"), F.col("vb").alias("b"))
-        .unionByName(pairs.select(F.col("vb").alias("a"), F.col("va").alias("b")))
-        .filter(F.col("a") != F.col("b")).distinct()
-    )
-    labels = _contract(undirected, vertices.select("v"))
-    named = vertices.join(labels, "v")
+    pairs = e.join(ids_a, [*g, "a"]).join(ids_b, [*g, "b"])
+    labels = label_components(pairs.select(F.col("va").alias("a"), F.col("vb").alias("b")))
+    named = vertices.join(labels, "v", "left").withColumn("label", F.coalesce("label", "v"))
     least = named.groupBy("label").agg(F.min("name").alias("component"))
     return named.join(least, "label").select(*g, F.col("name").alias("vertex"), "component")
