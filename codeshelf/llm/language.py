@@ -38,6 +38,11 @@ class LanguageModel(NamedTuple):
     temperature: float
 
 
+def language_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Undampened term frequencies, so that a quoted passage weighs no more than its length."""
+    return weighted(counts, idf, np.asarray)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     e = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -83,7 +88,7 @@ def fit_languages(docs: DataFrame, per_language: int = 500, most: int = 4_000) -
         return None
     idf = rarity(*document_frequencies(docs, language_features, SIZE))
     languages = sorted(set(names))
-    rows, labels = weighted(counts, idf), np.array([languages.index(x) for x in names])
+    rows, labels = language_vectors(counts, idf), np.array([languages.index(x) for x in names])
     kept_out = np.arange(len(rows)) % 5 == 4
     weights = train_ftrl(rows[~kept_out], labels[~kept_out], len(languages))
     return LanguageModel(languages, idf, weights, fit_temperature(rows[kept_out] @ weights, labels[kept_out]))
@@ -99,7 +104,7 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
             texts = [(n, t) for n, t in enumerate(x.as_py() or "" for x in column) if model and any(map(str.isalpha, t))]
             for a in range(0, len(texts), BLOCK):
                 part = texts[a : a + BLOCK]
-                odds = softmax(weighted(np.array([language_features(t) for _, t in part]), model.idf) @ model.weights / model.temperature)
+                odds = softmax(language_vectors(np.array([language_features(t) for _, t in part]), model.idf) @ model.weights / model.temperature)
                 for (n, _), row in zip(part, odds, strict=True):
                     best = int(row.argmax())
                     langs[n], scores[n] = model.languages[best], min(float(row[best]), 1.0)

@@ -49,9 +49,9 @@ def rarity(frequencies: np.ndarray, documents: int) -> np.ndarray:
     return np.log((1 + documents) / (1 + frequencies)).astype(np.float32) + np.float32(0.1)
 
 
-def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def weighted(counts: np.ndarray, idf: np.ndarray, dampen: Callable = np.log1p) -> np.ndarray:
     """TF-IDF vectors of unit length (zero for texts without features), from rows of counts."""
-    out = np.log1p(counts).astype(np.float32) * idf
+    out = dampen(counts).astype(np.float32) * idf
     return out / np.maximum(np.linalg.norm(out, axis=-1, keepdims=True), 1e-12)
 
 

@@ -1,14 +1,15 @@
 """Document quality by votes of the nearest labelled documents in a latent semantic space.
 
-Documents are TF-IDF vectors over hashed character n-grams (case and signs kept) and the number
-of immediately repeated words. Document frequencies come from the whole corpus; the latent
+Documents are TF-IDF vectors over hashed character n-grams (case and signs kept) and over words
+said again and again. Document frequencies come from the whole corpus; the latent
 space is the truncated singular value decomposition of a bounded labelled sample. The
 sample's latent vectors are broadcast, every document is compared with all of them in exact
 blocked cosine products, and its nearest neighbours vote with their similarity as weight.
 
-The sample takes as many documents of either label (``per_label``), so a score of 0.5 means
-undecided. Null and empty texts, and all texts if nothing is labelled, get the score 0.5. Scores
-depend on texts alone; other columns are neither read nor changed.
+The sample takes up to ``per_label`` documents of either label, so that the rarer one has enough
+neighbours; votes are then weighted back to how common each label is. Null and empty texts get
+the share of label 1 as their score, and all texts get 0.5 if nothing is labelled. Scores depend on
+texts alone; other columns are neither read nor changed.
 """
 
 from __future__ import annotations
@@ -24,16 +25,18 @@ from pyspark.sql import functions as F
 
 from codeshelf.llm.ngrams import document_frequencies, gram_counts, labelled_sample, rarity, weighted
 
-SIZE = 4_096
+GRAMS = 4_096
+# Features that tell of repeated words. Several, as a single one would drown among the n-grams.
+REPEATS = 4
+SIZE = GRAMS + REPEATS
 BLOCK = 256
 
 
 def quality_features(text: str) -> np.ndarray:
-    """N-gram counts; the last feature also counts words that repeat the one before."""
-    counts = gram_counts(text, SIZE)
+    """N-gram counts, and how many words, beyond two and one in twenty, equal the word before."""
     words = text.split()
-    counts[-1] += sum(map(eq, words, words[1:]))
-    return counts
+    repeated = max(0, sum(map(eq, words, words[1:])) - len(words) // 20 - 2)
+    return np.concatenate([gram_counts(text, GRAMS), np.full(REPEATS, repeated)])
 
 
 class Neighbours(NamedTuple):
@@ -43,6 +46,8 @@ class Neighbours(NamedTuple):
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    weights: np.ndarray  # of a vote for either label
+    share: float  # of label 1
 
 
 def latent_axes(rows: np.ndarray, rank: int, rounds: int = 4) -> np.ndarray:
@@ -57,7 +62,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def fit_neighbours(docs: DataFrame, labels: DataFrame, per_label: int = 1_200, rank: int = 48) -> Neighbours | None:
+def fit_neighbours(docs: DataFrame, labels: DataFrame, per_label: int = 1_000, rank: int = 48) -> Neighbours | None:
     """Place labelled documents; ``labels`` holds ``(doc_id, label)`` with labels 0 and 1."""
     counts, marks = labelled_sample(docs, labels, per_label, 2 * per_label, quality_features)
     if not marks:
@@ -65,7 +70,11 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, per_label: int = 1_200, r
     idf = rarity(*document_frequencies(docs, quality_features, SIZE))
     rows = weighted(counts, idf)
     axes = latent_axes(rows, rank)
-    return Neighbours(idf, axes, _unit(rows @ axes), np.array(marks, np.float32))
+    marks = np.array(marks)
+    counted = {r.label: r["count"] for r in labels.filter("label IN (0, 1)").groupBy("label").count().collect()}
+    corpus = np.array([counted.get(0, 0), counted.get(1, 0)], float)
+    weights = corpus / np.maximum(np.bincount(marks, minlength=2), 1)
+    return Neighbours(idf, axes, _unit(rows @ axes), marks, weights, float(corpus[1] / corpus.sum()))
 
 
 def vote(model: Neighbours, counts: np.ndarray, nearest: int) -> np.ndarray:
@@ -73,9 +82,9 @@ def vote(model: Neighbours, counts: np.ndarray, nearest: int) -> np.ndarray:
     cosines = _unit(weighted(counts, model.idf) @ model.axes) @ model.vectors.T
     nearest = min(nearest, cosines.shape[1])
     at = np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]
-    weights = np.maximum(np.take_along_axis(cosines, at, 1), 0)
-    total = weights.sum(axis=1)
-    return np.where(total > 0, (weights * model.labels[at]).sum(axis=1) / np.maximum(total, 1e-12), 0.5)
+    votes = np.maximum(np.take_along_axis(cosines, at, 1), 0) * model.weights[model.labels[at]]
+    total = votes.sum(axis=1)
+    return np.where(total > 0, (votes * model.labels[at]).sum(axis=1) / np.maximum(total, 1e-12), model.share)
 
 
 def quality_score(text: Column, model: Neighbours | None, nearest: int = 15) -> Column:

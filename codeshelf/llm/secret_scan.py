@@ -1,7 +1,7 @@
 """Find leaked secrets: candidate strings by pattern, false alarms removed by a random forest.
 
-A candidate is a run of at least ``SHORTEST`` key characters with a digit in it, taken from one
-white-space-delimited word. Its features are its length, how often its characters change class
+A candidate is a run of at least ``SHORTEST`` key characters, taken from one white-space-delimited
+word, that has a digit in it or starts like an issued key. Its features are its length, how often its characters change class
 and how varied they are, how much of it common words cover, whether it stands in a path, address
 or file name, and what its neighbouring words say.
 
@@ -30,6 +30,7 @@ CANDIDATE = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
 CREDENTIAL_NAME = r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential)"
 # Key formats of AWS, GitHub, GitLab, Slack, Google and Stripe.
 ISSUED_KEY = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}|[sr]k_live_\w{16,})$"
+LIKELY = "[0-9]|A[KS]IA[A-Z]{16}"
 FEATURES = ["length", "transitions", "variety", "digits", "upper", "covered", "in_path", "named", "assigned"]
 
 
@@ -37,12 +38,12 @@ def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, position`` (of the word), ``word, candidate, before`` (the two words before)."""
     words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+").alias("words"))
     # Cheap tests first: most words are short or have no digit.
-    spots = F.transform("words", lambda w, i: F.when((F.length(w) >= SHORTEST) & w.rlike("[0-9]") & w.rlike(CANDIDATE), i))
+    spots = F.transform("words", lambda w, i: F.when((F.length(w) >= SHORTEST) & w.rlike(LIKELY) & w.rlike(CANDIDATE), i))
     found = words.withColumn("spots", F.array_compact(spots)).filter(F.size("spots") > 0).withColumn("position", F.explode("spots"))
     before = F.array_join(F.slice("words", F.greatest(F.col("position") - 1, F.lit(1)), F.least(F.col("position"), F.lit(2))), " ")
     found = found.select("doc_id", "position", F.get("words", "position").alias("word"), before.alias("before"))
     parts = found.withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
-    return parts.filter(F.col("candidate").rlike("[0-9]"))
+    return parts.filter(F.col("candidate").rlike(LIKELY))
 
 
 def common_words(docs: DataFrame, most: int = 300) -> list[str]:
