@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words a worker remembers before it starts afresh: about 80 MB. A word longer than
+# Words a worker remembers before it starts afresh: about 200 MB. A word longer than
 # LONGEST_KEPT bytes hardly repeats and is not remembered.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 LONGEST_KEPT = 64
 
 # Lower-case Latin-1 letters: one pre-token each word, with no normalisation left to do.
