@@ -3,14 +3,13 @@
 ``data_dir`` is a folder holding the input tables as Parquet (``web_pages``,
 ``zip_archives``, ``release_lines``, ``workbook_files``). Loader jobs write into a fresh
 table folder below the session's warehouse and return the table after the run. Report jobs
-work on the six code tables loaded from ``data_dir``; those are loaded once per session and
-data folder and then shared.
+first bring the code tables they need up to date with ``data_dir`` (see ``loaded_tables``).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +34,14 @@ from codeshelf.streaming import jobs as streams
 from codeshelf.plans.loaders import (
     decode_pending_workbooks,
     load_dataset,
+    pending_files,
     read_code_table,
     release_files,
     release_metadata,
     workbook_listing,
 )
 from codeshelf.operators.tables import read_table
-from codeshelf.session import cut_lineage, fix_small, new_location, run_concurrently
+from codeshelf.session import cut_lineage, freeze, new_location, run_concurrently
 from codeshelf.sources.archives import expand_archive_rows, members, unreadable
 from codeshelf.sources.pages import extract_links
 from codeshelf.sources.staged import list_files, under_root
@@ -70,9 +70,7 @@ def load_into(spark, data_dir, dataset, table=None, load_date=None) -> str:
 
 def _load_job(dataset):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        table = load_into(spark, data_dir, dataset)
-        _remember(spark, data_dir, dataset, table)
-        return read_code_table(spark, dataset, table)
+        return read_code_table(spark, dataset, load_into(spark, data_dir, dataset))
 
     job.__name__ = f"load_{dataset}"
     job.__doc__ = f"Load the {dataset} table from the staged files and return it whole."
@@ -87,33 +85,19 @@ load_ncci_mue = _load_job(rules.MUE)
 load_ncci_ptp = _load_job(rules.PTP)
 
 
-_LOADED: dict[tuple[str, str], dict[str, str]] = {}
-_LOCK = threading.Lock()
-
-
-def _remember(spark: SparkSession, data_dir: str, dataset: str, table: str) -> None:
-    """Offer a table just loaded from ``data_dir`` to the reports of this session; it holds
-    exactly what a load for them would write."""
-    with _LOCK:
-        _LOADED.setdefault((spark.sparkContext.applicationId, data_dir), {}).setdefault(dataset, table)
-
-
 def loaded_tables(spark: SparkSession, data_dir: str, datasets=None) -> dict[str, DataFrame]:
-    """The code tables loaded from ``data_dir``, loaded once per session and folder."""
-    datasets = datasets or rules.DATASETS
-    key = (spark.sparkContext.applicationId, data_dir)
-    with _LOCK:
-        paths = _LOADED.setdefault(key, {})
-        missing = {d: new_location(spark, d) for d in datasets if d not in paths}
-        run_concurrently(
-            {d: (lambda d=d, t=t: load_into(spark, data_dir, d, t)) for d, t in missing.items()}
-        )
-        paths.update(missing)
-    return {d: read_code_table(spark, d, paths[d]) for d in datasets}
+    """The code tables with everything staged in ``data_dir``.
+
+    They are kept below the folder that the setting ``codeshelf.tables.dir`` names, where each
+    call loads only files that are new, or are loaded afresh if it is not set."""
+    kept = spark.conf.get("codeshelf.tables.dir", None)
+    paths = {d: f"{kept}/{d}" if kept else new_location(spark, d) for d in datasets or rules.DATASETS}
+    run_concurrently({d: (lambda d=d: load_into(spark, data_dir, d, paths[d])) for d in paths})
+    return {d: read_code_table(spark, d, path) for d, path in paths.items()}
 
 
 def loaded_table(spark, data_dir, dataset) -> DataFrame:
-    """One code table loaded from ``data_dir`` (shared within the session)."""
+    """One of ``loaded_tables``."""
     return loaded_tables(spark, data_dir, [dataset])[dataset]
 
 
@@ -177,7 +161,7 @@ def stage_archives(spark, data_dir):
     staged = _stage(spark, data_dir)
     area = new_location(spark, "staged_members")
     staged.members.write.partitionBy("dataset").parquet(area)
-    return spark.read.parquet(area).select(*staging.STAGED_COLUMNS)
+    return spark.read.schema(staged.members.schema).parquet(area).select(*staging.STAGED_COLUMNS)
 
 
 def expand_archives(spark, data_dir):
@@ -203,24 +187,31 @@ def archive_member_inventory(spark, data_dir):
 
 def unloaded_archive_members(spark, data_dir):
     """Routed members whose dataset's loader would never load them."""
-    return staging.unloaded_members(_stage(spark, data_dir).members)
+    return staging.unloaded_members(staging.list_members(read_input(spark, data_dir, "zip_archives")))
 
 
 def refresh_code_tables(spark: SparkSession, data_dir: str, tables: dict[str, str] | None = None,
                         load_date: _dt.date | None = None) -> DataFrame:
     """Stage all archives, then run the six loaders over the archive members and the staged
     files together. Returns one row per loaded table and source file."""
-    staged = _stage(spark, data_dir)
-    member_lines, member_books = staging.member_sources(staged.members)
-    # Every loader reads the members; split them into lines once.
-    member_lines = cut_lineage(member_lines)
-    member_books = cut_lineage(member_books)
-    lines = read_input(spark, data_dir, "release_lines").select("path", "line_no", "line").unionByName(member_lines)
-    books = read_input(spark, data_dir, "workbook_files").select("path", "content").unionByName(member_books)
+    archives = read_input(spark, data_dir, "zip_archives")
+    lines = read_input(spark, data_dir, "release_lines").select("path", "line_no", "line")
+    books = read_input(spark, data_dir, "workbook_files").select("path", "content")
     tables = tables or {d: new_location(spark, d) for d in rules.DATASETS}
 
+    # Names decide what is read: a staged file stands before an archive member of the same path,
+    # and members are unpacked only if their loader hasn't loaded them yet.
+    staged = list_files(lines).select("path").union(books.select("path"))
+    listed = cut_lineage(staging.expand_routed(archives, with_content=False))
+    staging.report_unreadable(unreadable(listed))
+    placed = freeze(staging.place_members(listed).join(staged, "path", "left_anti"))
+    listing = staged.union(placed.select("path")).distinct().withColumn("src_file_name", base_name("path"))
+    pending = [pending_files(spark, release_files(d, listing), tables[d]).select("path") for d in rules.DATASETS]
+    wanted = freeze(placed.join(reduce(DataFrame.union, pending), "path", "left_semi"))
+    member_lines, member_books = staging.member_sources(archives, wanted)
+
     def load(dataset):
-        source = books if dataset in rules.WORKBOOK_DATASETS else lines
+        source = books.union(member_books) if dataset in rules.WORKBOOK_DATASETS else lines.union(member_lines)
         return load_dataset(spark, dataset, source, tables[dataset], load_date)
 
     run_concurrently({d: (lambda d=d: load(d)) for d in rules.DATASETS})
@@ -258,7 +249,8 @@ def parse_ptp_lines_job(spark, data_dir):
 def decode_workbook_rows(spark, data_dir):
     """First sheet of every workbook as rows of cell text."""
     decoded = decode_workbooks(read_input(spark, data_dir, "workbook_files"))
-    return decoded.filter(F.col("error").isNull()).select("path", "row_no", "cells")
+    broken = F.raise_error(F.concat(F.lit("unreadable workbook "), F.col("path"), F.lit(": "), F.col("error")))
+    return decoded.select("path", F.when(F.col("error").isNull(), F.col("row_no")).otherwise(broken.cast("int")).alias("row_no"), "cells")
 
 
 def _taken_workbooks(spark, data_dir):
@@ -269,9 +261,9 @@ def _taken_workbooks(spark, data_dir):
     listings = []
     for dataset in rules.WORKBOOK_DATASETS:
         scoped = books.filter(F.col("path").startswith(rules.STAGING_ROOTS[dataset]))
-        files, rows, small = fix_small(release_files(dataset, workbook_listing(scoped)))
+        files = freeze(release_files(dataset, workbook_listing(scoped)))
         listings.append(files.withColumn("dataset", F.lit(dataset)))
-        frames.append(decode_pending_workbooks(dataset, scoped, files, small))
+        frames.append(decode_pending_workbooks(dataset, scoped, files))
     decoded = frames[0].unionByName(frames[1])
     listing = listings[0].unionByName(listings[1])
     return decoded, listing
@@ -570,6 +562,31 @@ def mue_limit_as_of(spark, data_dir):
     return limits.limits_as_of(t[rules.PTP], t[rules.MUE])
 
 
+def _quarterly_table(spark, data_dir, dataset) -> DataFrame:
+    """A code table loaded from the files that successive quarters published over the same codes."""
+    source = "quarterly_workbooks" if dataset in rules.WORKBOOK_DATASETS else "quarterly_edit_lines"
+    table = new_location(spark, dataset)
+    load_dataset(spark, dataset, read_input(spark, data_dir, source), table)
+    return read_code_table(spark, dataset, table)
+
+
+def ptp_deletions_by_release(spark, data_dir):
+    """Pair edits per quarter of their deletion date, and those newly deleted in each release."""
+    return pair_edits.deletions_by_release(_quarterly_table(spark, data_dir, rules.PTP))
+
+
+def mue_limits_for_hcpcs_release(spark, data_dir):
+    """Unit limits with the description of their code in the service-code release in force."""
+    return limits.limits_with_descriptions(_quarterly_table(spark, data_dir, rules.MUE), _quarterly_table(spark, data_dir, rules.HCPCS))
+
+
+def build_code_dictionary(spark, data_dir):
+    """Every diagnosis, procedure and service code with its current description and limits."""
+    t = loaded_tables(spark, data_dir, [rules.ICD10CM, rules.ICD10PCS, rules.POA])
+    t |= {d: _quarterly_table(spark, data_dir, d) for d in rules.WORKBOOK_DATASETS}
+    return descriptions.code_dictionary(t[rules.ICD10CM], t[rules.ICD10PCS], t[rules.POA], t[rules.HCPCS], t[rules.MUE])
+
+
 def near_duplicate_descriptions(spark, data_dir):
     """Pairs of diagnosis codes of one release with nearly equal descriptions."""
     return descriptions.near_duplicates(loaded_table(spark, data_dir, rules.ICD10CM))
@@ -639,7 +656,7 @@ def stream_page_links(spark, data_dir):
     """Maintain the download manifest as fetched pages stream in."""
     store = new_location(spark, "manifest_stream")
     path = streams.stream_page_links(spark, data_dir, store, streams.stream_checkpoint(spark, "page_links"))
-    return spark.read.parquet(path).select(*manifest.MANIFEST_COLUMNS)
+    return spark.read.schema(", ".join(f"{c} string" for c in manifest.MANIFEST_COLUMNS)).parquet(path)
 
 
 def stream_archive_arrivals(spark, data_dir):
@@ -648,7 +665,7 @@ def stream_archive_arrivals(spark, data_dir):
     members_path, _ = streams.stream_archive_arrivals(
         spark, data_dir, store, streams.stream_checkpoint(spark, "archive_arrivals")
     )
-    return spark.read.parquet(members_path).select(*staging.STAGED_COLUMNS)
+    return spark.read.schema(staging.STAGED_SCHEMA).parquet(members_path)
 
 
 def quarantine_bad_ptp_rows(spark, data_dir):

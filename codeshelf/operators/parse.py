@@ -7,10 +7,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeshelf.functions.text import drop_bom, drop_trailing_cr, null_missing, strip_ws
+from codeshelf.session import freeze
 from codeshelf.sources.staged import preamble_end
 
 PTP_FIELDS = [
@@ -23,22 +24,21 @@ PTP_FIELDS = [
     "ptp_edit_rationale",
 ]
 PTP_PREAMBLE_LINES = 6
-PTP_CSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+PTP_CSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 
-def _with_first_line(lines: DataFrame, k: int, small_files: bool) -> DataFrame:
-    ends = preamble_end(lines, k)
-    ends = F.broadcast(ends) if small_files else ends
-    return lines.join(ends, "path")
+def _with_first_line(lines: DataFrame, k: int) -> DataFrame:
+    # One row per file, so nearly always broadcast; the lines then stay where they are.
+    return lines.join(freeze(preamble_end(lines, k)), "path")
 
 
-def parse_code_lists(lines: DataFrame, small_files: bool = True) -> DataFrame:
+def parse_code_lists(lines: DataFrame) -> DataFrame:
     """``(path, line_no, code, description)`` for every line of fixed-width code lists.
 
     A byte-order mark opening a file's first line is dropped; both fields are stripped of
     Unicode whitespace; blank lines give two empty strings.
     """
-    rows = _with_first_line(lines, 1, small_files)
+    rows = _with_first_line(lines, 1)
     text = F.when(F.col("line_no") == F.col("first_no"), drop_bom("line")).otherwise(F.col("line"))
     return rows.select(
         "path",
@@ -48,14 +48,14 @@ def parse_code_lists(lines: DataFrame, small_files: bool = True) -> DataFrame:
     )
 
 
-def parse_poa_lists(lines: DataFrame, small_files: bool = True) -> DataFrame:
+def parse_poa_lists(lines: DataFrame) -> DataFrame:
     """``(path, line_no, code, description, valid)`` for POA exemption lists.
 
     The first line of each file is a header and is skipped. Fields are split on tabs with no
     quote handling and are neither trimmed nor unquoted; one trailing carriage return is
     removed. Lines with fewer than three fields have ``valid = false`` and null fields.
     """
-    rows = _with_first_line(lines, 1, small_files).filter(F.col("line_no") > F.col("skip_through"))
+    rows = _with_first_line(lines, 1).filter(F.col("line_no") > F.col("skip_through"))
     fields = F.split(drop_trailing_cr("line"), "\t", -1)
     valid = F.size(fields) >= 3
     return rows.select(
@@ -67,26 +67,32 @@ def parse_poa_lists(lines: DataFrame, small_files: bool = True) -> DataFrame:
     )
 
 
-def ptp_field_count(line) -> F.Column:
-    """Number of tab-separated fields in a pair-edit line, honouring double quotes."""
-    unquoted = F.regexp_replace(drop_trailing_cr(line), '"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, "\t", -1))
+def ptp_record(line: Column) -> Column:
+    """Struct of the seven text fields of a pair-edit line, honouring double quotes, and
+    ``malformed``, which is null exactly when the line has seven fields."""
+    schema = ", ".join(f"{name} string" for name in [*PTP_FIELDS, "malformed"])
+    return F.from_csv(drop_trailing_cr(line), schema, PTP_CSV_OPTIONS)
 
 
-def parse_ptp_lines(lines: DataFrame, small_files: bool = True) -> DataFrame:
-    """``(path, line_no, <seven fields>)`` for pair-edit files.
+def parse_ptp_records(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, line, seven_fields, <seven fields>)`` for pair-edit files.
 
     The six lowest-numbered lines of each file are its preamble. Empty lines are dropped;
     each remaining line is one record of tab-separated fields with double-quote quoting.
     Missing fields, empty fields and missing-value tokens become null; nothing is trimmed.
     """
-    rows = _with_first_line(lines, PTP_PREAMBLE_LINES, small_files)
-    text = drop_trailing_cr("line")
-    rows = rows.filter((F.col("line_no") > F.col("skip_through")) & (text != ""))
-    schema = ", ".join(f"{name} string" for name in PTP_FIELDS)
-    parsed = F.from_csv(text, schema, PTP_CSV_OPTIONS)
-    return rows.select(
+    rows = _with_first_line(lines, PTP_PREAMBLE_LINES)
+    rows = rows.filter((F.col("line_no") > F.col("skip_through")) & (drop_trailing_cr("line") != ""))
+    parsed = rows.select("path", "line_no", "line", ptp_record(F.col("line")).alias("record"))
+    return parsed.select(
         "path",
         "line_no",
-        *[null_missing(parsed.getField(name)).alias(name) for name in PTP_FIELDS],
+        "line",
+        F.col("record.malformed").isNull().alias("seven_fields"),
+        *[null_missing(F.col(f"record.{name}")).alias(name) for name in PTP_FIELDS],
     )
+
+
+def parse_ptp_lines(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, <seven fields>)`` of ``parse_ptp_records``."""
+    return parse_ptp_records(lines).drop("line", "seven_fields")

@@ -68,14 +68,6 @@ def read_table(
     return df
 
 
-def loaded_names(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger: distinct source file names present in a table."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], T.StructType([T.StructField(FILE_COLUMN, T.StringType())]))
-    schema = T.StructType([T.StructField(FILE_COLUMN, T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(FILE_COLUMN).distinct()
-
-
 def write_by_source_file(df: DataFrame, path: str) -> None:
     """Replace the rows of every source file present in ``df``; create the table if needed."""
     (

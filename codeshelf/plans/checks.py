@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from codeshelf.functions import rules
 from codeshelf.functions.dates import quarter_folder_start
 from codeshelf.functions.text import BOM, base_name, drop_trailing_cr, header_name, null_missing, stem
-from codeshelf.operators.parse import PTP_PREAMBLE_LINES, ptp_field_count
+from codeshelf.operators.parse import PTP_PREAMBLE_LINES, ptp_record
 from codeshelf.operators.workbook_frames import HCPCS_DATE_COLUMNS, HCPCS_DROPPED, MUE_RENAMES, non_empty
 from codeshelf.functions.dates import cell_date
-from codeshelf.session import fix_small
+from codeshelf.session import freeze
 from codeshelf.sources.staged import list_files, preamble_end
 
 
@@ -30,17 +30,13 @@ def validate_staged_files(lines: DataFrame, roots=None) -> DataFrame:
     are evaluated together in one pass over the lines, after the per-file first line and
     preamble end are found with map-side aggregation and group limits."""
     roots = roots or rules.STAGING_ROOTS
-    files, _, small = fix_small(_text_files(lines, roots))
-
-    def per_file(df):
-        return F.broadcast(df) if small else df
-
-    taken = lines.join(per_file(files.select("path", "dataset")), "path")
+    files = freeze(_text_files(lines, roots))
+    taken = lines.join(files.select("path", "dataset"), "path")
     firsts = preamble_end(taken.select("path", "line_no"), 1).select("path", "first_no")
     ptp_ends = preamble_end(
         taken.filter(F.col("dataset") == rules.PTP).select("path", "line_no"), PTP_PREAMBLE_LINES
     ).select("path", "skip_through")
-    marked = taken.join(per_file(firsts), "path").join(per_file(ptp_ends), "path", "left")
+    marked = taken.join(freeze(firsts), "path").join(freeze(ptp_ends), "path", "left")
     text = drop_trailing_cr("line")
     found = F.array_compact(F.array(
         F.when((F.col("line_no") == F.col("first_no")) & F.col("line").startswith(BOM), F.lit("bom")),
@@ -51,7 +47,7 @@ def validate_staged_files(lines: DataFrame, roots=None) -> DataFrame:
         ),
         F.when(
             (F.col("dataset") == rules.PTP) & (F.col("line_no") > F.col("skip_through"))
-            & (text != "") & (ptp_field_count(F.col("line")) != 7),
+            & (text != "") & ptp_record(F.col("line")).getField("malformed").isNotNull(),
             F.lit("ptp_field_count"),
         ),
     ))

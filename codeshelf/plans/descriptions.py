@@ -84,3 +84,38 @@ def token_index(tables: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
         "table_name", "code", "src_file_date", F.explode(word_tokens("description")).alias("token")
     ).distinct()
     return tokens.groupBy("token", "table_name", "code").agg(F.count(F.lit(1)).alias("releases"))
+
+
+def _current_codes(df: DataFrame, system: str, code: str, description: str) -> DataFrame:
+    """Each code's first and last release, and its least non-empty description in the last."""
+    rows = df.filter((F.col(code).isNotNull()) & (F.col(code) != ""))
+    text = F.when(F.col(description) != "", F.col(description))
+    per_release = rows.groupBy(F.col(code).alias("code"), "src_file_date").agg(F.min(text).alias("description"))
+    codes = per_release.groupBy("code").agg(
+        F.max_by("description", "src_file_date").alias("description"),
+        F.min("src_file_date").alias("first_date"), F.max("src_file_date").alias("last_date"),
+    )
+    latest = df.agg(F.max("src_file_date").alias("latest"))  # one row
+    listed = codes.join(F.broadcast(latest)).withColumn("listed", F.col("last_date") == F.col("latest")).drop("latest")
+    return listed.select(F.lit(system).alias("code_system"), "code", "description", "first_date", "last_date", "listed")
+
+
+def code_dictionary(icd10cm: DataFrame, icd10pcs: DataFrame, poa: DataFrame, hcpcs: DataFrame, mue: DataFrame) -> DataFrame:
+    """One row per code system and code: description, first and last release, whether the latest
+    release lists it, POA exemption (diagnoses) and current unit limits (services)."""
+    exempt = poa.join(F.broadcast(poa.agg(F.max("src_file_date").alias("src_file_date"))), "src_file_date", "left_semi")
+    exempt = exempt.select(F.trim("code").alias("code")).distinct().withColumn("exempt", F.lit(True))
+    diagnoses = _current_codes(icd10cm, "icd10cm", "code", "description").join(exempt, "code", "left")
+    diagnoses = diagnoses.withColumn("poa_exempt", F.coalesce("exempt", F.lit(False))).drop("exempt")
+
+    latest = mue.groupBy("service_type").agg(F.max("src_file_date").alias("src_file_date"))
+    current = mue.join(F.broadcast(latest), ["service_type", "src_file_date"], "left_semi")
+    services = {"practitioner_limit": "PractitionerServices", "outpatient_limit": "OutpatientHospitalServices", "dme_limit": "DMESupplierServices"}
+    limits = current.groupBy(F.col("hcpcs_cpt_code").alias("code")).agg(
+        *[F.max(F.when(F.col("service_type") == s, F.col("mue_values"))).alias(c) for c, s in services.items()]
+    )
+    billed = _current_codes(hcpcs, "hcpcs", "hcpc", "long_description").join(limits, "code", "left")
+    out = diagnoses.unionByName(_current_codes(icd10pcs, "icd10pcs", "code", "description"), allowMissingColumns=True)
+    return out.unionByName(billed, allowMissingColumns=True).select(
+        "code_system", "code", "description", "first_date", "last_date", "listed", "poa_exempt", *services
+    )

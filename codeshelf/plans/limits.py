@@ -45,7 +45,7 @@ def limit_changes(mue: DataFrame) -> DataFrame:
     """Codes whose limit differs between consecutive releases of a service type (null is a
     value; codes appearing or disappearing are 'added' or 'removed')."""
     per = _limits_per_release(mue)
-    steps = F.broadcast(release_steps(per, ["service_type"]).filter(F.col("prior").isNotNull()))
+    steps = F.broadcast(release_steps(mue, ["service_type"]).filter(F.col("prior").isNotNull()))
     cur = per.withColumnRenamed("src_file_date", "release").join(steps, ["service_type", "release"]).select(
         "service_type", "release", "prior", "hcpcs_cpt_code", F.col("limit").alias("new_limit"),
         F.lit(True).alias("in_cur"),
@@ -97,3 +97,19 @@ def limits_as_of(ptp: DataFrame, mue: DataFrame) -> DataFrame:
         l2, ["service_type", "mue_date", "procedure_2"], "left"
     )
     return out.select("src_file_name", "procedure_1", "procedure_2", "service_type", "limit_1", "limit_2")
+
+
+def limits_with_descriptions(mue: DataFrame, hcpcs: DataFrame) -> DataFrame:
+    """Each release's unit limits with the least long description that the latest service-code
+    release not after it gives the code; codes without one keep a null description."""
+    limits = _limits_per_release(mue).withColumnRenamed("limit", "mue_values")
+    releases = as_of_mapping(
+        mue.select(F.col("src_file_date").alias("d")).distinct(), hcpcs.select(F.col("src_file_date").alias("d")).distinct(), []
+    ).select(F.col("left_date").alias("src_file_date"), F.col("right_date").alias("hcpcs_date"))
+    described = hcpcs.groupBy(F.col("src_file_date").alias("hcpcs_date"), F.col("hcpc").alias("hcpcs_cpt_code")).agg(
+        F.min("long_description").alias("long_description")
+    )
+    dated = limits.join(F.broadcast(releases), "src_file_date", "left")
+    return dated.join(described, ["hcpcs_date", "hcpcs_cpt_code"], "left").select(
+        "service_type", "src_file_date", "hcpcs_cpt_code", "mue_values", "hcpcs_date", "long_description"
+    )

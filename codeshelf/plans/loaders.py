@@ -6,7 +6,7 @@ Every loader follows one plan:
 2. keep those its name rule takes, the greatest path per base name,
 3. derive each file's release date and tag from its name or folder,
 4. drop files already loaded (an anti-join with the table's completed-file ledger),
-5. fix that pending list once (it is small) so the write cannot change it,
+5. fix that pending list once so the write cannot change it,
 6. parse the pending files' lines or workbooks on the executors in one distributed plan,
 7. replace the table rows of exactly those files, then record them as completed.
 
@@ -18,6 +18,7 @@ next run reloads them whole.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from dataclasses import dataclass
 from typing import Callable, NamedTuple
 
@@ -39,7 +40,6 @@ from codeshelf.operators.parse import PTP_FIELDS, parse_code_lists, parse_poa_li
 from codeshelf.operators.tables import (
     FILE_COLUMN,
     empty_source_files,
-    loaded_names,
     read_table,
     table_exists,
     write_by_source_file,
@@ -51,7 +51,7 @@ from codeshelf.operators.workbook_frames import (
     decimal_value,
     project_layouts,
 )
-from codeshelf.session import PUSHDOWN_LIST_LIMIT, cut_lineage, fix_small
+from codeshelf.session import cut_lineage, freeze
 from codeshelf.sources.staged import list_files, latest_per_name, under_root
 from codeshelf.sources.workbooks import decode_workbooks
 
@@ -173,38 +173,37 @@ def release_files(dataset: str, files: DataFrame, root: str | None = None) -> Da
     return release_metadata(dataset, latest_per_name(taken), root)
 
 
-def completed_names(spark: SparkSession, table: str) -> DataFrame:
-    """Source files fully loaded into ``table``: present in the table and in its ledger."""
-    present = loaded_names(spark, table)
-    ledger = loaded_names(spark, _ledger_path(table))
-    return present.join(ledger, FILE_COLUMN, "left_semi")
-
-
-def _record_loaded(spark: SparkSession, table: str, pending: DataFrame, load_date) -> None:
-    entries = pending.select(
-        "path", "src_file_date", F.lit(load_date).cast("date").alias("load_date"), FILE_COLUMN
-    )
-    write_by_source_file(entries, _ledger_path(table))
-
-
 _LEDGER_SCHEMA = T.StructType(
     [
+        T.StructField(FILE_COLUMN, T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("src_file_date", T.DateType()),
         T.StructField("load_date", T.DateType()),
-        T.StructField(FILE_COLUMN, T.StringType()),
+        T.StructField("loaded", T.BooleanType()),
+        T.StructField("run", T.LongType()),
     ]
 )
 
 
-def completed_paths(spark: SparkSession, table: str) -> DataFrame:
-    """``(src_file_name, done_path)`` of the files fully loaded into ``table``."""
+def _record(table: str, files: DataFrame, load_date, loaded: bool = True) -> None:
+    """Add one small file to the ledger: what this run loaded, or no longer holds."""
+    entries = files.select(
+        FILE_COLUMN, "path", "src_file_date", F.lit(load_date).cast("date").alias("load_date"),
+        F.lit(loaded).alias("loaded"), F.lit(time.time_ns()).alias("run"),
+    )
+    entries.coalesce(1).write.mode("append").parquet(_ledger_path(table))
+
+
+def completed_files(spark: SparkSession, table: str) -> DataFrame:
+    """``(src_file_name, done_path, run)`` of the files fully loaded into ``table``.
+
+    Only the ledger is read. It is written after the data, so a file of which a stopped run
+    wrote a part isn't in it, while a file without data rows is."""
     if not table_exists(spark, _ledger_path(table)):
-        return spark.createDataFrame([], "src_file_name string, done_path string")
+        return spark.createDataFrame([], f"{FILE_COLUMN} string, done_path string, run long")
     ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(_ledger_path(table))
-    return ledger.join(loaded_names(spark, table), FILE_COLUMN, "left_semi").groupBy(FILE_COLUMN).agg(
-        F.max("path").alias("done_path")
-    )
+    latest = ledger.groupBy(FILE_COLUMN).agg(F.max_by(F.struct("loaded", "path"), "run").alias("last"), F.max("run").alias("run"))
+    return latest.filter("last.loaded").select(FILE_COLUMN, F.col("last.path").alias("done_path"), "run")
 
 
 def pending_files(
@@ -223,11 +222,11 @@ def pending_files(
     if force:
         return files
     if replace_lesser_paths:
-        done = completed_paths(spark, table)
+        done = completed_files(spark, table).drop("run")
         return files.join(done, FILE_COLUMN, "left").filter(
             F.col("done_path").isNull() | (F.col("done_path") < F.col("path"))
         ).drop("done_path")
-    return files.join(completed_names(spark, table), FILE_COLUMN, "left_anti")
+    return files.join(completed_files(spark, table), FILE_COLUMN, "left_anti")
 
 
 def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
@@ -236,26 +235,20 @@ def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
         raise ValueError(f"{dataset}: cannot derive a release date from file(s): {', '.join(sorted(bad))}")
 
 
-def _clear_vanished(spark, dataset, table, files_fixed, names, force) -> None:
-    """With ``force``, names that were asked for (all loaded names by default) but have no
-    staged file any more lose their rows. Only those vanished names reach the Spark driver."""
-    if not force or not table_exists(spark, table):
+def _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date) -> None:
+    """With ``force``, names the caller lists that have no staged file any more lose their rows."""
+    if not force or names is None or not table_exists(spark, table):
         return
-    if names is None:
-        wanted = loaded_names(spark, table)
-    else:
-        wanted = spark.createDataFrame([(n,) for n in names], f"{FILE_COLUMN} string")
-    gone = wanted.join(files_fixed.select(FILE_COLUMN), FILE_COLUMN, "left_anti")
-    gone = sorted(r[FILE_COLUMN] for r in gone.collect())
+    staged = {r[FILE_COLUMN] for r in files_fixed.filter(F.col(FILE_COLUMN).isin(names)).select(FILE_COLUMN).collect()}
+    gone = sorted(set(names) - staged)
     if gone:
         empty_source_files(spark, table, gone, SCHEMAS[dataset])
-        if table_exists(spark, _ledger_path(table)):
-            empty_source_files(spark, _ledger_path(table), gone, _LEDGER_SCHEMA)
+        listed = spark.createDataFrame([(n, None, None) for n in gone], f"{FILE_COLUMN} string, path string, src_file_date date")
+        _record(table, listed, load_date, loaded=False)
 
 
-def _meta(pending: DataFrame, small: bool) -> DataFrame:
-    meta = pending.select("path", "src_file_name", "src_file_date", "tag")
-    return F.broadcast(meta) if small else meta
+def _meta(pending: DataFrame) -> DataFrame:
+    return pending.select("path", "src_file_name", "src_file_date", "tag")
 
 
 # ---------------------------------------------------------------- text datasets
@@ -300,22 +293,11 @@ TEXT_SPECS = {
 }
 
 
-def _lines_of(scoped: DataFrame, pending: DataFrame, rows: int, small: bool) -> DataFrame:
-    if small and rows <= PUSHDOWN_LIST_LIMIT:
-        paths = [r["path"] for r in pending.select("path").collect()]
-        return scoped.filter(F.col("path").isin(paths))
-    side = pending.select("path")
-    return scoped.join(F.broadcast(side) if small else side, "path", "left_semi")
-
-
-def text_load_frame(
-    dataset: str, lines: DataFrame, pending: DataFrame, rows: int, small: bool, load_date
-) -> DataFrame:
+def text_load_frame(dataset: str, lines: DataFrame, pending: DataFrame, load_date) -> DataFrame:
     """The rows a text loader writes for the given (fixed) pending files."""
     spec = TEXT_SPECS[dataset]
-    scoped = _lines_of(lines, pending, rows, small)
-    parsed = spec.parse(scoped, small).join(_meta(pending, small), "path")
-    out = spec.shape(parsed).withColumn("load_date", F.lit(load_date).cast("date"))
+    chosen = lines.join(pending.select("path"), "path", "left_semi")
+    out = spec.shape(spec.parse(chosen).join(_meta(pending), "path")).withColumn("load_date", F.lit(load_date).cast("date"))
     return out.select(*[f.name for f in SCHEMAS[dataset].fields])
 
 
@@ -336,17 +318,16 @@ def load_text_dataset(
     root = root or rules.STAGING_ROOTS[dataset]
     scoped = under_root(lines, root)
     files = release_files(dataset, list_files(scoped), root)
-    files_fixed, _, _ = fix_small(files)
-    _clear_vanished(spark, dataset, table, files_fixed, names, force)
-    pending, rows, small = fix_small(
-        pending_files(spark, files_fixed, table, force, names, replace_lesser_paths)
-    )
+    files_fixed = freeze(files)
+    _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date)
+    pending = freeze(pending_files(spark, files_fixed, table, force, names, replace_lesser_paths))
+    rows = pending.count()
     if rows == 0:
         return LoadResult(pending, 0)
     _raise_on_bad_dates(pending, dataset)
-    out = text_load_frame(dataset, scoped, pending, rows, small, load_date)
+    out = text_load_frame(dataset, scoped, pending, load_date)
     write_by_source_file(out, table)
-    _record_loaded(spark, table, pending, load_date)
+    _record(table, pending, load_date)
     return LoadResult(pending, rows)
 
 
@@ -363,19 +344,11 @@ def _skip_rows(dataset: str):
     return F.lit(MUE_HEADER_OFFSET)
 
 
-def decode_pending_workbooks(
-    dataset: str, workbooks: DataFrame, pending: DataFrame, small: bool
-) -> DataFrame:
+def decode_pending_workbooks(dataset: str, workbooks: DataFrame, pending: DataFrame) -> DataFrame:
     """Decoded rows of the pending workbooks (checkpointed, as they are read twice); fails
     naming any workbook that cannot be read."""
     listing = pending.select("path", _skip_rows(dataset).alias("skip_rows"))
-    if small:
-        paths = [r["path"] for r in pending.select("path").collect()]
-        if len(paths) <= PUSHDOWN_LIST_LIMIT:
-            workbooks = workbooks.filter(F.col("path").isin(paths))
-    books = workbooks.select("path", "content").join(
-        F.broadcast(listing) if small else listing, "path"
-    )
+    books = workbooks.select("path", "content").join(listing, "path")
     decoded = cut_lineage(decode_workbooks(books))
     broken = decoded.filter(F.col("error").isNotNull()).select("path", "error").collect()
     if broken:
@@ -430,13 +403,11 @@ def _order_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*known, *extra, "src_file_date", "load_date", "src_file_name")
 
 
-def workbook_load_frame(
-    dataset: str, workbooks: DataFrame, pending: DataFrame, small: bool, load_date
-) -> DataFrame:
+def workbook_load_frame(dataset: str, workbooks: DataFrame, pending: DataFrame, load_date) -> DataFrame:
     """The rows a workbook loader writes for the given (fixed) pending files."""
-    decoded = decode_pending_workbooks(dataset, workbooks, pending, small)
+    decoded = decode_pending_workbooks(dataset, workbooks, pending)
     frame = project_layouts(decoded, MUE_RENAMES if dataset == rules.MUE else None)
-    frame = frame.join(_meta(pending, small), "path")
+    frame = frame.join(_meta(pending), "path")
     shaped = _shape_hcpcs(frame) if dataset == rules.HCPCS else _shape_mue(frame)
     shaped = shaped.withColumn("load_date", F.lit(load_date).cast("date"))
     return _order_columns(shaped, SCHEMAS[dataset])
@@ -463,15 +434,16 @@ def load_workbook_dataset(
     root = root or rules.STAGING_ROOTS[dataset]
     scoped = workbooks.filter(F.col("path").startswith(root))
     files = release_files(dataset, workbook_listing(scoped), root)
-    files_fixed, _, _ = fix_small(files)
-    _clear_vanished(spark, dataset, table, files_fixed, names, force)
-    pending, rows, small = fix_small(pending_files(spark, files_fixed, table, force, names))
+    files_fixed = freeze(files)
+    _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date)
+    pending = freeze(pending_files(spark, files_fixed, table, force, names))
+    rows = pending.count()
     if rows == 0:
         return LoadResult(pending, 0)
     _raise_on_bad_dates(pending, dataset)
-    out = workbook_load_frame(dataset, scoped, pending, small, load_date)
+    out = workbook_load_frame(dataset, scoped, pending, load_date)
     write_by_source_file(out, table)
-    _record_loaded(spark, table, pending, load_date)
+    _record(table, pending, load_date)
     return LoadResult(pending, rows)
 
 

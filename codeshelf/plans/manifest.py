@@ -132,16 +132,19 @@ def named_archive_links(links: DataFrame, site: Site = Site()) -> DataFrame:
     ).distinct()
 
 
-def link_resolution(links: DataFrame) -> DataFrame:
-    """Classify each archive-looking anchor (``.zip`` or ``.zip-0`` in any case)."""
+def link_resolution(links: DataFrame, site: Site = Site()) -> DataFrame:
+    """Classify each archive-looking anchor (``.zip`` or ``.zip-0`` in any case). Every link on a
+    family's index page gets a name; elsewhere the resolved URL must hold a marker."""
     href = F.col("href")
     lowered = F.lower(href)
     anchors = links.filter(lowered.endswith(".zip") | lowered.endswith(".zip-0"))
+    url = F.concat(F.lit(site.base), F.regexp_replace(href, "/(\\.?/)+", "/"))
+    family_page = F.col("page_url").isin([site.index_url(f) for f in site.family_prefixes])
     status = (
         F.when(~(href.endswith(".zip") | href.endswith(".zip-0")), F.lit("wrong_case"))
         .when(href.rlike("^https?://"), F.lit("absolute"))
         .when(href.contains(LICENSE_WRAPPER), F.lit("wrapped"))
-        .when(~(href.contains(ZIP_MARKER) | href.contains(DOWNLOADS_MARKER)), F.lit("unnamed"))
+        .when(~(url.contains(ZIP_MARKER) | url.contains(DOWNLOADS_MARKER)) & ~F.coalesce(family_page, F.lit(False)), F.lit("unnamed"))
         .otherwise(F.lit("ok"))
     )
     return anchors.select("page_url", "href", status.alias("status")).distinct()

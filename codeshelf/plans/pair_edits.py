@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeshelf.operators.graph import connected_components
-from codeshelf.plans.releases import latest_release_on, membership_diff
+from codeshelf.plans.releases import latest_release_on, membership_diff, release_steps
 from codeshelf.session import cut_lineage
 
 
@@ -84,7 +84,7 @@ def modifier_conflicts(ptp: DataFrame) -> DataFrame:
 def release_diff(ptp: DataFrame) -> DataFrame:
     """Pairs added or dropped between consecutive releases of each category."""
     diff = membership_diff(
-        _pairs(ptp), ["procedure_1", "procedure_2"], ["ptp_category"], added="added", removed="dropped"
+        _pairs(ptp), ["procedure_1", "procedure_2"], ["ptp_category"], added="added", removed="dropped", released=ptp
     )
     return diff.select("ptp_category", "src_file_date", "prior_date", "procedure_1", "procedure_2", "change")
 
@@ -118,8 +118,25 @@ def pair_components(ptp: DataFrame) -> DataFrame:
     """Connected components of codes linked by edits, per release and category:
     ``(src_file_date, ptp_category, code, component, size)``."""
     groups = ["src_file_date", "ptp_category"]
-    labels = connected_components(_pairs(ptp), groups, "procedure_1", "procedure_2")
+    labels = connected_components(ptp, groups, "procedure_1", "procedure_2")
     sizes = labels.groupBy(*groups, "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, groups + ["component"]).select(
         *groups, F.col("vertex").alias("code"), "component", "size"
     )
+
+
+def deletions_by_release(ptp: DataFrame) -> DataFrame:
+    """Edits by the quarter of their deletion date: ``(ptp_category, src_file_date, quarter_start,
+    deleted, newly_deleted)``. An edit is newly deleted unless the category's previous release
+    already had it deleted in the same quarter."""
+    date = F.when(F.col("deletion_date").rlike("^[0-9]{8}$"), yyyymmdd("deletion_date"))
+    keys = ["ptp_category", "procedure_1", "procedure_2", "quarter_start"]
+    deleted = _pairs(ptp).withColumn("quarter_start", F.trunc(date, "quarter")).filter("quarter_start IS NOT NULL")
+    deleted = deleted.select(*keys, "src_file_date").distinct()
+    steps = release_steps(ptp, ["ptp_category"]).select("ptp_category", F.col("release").alias("src_file_date"), "prior")
+    before = F.lag("src_file_date").over(Window.partitionBy(*keys).orderBy("src_file_date"))
+    marked = deleted.withColumn("before", before).join(F.broadcast(steps), ["ptp_category", "src_file_date"])
+    is_new = ~F.coalesce(F.col("before") == F.col("prior"), F.lit(False))
+    return marked.groupBy("ptp_category", "src_file_date", "quarter_start").agg(
+        F.count(F.lit(1)).alias("deleted"), F.count_if(is_new).alias("newly_deleted")
+    )

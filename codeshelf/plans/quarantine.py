@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codeshelf.functions import rules
-from codeshelf.functions.text import drop_trailing_cr
-from codeshelf.operators.parse import PTP_FIELDS, PTP_PREAMBLE_LINES, ptp_field_count, parse_ptp_lines
-from codeshelf.operators.tables import loaded_names, read_table, write_by_source_file
+from codeshelf.operators.parse import PTP_FIELDS, parse_ptp_records
+from codeshelf.operators.tables import read_table, write_by_source_file
 from codeshelf.plans import loaders
-from codeshelf.session import fix_small
-from codeshelf.sources.staged import list_files, preamble_end, under_root
+from codeshelf.session import freeze
+from codeshelf.sources.staged import list_files, under_root
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -42,23 +41,17 @@ def load_ptp_with_quarantine(
     root = rules.STAGING_ROOTS[dataset]
     scoped = under_root(lines, root)
     files = loaders.release_files(dataset, list_files(scoped), root)
-    pending, rows, small = fix_small(loaders.pending_files(spark, files, table))
+    pending = freeze(loaders.pending_files(spark, files, table))
+    rows = pending.count()
     if rows == 0:
         return loaders.LoadResult(pending, 0)
     loaders._raise_on_bad_dates(pending, dataset)
-    chosen = loaders._lines_of(scoped, pending, rows, small)
-    ends = preamble_end(chosen.select("path", "line_no"), PTP_PREAMBLE_LINES)
-    data = chosen.join(F.broadcast(ends) if small else ends, "path").filter(
-        (F.col("line_no") > F.col("skip_through")) & (drop_trailing_cr("line") != "")
-    )
-    parsed = parse_ptp_lines(chosen, small)
-    count = ptp_field_count(F.col("line"))
-    checked = data.select("path", "line_no", "line", count.alias("fields")).join(parsed, ["path", "line_no"])
+    parsed = parse_ptp_records(scoped.join(pending.select("path"), "path", "left_semi"))
     reason = (
-        F.when(F.col("fields") != 7, F.lit("field_count"))
+        F.when(~F.col("seven_fields"), F.lit("field_count"))
         .when(~F.coalesce(F.col("effective_date").rlike("^[0-9]{8}$"), F.lit(False)), F.lit("effective_date"))
     )
-    checked = checked.withColumn("reason", reason).join(loaders._meta(pending, small), "path")
+    checked = parsed.withColumn("reason", reason).join(loaders._meta(pending), "path")
     good = checked.filter(F.col("reason").isNull()).select(
         *PTP_FIELDS, F.col("tag").alias("ptp_category"), "src_file_date",
         F.lit(load_date).cast("date").alias("load_date"), "src_file_name",
@@ -66,7 +59,7 @@ def load_ptp_with_quarantine(
     bad = checked.filter(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason", "src_file_name")
     write_by_source_file(good, table)
     write_by_source_file(bad, quarantine)
-    loaders._record_loaded(spark, table, pending, load_date)
+    loaders._record(table, pending, load_date)
     return loaders.LoadResult(pending, rows)
 
 
@@ -93,7 +86,7 @@ def pending_source_files(
             listing = list_files(under_root(lines, rules.STAGING_ROOTS[dataset]))
         files = loaders.release_files(dataset, listing).select("path", "src_file_name")
         if not force:
-            files = files.join(loaded_names(spark, tables[dataset]), "src_file_name", "left_anti")
+            files = files.join(loaders.completed_files(spark, tables[dataset]), "src_file_name", "left_anti")
         frames.append(files.select(F.lit(dataset).alias("dataset"), "path", "src_file_name"))
     out = frames[0]
     for f in frames[1:]:

@@ -54,7 +54,7 @@ def code_release_diff(
         *group_cols, "src_file_date", F.col(code_col).alias("code"), F.col(desc_col).alias("description")
     )
     prints = _fingerprint(rows, group_cols + ["src_file_date", "code"], "description")
-    steps = F.broadcast(release_steps(rows, group_cols).filter(F.col("prior").isNotNull()))
+    steps = F.broadcast(release_steps(df, group_cols).filter(F.col("prior").isNotNull()))
     cur = prints.withColumnRenamed("src_file_date", "release").join(steps, group_cols + ["release"])
     prev = prints.withColumnRenamed("src_file_date", "prior").join(
         steps.select(*group_cols, "release", "prior"), group_cols + ["prior"]
@@ -80,13 +80,14 @@ def code_release_diff(
 
 def membership_diff(
     df: DataFrame, key_cols: list[str], group_cols: list[str] | None = None,
-    added: str = "added", removed: str = "removed",
+    added: str = "added", removed: str = "removed", released: DataFrame | None = None,
 ) -> DataFrame:
     """Keys present in exactly one of two consecutive releases:
-    ``(*group_cols, src_file_date, prior_date, *key_cols, change)``."""
+    ``(*group_cols, src_file_date, prior_date, *key_cols, change)``. Releases are those of
+    ``released`` (by default of ``df``), so that a release without keys still counts."""
     group_cols = group_cols or []
     keys = df.select(*group_cols, "src_file_date", *key_cols).distinct()
-    steps = F.broadcast(release_steps(keys, group_cols).filter(F.col("prior").isNotNull()))
+    steps = F.broadcast(release_steps(keys if released is None else released, group_cols).filter(F.col("prior").isNotNull()))
     cur = keys.withColumnRenamed("src_file_date", "release").join(steps, group_cols + ["release"]).withColumn("in_cur", F.lit(True))
     prev = keys.withColumnRenamed("src_file_date", "prior").join(
         steps.select(*group_cols, "release", "prior"), group_cols + ["prior"]

@@ -34,8 +34,8 @@ CODE_SHAPES = {
     (rules.PTP, "procedure_2"): "[0-9A-Z]{5}",
 }
 
-# Exact distinct counts are kept for releases whose estimate is below this many codes.
-EXACT_DISTINCT_BELOW = 2_000
+# Nominal entries (log2) of the distinct-count sketches: exact below 2^14 codes, about 1% above.
+SKETCH_SIZE = 14
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -75,28 +75,18 @@ def codes_per_release(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def approx_distinct_codes(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Rows (exact) and distinct codes (HyperLogLog++ estimate, exact for small releases)
-    per table and release. The estimate is one pass with partial aggregation; only the
-    releases estimated below ``EXACT_DISTINCT_BELOW`` codes are counted again exactly."""
+def approx_distinct_codes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows (exact) and distinct codes (theta sketch) per table and release, in one pass with
+    partial aggregation. Small releases fill no sketch, so their counts are exact."""
     frames = []
     for name, code in CODE_COLUMN.items():
         if name not in tables:
             continue
-        df = tables[name].select("src_file_date", F.when(_non_empty(code), F.col(code)).alias("c"))
-        est = df.groupBy("src_file_date").agg(
-            F.count(F.lit(1)).alias("row_count"), F.approx_count_distinct("c", rsd).alias("estimate")
-        )
-        small = est.filter(F.col("estimate") < EXACT_DISTINCT_BELOW).select("src_file_date")
-        exact = (
-            df.join(F.broadcast(small), "src_file_date", "left_semi")
-            .groupBy("src_file_date").agg(F.count_distinct("c").alias("exact"))
-        )
+        sketch = F.theta_sketch_agg(F.when(_non_empty(code), F.col(code)), SKETCH_SIZE)
         frames.append(
-            est.join(exact, "src_file_date", "left").select(
-                F.lit(name).alias("table_name"), "src_file_date", "row_count",
-                F.coalesce("exact", "estimate").alias("distinct_codes"),
-            )
+            tables[name].groupBy("src_file_date").agg(
+                F.count(F.lit(1)).alias("row_count"), F.theta_sketch_estimate(sketch).cast("long").alias("distinct_codes")
+            ).select(F.lit(name).alias("table_name"), "src_file_date", "row_count", "distinct_codes")
         )
     return _union(frames)
 

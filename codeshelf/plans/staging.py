@@ -23,6 +23,7 @@ from codeshelf.sources.staged import members_as_lines
 log = logging.getLogger(__name__)
 
 STAGED_COLUMNS = ["dataset", "release_folder", "archive_name", "member_path", "content"]
+STAGED_SCHEMA = "dataset string, release_folder string, archive_name string, member_path string, content binary"
 
 
 def route_archives(archives: DataFrame) -> DataFrame:
@@ -45,30 +46,42 @@ class Staged(NamedTuple):
     unreadable: DataFrame
 
 
+def expand_routed(archives: DataFrame, with_content: bool = True) -> DataFrame:
+    """Members of the archives that feed some dataset; others are never opened."""
+    routed = archives.filter(F.size(rules.route_matches(base_name("path"))) > 0)
+    return expand_archive_rows(routed, with_content)
+
+
+def _routed_members(expanded: DataFrame) -> DataFrame:
+    """One row per file member and dataset; the archive's name decides, so no join is needed."""
+    folder = F.get(F.split(stem("archive_name"), "-"), 2)
+    rows = members(expanded).withColumn("dataset", F.explode(rules.route_matches("archive_name")))
+    return rows.withColumn("release_folder", F.when(F.col("dataset") == rules.PTP, folder))
+
+
 def stage_archives(archives: DataFrame) -> Staged:
     """Expand the routed archives: ``members`` has one row per dataset and file member
     (``dataset, release_folder, archive_name, member_path, content``); ``unreadable`` lists
-    archives that are not readable zips. Archives routed nowhere are never opened."""
-    routes = route_archives(archives)
-    routed_names = routes.select("archive_name").distinct()
-    to_open = archives.select("path", "content").join(
-        routed_names, base_name("path") == routed_names["archive_name"], "left_semi"
-    )
-    expanded = cut_lineage(expand_archive_rows(to_open))
-    staged = members(expanded).join(routes, "archive_name").select(*STAGED_COLUMNS)
-    return Staged(staged, unreadable(expanded))
+    archives that are not readable zips."""
+    expanded = cut_lineage(expand_routed(archives))
+    return Staged(_routed_members(expanded).select(*STAGED_COLUMNS), unreadable(expanded))
+
 
+def list_members(archives: DataFrame) -> DataFrame:
+    """As ``stage_archives``' members, without unpacking any."""
+    return _routed_members(expand_routed(archives, with_content=False)).select(*STAGED_COLUMNS)
 
-def report_unreadable(bad: DataFrame, report: str | None = None) -> list[str]:
-    """Report unreadable archives: write them to the ``report`` table when given, log each
-    path, and return the paths (error rows only, so the list is small)."""
+
+def report_unreadable(bad: DataFrame, report: str | None = None) -> None:
+    """Report unreadable archives: write them to the ``report`` table when given, and log how
+    many there are, with the first few paths."""
     if report is not None:
         bad.write.parquet(report)
-        bad = bad.sparkSession.read.parquet(report)
-    paths = sorted({r["path"] for r in bad.select("path").collect()})
-    for p in paths:
-        log.warning("unreadable archive: %s", p)
-    return paths
+        bad = bad.sparkSession.read.schema(bad.schema).parquet(report)
+    paths = bad.select("path").distinct()
+    count = paths.count()
+    if count:
+        log.warning("%d unreadable archives, such as %s", count, ", ".join(r["path"] for r in paths.orderBy("path").limit(5).collect()))
 
 
 def staged_path(roots: dict[str, str] | None = None):
@@ -82,21 +95,26 @@ def staged_path(roots: dict[str, str] | None = None):
     return F.concat(root, folder, F.col("member_path"))
 
 
-def member_sources(staged: DataFrame, roots: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Staged members as loader inputs: ``(line rows, workbook rows)``.
-
-    Only members some loader's name rule takes are converted; text members are split into
-    lines, workbook members keep their bytes."""
-    placed = staged.withColumn("path", staged_path(roots))
-    name = base_name("path")
-    wanted = None
+def place_members(expanded: DataFrame, roots: dict[str, str] | None = None) -> DataFrame:
+    """Where unzipping would put each member that its dataset's loader takes: ``(path, archive,
+    member_path, dataset)``. Of members that land on one path the last archive's stays."""
+    placed = _routed_members(expanded).withColumnRenamed("path", "archive").withColumn("path", staged_path(roots))
+    wanted = F.lit(False)
     for dataset in rules.DATASETS:
-        hit = (F.col("dataset") == dataset) & rules.takes(dataset, name)
-        wanted = hit if wanted is None else wanted | hit
-    placed = placed.filter(wanted)
-    text = placed.filter(F.col("dataset").isin(rules.TEXT_DATASETS))
-    books = placed.filter(F.col("dataset").isin(rules.WORKBOOK_DATASETS)).select("path", "content")
-    return members_as_lines(text.select("path", "content")), books
+        wanted = wanted | ((F.col("dataset") == dataset) & rules.takes(dataset, base_name("path")))
+    last = F.max(F.struct("archive", "member_path", "dataset")).alias("last")
+    return placed.filter(wanted).groupBy("path").agg(last).select("path", "last.*")
+
+
+def member_sources(archives: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``placed`` members as loader inputs ``(line rows, workbook rows)``. Only their archives
+    are opened, and each is unpacked once."""
+    opened = archives.join(placed.select(F.col("archive").alias("path")), "path", "left_semi")
+    unpacked = members(expand_archive_rows(opened)).select(F.col("path").alias("archive"), "member_path", "content")
+    found = cut_lineage(placed.join(unpacked, ["archive", "member_path"]).select("path", "dataset", "content"))
+    text = found.filter(F.col("dataset").isin(rules.TEXT_DATASETS)).select("path", "content")
+    books = found.filter(F.col("dataset").isin(rules.WORKBOOK_DATASETS)).select("path", "content")
+    return cut_lineage(members_as_lines(text)), books
 
 
 def unloaded_members(staged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: where tables and checkpoints live, and size-checked broadcasts."""
+"""Session-level helpers: where tables and checkpoints live, and listings fixed on shared storage."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest side, in rows, that is broadcast on the strength of a counted size. A listing row
-# (path, name, release date, tag) is about 200 bytes, so this keeps a broadcast near 10 MB.
-# Listings of files, headers and releases fall below it; larger sides go through a shuffle
-# join, where AQE may still pick a broadcast from runtime statistics.
-BROADCAST_ROW_LIMIT = 50_000
-
-# Largest listing collected to the Spark driver to build a pushed-down IN filter on the scan.
-PUSHDOWN_LIST_LIMIT = 2_000
-
 
 def warehouse_dir(spark: SparkSession) -> str:
     """The session's table folder (``spark.sql.warehouse.dir``)."""
@@ -23,18 +14,15 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``). When the session
-    names none, one is set below the warehouse folder, which is shared storage."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``). Only a local session may
+    leave it unset: all its tasks share one disk, so a folder below the warehouse will do."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    target = configured or f"{warehouse_dir(spark)}/_codeshelf_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(configured or f"{warehouse_dir(spark)}/_codeshelf_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_location(spark: SparkSession, name: str) -> str:
@@ -48,20 +36,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fix_small(df: DataFrame, limit: int | None = None) -> tuple[DataFrame, int, bool]:
-    """Evaluate a small listing once so later writes cannot change it.
-
-    Returns ``(frame, rows, local)``. One job fetches at most ``limit + 1`` rows; when
-    they are all the rows, the frame is rebuilt from them, so the planner knows its exact
-    size and may broadcast it. A larger listing is checkpointed whole instead (nothing is
-    dropped) and joins with it stay shuffled.
-    """
-    limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    probe = df.limit(limit + 1).collect()
-    if len(probe) <= limit:
-        return df.sparkSession.createDataFrame(probe, df.schema), len(probe), True
-    fixed = cut_lineage(df)
-    return fixed, fixed.count(), False
+def freeze(df: DataFrame) -> DataFrame:
+    """Evaluate a listing once, so that later writes cannot change it.
+
+    It is written to shared storage and read back, so the planner knows its true size: joins
+    broadcast it while it is small and shuffle beyond that."""
+    path = f"{checkpoint_dir(df.sparkSession)}/listings/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_concurrently(tasks: dict, max_workers: int = 6) -> dict:

@@ -43,6 +43,12 @@ class _AnchorCollector(HTMLParser):
         self._href = None
         self._has_href = False
 
+    def parse_html_declaration(self, i):
+        # Marked sections such as <![if IE]> mean nothing in HTML: skip to their end, as browsers do.
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return

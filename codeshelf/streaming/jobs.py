@@ -22,7 +22,7 @@ from codeshelf.plans.manifest import Site, manifest_from_links
 from codeshelf.operators.tables import table_exists
 from codeshelf.plans.staging import stage_archives
 from codeshelf.session import checkpoint_dir, cut_lineage
-from codeshelf.sources.pages import extract_links
+from codeshelf.sources.pages import LINKS_SCHEMA, extract_links
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
@@ -104,11 +104,11 @@ def stream_page_links(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(extract_links(batch), links_path, batch_id)
-        links = spark.read.parquet(links_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        links = spark.read.schema(f"{LINKS_SCHEMA}, batch_id int").parquet(links_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         current = manifest_from_links(links, site)
         if table_exists(spark, manifest_path):
             emitted = spark.read.parquet(manifest_path).filter(F.col("batch_id") < batch_id).drop("batch_id")
-            new_rows = current.join(emitted, current.columns, "left_anti")
+            new_rows = current.subtract(emitted.select(current.columns))  # nulls equal each other
         else:
             new_rows = current
         new_rows = new_rows.select(*[F.col(c) for c in current.columns])

@@ -117,22 +117,3 @@ def test_partial_file_is_reloaded_whole(spark, scratch):
         *[c for c in part.columns if c != "src_file_name"], "src_file_name"), t)
     load_dataset(spark, rules.PTP, lines, t, DAY)
     assert rows_by_file(spark, rules.PTP, t) == {"ccipra-a.txt": 10, "ccipra-b.txt": 8}
-
-
-def test_large_listing_path_gives_the_same_table(spark, scratch, sf001, monkeypatch):
-    import codeshelf.session as session
-
-    lines = spark.read.parquet(f"{sf001}/release_lines.parquet")
-    small = table(scratch, "ptp_small")
-    load_dataset(spark, rules.PTP, lines, small, DAY)
-    # Treat every listing as too large to broadcast: checkpointed listing, shuffle joins.
-    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 1)
-    large = table(scratch, "ptp_large")
-    load_dataset(spark, rules.PTP, lines, large, DAY)
-
-    def rows(t):
-        return read_code_table(spark, rules.PTP, t)
-
-    assert rows(small).exceptAll(rows(large)).count() == 0
-    assert rows(large).exceptAll(rows(small)).count() == 0
-    assert rows(large).count() > 0
