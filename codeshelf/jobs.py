@@ -656,7 +656,7 @@ def stream_page_links(spark, data_dir):
     """Maintain the download manifest as fetched pages stream in."""
     store = new_location(spark, "manifest_stream")
     path = streams.stream_page_links(spark, data_dir, store, streams.stream_checkpoint(spark, "page_links"))
-    return spark.read.schema(", ".join(f"{c} string" for c in manifest.MANIFEST_COLUMNS)).parquet(path)
+    return spark.read.schema(", ".join(f"{c} string" for c in manifest.MANIFEST_COLUMNS)).parquet(path).select(*manifest.MANIFEST_COLUMNS)
 
 
 def stream_archive_arrivals(spark, data_dir):
@@ -665,7 +665,7 @@ def stream_archive_arrivals(spark, data_dir):
     members_path, _ = streams.stream_archive_arrivals(
         spark, data_dir, store, streams.stream_checkpoint(spark, "archive_arrivals")
     )
-    return spark.read.schema(staging.STAGED_SCHEMA).parquet(members_path)
+    return spark.read.schema(staging.STAGED_SCHEMA).parquet(members_path).select(*staging.STAGED_COLUMNS)
 
 
 def quarantine_bad_ptp_rows(spark, data_dir):

@@ -31,6 +31,10 @@ TAKES = {
 }
 
 
+# Index pages on which every archive link gets a name.
+FAMILY_INDEXES = ("/coding/hcpcs/quarterly-updates", "/coding/ncci/unit-limit-archive", "/coding/ncci/pair-edits")
+
+
 def archives(sf):
     t = pq.read_table(os.path.join(sf, "zip_archives.parquet")).to_pydict()
     out = {}
@@ -100,7 +104,7 @@ def test_link_jobs(spark, sf001):
                 s = "absolute"
             elif "/license/ama?file=" in h:
                 s = "wrapped"
-            elif "/files/zip/" not in h and "/icd10/downloads" not in h:
+            elif "/files/zip/" not in resolve(h) and "/icd10/downloads" not in resolve(h) and not u.endswith(FAMILY_INDEXES):
                 s = "unnamed"
             else:
                 s = "ok"

@@ -54,6 +54,9 @@ def test_load_sequence(spark, scratch):
     assert rows_by_file(spark, rules.ICD10CM, t) == {"icd10cm_codes_2024.txt": 1, "icd10cm_codes b_2025.txt": 2}
     step7 = lines_df(spark, {b: ["B01     x", "B02     y"]})
     load_dataset(spark, rules.ICD10CM, step7, t, DAY, force=True)
+    assert rows_by_file(spark, rules.ICD10CM, t) == {"icd10cm_codes_2024.txt": 1, "icd10cm_codes b_2025.txt": 2}
+    # Only names that the caller lists lose the rows of a file that is gone.
+    load_dataset(spark, rules.ICD10CM, step7, t, DAY, force=True, names=["icd10cm_codes_2024.txt"])
     assert rows_by_file(spark, rules.ICD10CM, t) == {"icd10cm_codes b_2025.txt": 2}
 
 
