@@ -35,12 +35,15 @@ def list_binary(
     )
 
 
-def _relative(abs_path, folder: str, prefix: str):
-    """Rebase an absolute file URI onto ``prefix``: the text after ``folder``'s last
-    component is appended to the prefix."""
-    anchor = folder.rstrip("/").rsplit("/", 1)[-1] + "/"
-    rest = F.substring_index(abs_path, anchor, -1)
-    return F.concat(F.lit(prefix.rstrip("/") + "/"), rest)
+def _below(spark: SparkSession, folder: str):
+    """The part of ``abs_path`` below ``folder``, whatever the folders inside it are called."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return F.substring("abs_path", len(root.rstrip("/")) + 2, 2147483647)
+
+
+def _rebased(spark: SparkSession, folder: str, prefix: str):
+    return F.concat(F.lit(prefix.rstrip("/") + "/"), _below(spark, folder)).alias("path")
 
 
 def read_text_files(
@@ -48,7 +51,7 @@ def read_text_files(
 ) -> DataFrame:
     """Line rows of the text files below ``folder`` (UTF-8; lines split at '\\n')."""
     files = list_binary(spark, folder, glob).select(
-        _relative(F.col("abs_path"), folder, prefix).alias("path"), "content"
+        _rebased(spark, folder, prefix), "content"
     )
     return members_as_lines(files)
 
@@ -58,7 +61,7 @@ def read_binary_files(
 ) -> DataFrame:
     """``(path, content, length, modified_at)`` of workbooks or archives below ``folder``."""
     return list_binary(spark, folder, glob, recursive).select(
-        _relative(F.col("abs_path"), folder, prefix).alias("path"), "content", "length", "modified_at"
+        _rebased(spark, folder, prefix), "content", "length", "modified_at"
     )
 
 
@@ -66,8 +69,7 @@ def read_pages(spark: SparkSession, folder: str, url_base: str, glob: str = "*.h
     """Fetched pages saved as files: the URL is ``url_base`` plus the path below
     ``folder`` (without the ``.html`` suffix); the fetch time is the file time."""
     files = list_binary(spark, folder, glob)
-    anchor = folder.rstrip("/").rsplit("/", 1)[-1] + "/"
-    rel = F.regexp_replace(F.substring_index(F.col("abs_path"), anchor, -1), "\\.html$", "")
+    rel = F.regexp_replace(_below(spark, folder), "\\.html$", "")
     return files.select(
         F.xxhash64("abs_path").alias("page_id"),
         F.concat(F.lit(url_base.rstrip("/") + "/"), rel).alias("url"),

@@ -67,3 +67,11 @@ def test_text_members_must_be_utf8(spark):
     bad = spark.createDataFrame([("/l/bad file.txt", b"A\xc3\x28\xff\n")], "path string, content binary")
     with pytest.raises(Exception, match="bad file.txt"):
         members_as_lines(bad).collect()
+
+
+def test_folders_named_like_the_root_stay_in_the_path(spark, tmp_path):
+    inner = tmp_path / "ptp" / "2025q1" / "ptp"
+    inner.mkdir(parents=True)
+    (inner / "ccipra-a.txt").write_text("x\n")
+    lines = read_text_files(spark, str(tmp_path / "ptp"), "/landing/ptp/")
+    assert [r.path for r in lines.collect()] == ["/landing/ptp/2025q1/ptp/ccipra-a.txt"]
