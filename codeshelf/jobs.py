@@ -562,7 +562,7 @@ def mue_limit_as_of(spark, data_dir):
     return limits.limits_as_of(t[rules.PTP], t[rules.MUE])
 
 
-def _quarterly_table(spark, data_dir, dataset) -> DataFrame:
+def quarterly_table(spark, data_dir, dataset) -> DataFrame:
     """A code table loaded from the files that successive quarters published over the same codes."""
     source = "quarterly_workbooks" if dataset in rules.WORKBOOK_DATASETS else "quarterly_edit_lines"
     table = new_location(spark, dataset)
@@ -572,18 +572,18 @@ def _quarterly_table(spark, data_dir, dataset) -> DataFrame:
 
 def ptp_deletions_by_release(spark, data_dir):
     """Pair edits per quarter of their deletion date, and those newly deleted in each release."""
-    return pair_edits.deletions_by_release(_quarterly_table(spark, data_dir, rules.PTP))
+    return pair_edits.deletions_by_release(quarterly_table(spark, data_dir, rules.PTP))
 
 
 def mue_limits_for_hcpcs_release(spark, data_dir):
     """Unit limits with the description of their code in the service-code release in force."""
-    return limits.limits_with_descriptions(_quarterly_table(spark, data_dir, rules.MUE), _quarterly_table(spark, data_dir, rules.HCPCS))
+    return limits.limits_with_descriptions(quarterly_table(spark, data_dir, rules.MUE), quarterly_table(spark, data_dir, rules.HCPCS))
 
 
 def build_code_dictionary(spark, data_dir):
     """Every diagnosis, procedure and service code with its current description and limits."""
     t = loaded_tables(spark, data_dir, [rules.ICD10CM, rules.ICD10PCS, rules.POA])
-    t |= {d: _quarterly_table(spark, data_dir, d) for d in rules.WORKBOOK_DATASETS}
+    t |= {d: quarterly_table(spark, data_dir, d) for d in rules.WORKBOOK_DATASETS}
     return descriptions.code_dictionary(t[rules.ICD10CM], t[rules.ICD10PCS], t[rules.POA], t[rules.HCPCS], t[rules.MUE])
 
 

@@ -119,6 +119,9 @@ MUE_HEADER_OFFSET = 1
 
 LEDGER_FOLDER = "_loaded"
 
+# Files that an error message names; it also says how many there are.
+NAMED_IN_ERRORS = 20
+
 
 class LoadResult(NamedTuple):
     """What one loader run loaded: the fixed listing of its files and their number."""
@@ -230,9 +233,10 @@ def pending_files(
 
 
 def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
-    bad = [r["path"] for r in pending.filter(F.col("src_file_date").isNull()).select("path").collect()]
+    undated = pending.filter(F.col("src_file_date").isNull())
+    bad = [r["path"] for r in undated.select("path").orderBy("path").limit(NAMED_IN_ERRORS).collect()]
     if bad:
-        raise ValueError(f"{dataset}: cannot derive a release date from file(s): {', '.join(sorted(bad))}")
+        raise ValueError(f"{dataset}: cannot derive a release date from {undated.count()} file(s): {', '.join(bad)}")
 
 
 def _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date) -> None:
@@ -251,6 +255,22 @@ def _meta(pending: DataFrame) -> DataFrame:
     return pending.select("path", "src_file_name", "src_file_date", "tag")
 
 
+def load_frame(dataset: str, source: DataFrame, files: DataFrame, load_date) -> DataFrame:
+    """The rows that the dataset's loader writes for the (fixed) ``files``."""
+    frame = workbook_load_frame if dataset in rules.WORKBOOK_DATASETS else text_load_frame
+    return frame(dataset, source, files, load_date)
+
+
+def load_pending(dataset: str, source: DataFrame, pending: DataFrame, table: str, load_date: _dt.date) -> LoadResult:
+    """Parse the (fixed) ``pending`` files, replace their rows in ``table`` and record them."""
+    count = pending.count()
+    if count:
+        _raise_on_bad_dates(pending, dataset)
+        write_by_source_file(load_frame(dataset, source, pending, load_date), table)
+        _record(table, pending, load_date)
+    return LoadResult(pending, count)
+
+
 # ---------------------------------------------------------------- text datasets
 
 
@@ -321,14 +341,7 @@ def load_text_dataset(
     files_fixed = freeze(files)
     _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date)
     pending = freeze(pending_files(spark, files_fixed, table, force, names, replace_lesser_paths))
-    rows = pending.count()
-    if rows == 0:
-        return LoadResult(pending, 0)
-    _raise_on_bad_dates(pending, dataset)
-    out = text_load_frame(dataset, scoped, pending, load_date)
-    write_by_source_file(out, table)
-    _record(table, pending, load_date)
-    return LoadResult(pending, rows)
+    return load_pending(dataset, scoped, pending, table, load_date)
 
 
 # ------------------------------------------------------------ workbook datasets
@@ -350,10 +363,11 @@ def decode_pending_workbooks(dataset: str, workbooks: DataFrame, pending: DataFr
     listing = pending.select("path", _skip_rows(dataset).alias("skip_rows"))
     books = workbooks.select("path", "content").join(listing, "path")
     decoded = cut_lineage(decode_workbooks(books))
-    broken = decoded.filter(F.col("error").isNotNull()).select("path", "error").collect()
+    unread = decoded.filter(F.col("error").isNotNull()).select("path", "error")
+    broken = unread.orderBy("path").limit(NAMED_IN_ERRORS).collect()
     if broken:
         detail = "; ".join(f"{r['path']}: {r['error']}" for r in broken)
-        raise ValueError(f"{dataset}: unreadable workbook(s): {detail}")
+        raise ValueError(f"{dataset}: {unread.count()} unreadable workbook(s): {detail}")
     return decoded
 
 
@@ -437,14 +451,7 @@ def load_workbook_dataset(
     files_fixed = freeze(files)
     _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date)
     pending = freeze(pending_files(spark, files_fixed, table, force, names))
-    rows = pending.count()
-    if rows == 0:
-        return LoadResult(pending, 0)
-    _raise_on_bad_dates(pending, dataset)
-    out = workbook_load_frame(dataset, scoped, pending, load_date)
-    write_by_source_file(out, table)
-    _record(table, pending, load_date)
-    return LoadResult(pending, rows)
+    return load_pending(dataset, scoped, pending, table, load_date)
 
 
 def load_dataset(

@@ -26,17 +26,18 @@ def yyyymmdd(c) -> F.Column:
     return F.try_to_date(c, "yyyyMMdd")
 
 
+def in_force(day: F.Column) -> F.Column:
+    """True for edits that are effective on ``day`` and not deleted by then."""
+    deletion = F.col("deletion_date")
+    kept = deletion.isNull() | (deletion == "*") | (yyyymmdd(deletion) > day)
+    return F.coalesce((yyyymmdd(F.col("effective_date")) <= day) & kept, F.lit(False))
+
+
 def active_on(ptp: DataFrame, as_of: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
     """Pair edits in force on ``as_of`` from each category's latest release by then."""
     releases = F.broadcast(latest_release_on(ptp, as_of, ["ptp_category"]))
     rows = ptp.join(releases, (ptp["ptp_category"] == releases["ptp_category"]) & (ptp["src_file_date"] == releases["release"]), "left_semi")
-    day = F.lit(as_of).cast("date")
-    eff = yyyymmdd(F.col("effective_date"))
-    deletion = F.col("deletion_date")
-    live = eff.isNotNull() & (eff <= day) & (
-        deletion.isNull() | (deletion == "*") | (yyyymmdd(deletion) > day)
-    )
-    return rows.filter(live).groupBy("ptp_category", "procedure_1", "procedure_2").agg(
+    return rows.filter(in_force(F.lit(as_of).cast("date"))).groupBy("ptp_category", "procedure_1", "procedure_2").agg(
         F.max("modifier_allowed").alias("modifier_allowed"), F.max("src_file_date").alias("src_file_date")
     )
 

@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeshelf.functions.text import base_name
@@ -58,16 +58,21 @@ def preamble_end(lines: DataFrame, k: int) -> DataFrame:
     )
 
 
+def utf8_text(value: str, name: str) -> Column:
+    """``value`` as text; bytes that are not UTF-8 fail the run with the file's ``name``."""
+    raw = F.col(value).cast("string")
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(
+        F.raise_error(F.concat(F.lit("not UTF-8 text: "), F.col(name))).cast("string")
+    )
+
+
 def members_as_lines(members: DataFrame, path_col: str = "path") -> DataFrame:
     """Split archive members (``path``, ``content`` bytes) into staged line rows.
 
     Lines break at '\\n' only; a final empty piece after a trailing newline is dropped,
     as a line reader would. Text must be UTF-8; a file that is not fails the run naming it.
     """
-    raw = F.col("content").cast("string")
-    text = F.when(F.is_valid_utf8(raw), raw).otherwise(
-        F.raise_error(F.concat(F.lit("not UTF-8 text: "), F.col(path_col))).cast("string")
-    )
+    text = utf8_text("content", path_col)
     split = members.select(
         F.col(path_col).alias("path"),
         F.split(text, "\n").alias("parts"),

@@ -26,7 +26,7 @@ def test_staging_folders_load_like_tables(spark, scratch):
     lines = read_text_files(spark, os.path.join(root, "icd10cm"), "/landing/icd10cm/")
     got = sorted((r["path"], r["line_no"], r["line"]) for r in lines.collect())
     assert got == [
-        ("/landing/icd10cm/2025 set/icd10cm_codes_2025.txt", 1, "\ufeffA000    Sample one\r"),
+        ("/landing/icd10cm/2025 set/icd10cm_codes_2025.txt", 1, "A000    Sample one\r"),
         ("/landing/icd10cm/2025 set/icd10cm_codes_2025.txt", 2, "B01\r"),
         ("/landing/icd10cm/2025 set/icd10cm_codes_2025.txt", 3, "\r"),
     ]
