@@ -11,24 +11,21 @@ with the exact Jaccard similarity. Nothing is sampled or capped, so the result i
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeshelf.session import cut_lineage
 
-def _ordered_prefixes(records: DataFrame, group: str, threshold: float, freq: DataFrame) -> DataFrame:
-    """``(group, id, side, token, size)`` for the prefix tokens of each record."""
-    exploded = records.select(group, "id", "side", "tokens", F.explode("tokens").alias("token"))
-    ranked = exploded.join(freq, [group, "token"])
-    per_record = ranked.groupBy(group, "id", "side").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("freq"), F.col("token")))).alias("ordered"),
-        F.count(F.lit(1)).alias("size"),
-    )
-    plen = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
-    return per_record.select(
-        group, "id", "side", "size",
-        F.explode(F.slice("ordered", 1, plen.cast("int"))).alias("entry"),
-    ).select(group, "id", "side", "size", F.col("entry.token").alias("token"))
+
+def _prefix_tokens(sets: DataFrame, group: str, threshold: float) -> DataFrame:
+    """One row per set and prefix token: the columns of ``sets`` without ``tokens``, and ``token``."""
+    freq = sets.select(group, F.explode("tokens").alias("token")).groupBy(group, "token").agg(F.count("*").alias("freq"))
+    ranked = sets.select(group, "key", F.explode("tokens").alias("token")).join(freq, [group, "token"])
+    ordered = ranked.groupBy(group, "key").agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered"))
+    size = F.size("ordered")
+    prefix = F.slice("ordered", 1, (size - F.ceil(F.lit(threshold) * size) + 1).cast("int"))
+    tokens = ordered.select(group, "key", size.alias("size"), F.explode(prefix.getField("token")).alias("token"))
+    return tokens.join(sets.drop("tokens"), [group, "key"])
 
 
 def similar_pairs(
@@ -39,29 +36,35 @@ def similar_pairs(
     ``left`` (and ``right`` for a join of two sides) hold ``(group, id, tokens)`` with
     ``tokens`` a non-empty array of distinct strings. With ``right`` None the join is a
     self-join returning pairs with ``id_a < id_b``; otherwise pairs are (left, right).
-    Output: ``(group, id_a, id_b, sim)``."""
+    Output: ``(group, id_a, id_b, sim)``.
+
+    Records with the same tokens are compared as one set and told apart only in the output."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    self_join = right is None
-    sides = left.select(group, "id", "tokens", F.lit(0).alias("side"))
-    if not self_join:
-        sides = sides.unionByName(right.select(group, "id", "tokens", F.lit(1).alias("side")))
-    sides = sides.filter(F.size("tokens") > 0)
-    freq = sides.select(group, F.explode("tokens").alias("token")).groupBy(group, "token").agg(
-        F.count(F.lit(1)).alias("freq")
-    )
-    prefixes = _ordered_prefixes(sides, group, threshold, freq)
-    a = prefixes.filter(F.col("side") == 0).select(group, "token", F.col("id").alias("id_a"), F.col("size").alias("size_a"))
-    b_side = 0 if self_join else 1
-    b = prefixes.filter(F.col("side") == b_side).select(group, "token", F.col("id").alias("id_b"), F.col("size").alias("size_b"))
-    cond = (F.col("size_b") >= F.lit(threshold) * F.col("size_a")) & (F.col("size_a") >= F.lit(threshold) * F.col("size_b"))
-    if self_join:
-        cond = cond & (F.col("id_a") < F.col("id_b"))
-    candidates = a.join(b, [group, "token"]).filter(cond).select(group, "id_a", "id_b").distinct()
-    ta = sides.filter(F.col("side") == 0).select(group, F.col("id").alias("id_a"), F.col("tokens").alias("ta"))
-    tb = sides.filter(F.col("side") == b_side).select(group, F.col("id").alias("id_b"), F.col("tokens").alias("tb"))
-    scored = candidates.join(ta, [group, "id_a"]).join(tb, [group, "id_b"]).select(
-        group, "id_a", "id_b",
-        (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("sim"),
+    tokens = F.array_sort("tokens")
+    a, b = (
+        side.filter(F.size("tokens") > 0).select(group, "id", tokens.alias("tokens"), F.sha2(F.to_json(tokens), 256).alias("key"))
+        for side in (left, left if right is None else right)
     )
-    return scored.filter(F.col("sim") >= F.lit(threshold) - 1e-12)
+    both = a.withColumn("in_a", F.lit(True)).unionByName(b.withColumn("in_b", F.lit(True)), allowMissingColumns=True)
+    sets = cut_lineage(both.groupBy(group, "key").agg(
+        F.first("tokens").alias("tokens"), F.count("in_a").cast("boolean").alias("in_a"), F.count("in_b").cast("boolean").alias("in_b")
+    ))
+
+    prefixes = _prefix_tokens(sets, group, threshold)
+    one = prefixes.filter("in_a").select(group, "token", F.col("key").alias("key_a"), F.col("size").alias("size_a"))
+    two = prefixes.filter("in_b").select(group, "token", F.col("key").alias("key_b"), F.col("size").alias("size_b"))
+    near_in_size = (F.col("size_b") >= F.lit(threshold) * F.col("size_a")) & (F.col("size_a") >= F.lit(threshold) * F.col("size_b"))
+    # In a self-join each pair of sets is compared once.
+    once = F.col("key_a") < F.col("key_b") if right is None else F.col("key_a") != F.col("key_b")
+    candidates = one.join(two, [group, "token"]).filter(near_in_size & once).select(group, "key_a", "key_b").distinct()
+    tokens_a, tokens_b = (sets.select(group, F.col("key").alias(f"key_{s}"), F.col("tokens").alias(f"tokens_{s}")) for s in "ab")
+    sim = F.size(F.array_intersect("tokens_a", "tokens_b")) / F.size(F.array_union("tokens_a", "tokens_b"))
+    scored = candidates.join(tokens_a, [group, "key_a"]).join(tokens_b, [group, "key_b"]).select(group, "key_a", "key_b", sim.alias("sim"))
+    scored = scored.filter(F.col("sim") >= F.lit(threshold) - 1e-12)
+    if right is None:
+        scored = scored.unionByName(scored.select(group, F.col("key_b").alias("key_a"), F.col("key_a").alias("key_b"), "sim"))
+    equal = sets.filter("in_a AND in_b").select(group, F.col("key").alias("key_a"), F.col("key").alias("key_b"), F.lit(1.0).alias("sim"))
+    ids_a, ids_b = (side.select(group, F.col("key").alias(f"key_{s}"), F.col("id").alias(f"id_{s}")) for s, side in (("a", a), ("b", b)))
+    pairs = scored.unionByName(equal).join(ids_a, [group, "key_a"]).join(ids_b, [group, "key_b"])
+    return (pairs.filter("id_a < id_b") if right is None else pairs).select(group, "id_a", "id_b", "sim")

@@ -1,14 +1,12 @@
 """Turn decoded workbook rows into named columns.
 
 Each workbook's header row is normalized to snake case. Only the header rows are collected
-(one per workbook); files sharing a header layout are projected together and the layouts
-are unioned by name, so a column missing from a file reads null.
+(one per distinct layout). All files are projected to the union of their columns, so a column
+missing from a file reads null.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,26 +68,22 @@ def project_layouts(decoded: DataFrame, renames: dict[str, str] | None = None) -
     """Data rows as ``(path, row_no, <one string column per header>)``.
 
     Only the distinct header layouts reach the Spark driver (one workbook naming each, for
-    messages); rows find their layout through a join on the workbook path. Blank header
-    cells drop their column; a name repeated within one header fails the run naming a
-    workbook that uses it."""
+    messages). Each workbook's header becomes a list of cell positions, one per column of the
+    result, so all layouts are projected in one pass. Blank header cells drop their column; a
+    name repeated within one header fails the run naming a workbook that uses it."""
     heads = layouts(decoded, renames)
-    distinct = heads.groupBy("layout").agg(F.first("names").alias("names"), F.min("path").alias("example")).collect()
-    data = decoded.filter(~F.col("header") & non_empty()).join(heads.select("path", "layout"), "path")
-    frames = []
+    distinct = heads.groupBy("layout").agg(F.first("names").alias("names"), F.min("path").alias("example")).orderBy("example").collect()
+    columns: dict[str, None] = {}
     for row in distinct:
-        columns, seen = [], set()
-        for i, name in enumerate(row["names"] or []):
-            if not name:
-                continue
-            if name in seen:
+        names = [n for n in row["names"] or [] if n]
+        for name in names:
+            if names.count(name) > 1:
                 raise ValueError(f"column {name!r} appears twice in the header of {row['example']}")
-            seen.add(name)
-            columns.append(F.get(F.col("cells"), i).alias(name))
-        frames.append(data.filter(F.col("layout") == F.lit(row["layout"])).select("path", "row_no", *columns))
-    if not frames:
-        return data.select("path", "row_no").filter(F.lit(False))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        columns |= dict.fromkeys(names)
+    places = F.array(*[F.array_position("names", F.lit(c)).cast("int") - 1 for c in columns]).cast("array<int>")
+    data = decoded.filter(~F.col("header") & non_empty()).join(heads.select("path", places.alias("places")), "path")
+    cells = [F.get("cells", F.get("places", F.lit(n))).alias(c) for n, c in enumerate(columns)]
+    return data.select("path", "row_no", *cells)
 
 
 def decimal_value(c) -> F.Column:

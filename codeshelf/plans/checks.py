@@ -80,7 +80,11 @@ def same_name_conflicts(lines: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Content is compared through order-insensitive fingerprints of ``(line_no, line)`` for
     text and of the bytes for workbooks, summed per path with partial aggregation, so no
-    file is gathered into one task."""
+    file is gathered into one task. Only files whose name repeats are read beyond their path."""
+    paths = lines.select("path").union(workbooks.select("path")).distinct().withColumn("file_name", base_name("path"))
+    groups = paths.groupBy("file_name").agg(F.count("*").alias("paths"), F.max("path").alias("chosen_path"))
+    repeated = freeze(paths.join(groups.filter("paths > 1"), "file_name").select("path", "file_name", "chosen_path"))
+    lines, workbooks = (t.join(repeated.select("path"), "path", "left_semi") for t in (lines, workbooks))
     line_prints = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
@@ -93,11 +97,7 @@ def same_name_conflicts(lines: DataFrame, workbooks: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("sha"),
     )
     prints = line_prints.withColumn("sha", F.lit(None).cast("string")).unionByName(book_prints)
-    prints = prints.withColumn("file_name", base_name("path"))
-    groups = prints.groupBy("file_name").agg(
-        F.countDistinct("path").alias("paths"), F.max("path").alias("chosen_path")
-    ).filter("paths > 1")
-    conflicted = prints.join(groups, "file_name")
+    conflicted = prints.join(repeated, "path")
     chosen = conflicted.filter(F.col("path") == F.col("chosen_path")).select(
         "file_name", F.col("n").alias("cn"), F.col("h1").alias("ch1"),
         F.col("h2").alias("ch2"), F.col("sha").alias("csha"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeshelf.functions.text import strip_ws
+from codeshelf.operators.joins import look_up
 from codeshelf.plans.releases import as_of_mapping
 
 
@@ -140,7 +141,8 @@ def edits_on_terminated_codes(ptp: DataFrame, hcpcs: DataFrame) -> DataFrame:
     ended = hcpcs.filter(F.col("hcpc").isNotNull() & F.col("term_dt").isNotNull()).groupBy(
         F.col("src_file_date").alias("hcpcs_date"), F.col("hcpc").alias("code")
     ).agg(F.min("term_dt").alias("term_dt"))
-    hit = keyed.join(ended, ["hcpcs_date", "code"]).filter(F.col("term_dt") <= F.col("src_file_date"))
+    # One column-1 code can hold a large share of the edits.
+    hit = look_up(keyed, ended, ["hcpcs_date", "code"], ["procedure_1", "procedure_2"], "inner").filter(F.col("term_dt") <= F.col("src_file_date"))
     return hit.groupBy("src_file_name", "procedure_1", "procedure_2", F.col("position").cast("int").alias("position")).agg(
         F.min("term_dt").alias("term_dt")
     )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeshelf.operators.joins import look_up
 from codeshelf.plans.releases import as_of_mapping, release_steps
 
 
@@ -93,9 +94,9 @@ def limits_as_of(ptp: DataFrame, mue: DataFrame) -> DataFrame:
     keyed = edits.join(F.broadcast(mapping), "src_file_date")
     l1 = per.select("service_type", F.col("src_file_date").alias("mue_date"), F.col("hcpcs_cpt_code").alias("procedure_1"), F.col("limit").alias("limit_1"))
     l2 = per.select("service_type", F.col("src_file_date").alias("mue_date"), F.col("hcpcs_cpt_code").alias("procedure_2"), F.col("limit").alias("limit_2"))
-    out = keyed.join(l1, ["service_type", "mue_date", "procedure_1"], "left").join(
-        l2, ["service_type", "mue_date", "procedure_2"], "left"
-    )
+    # One column-1 code can hold a large share of the edits.
+    out = look_up(keyed, l1, ["service_type", "mue_date", "procedure_1"], ["procedure_2"])
+    out = look_up(out, l2, ["service_type", "mue_date", "procedure_2"], ["procedure_1"])
     return out.select("src_file_name", "procedure_1", "procedure_2", "service_type", "limit_1", "limit_2")
 
 

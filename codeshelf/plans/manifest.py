@@ -25,6 +25,7 @@ from codeshelf.operators.links import (
     resolve_url,
     unwrap,
 )
+from codeshelf.session import freeze
 from codeshelf.sources.pages import extract_links
 
 MANIFEST_COLUMNS = ["family", "page_url", "url", "archive_name"]
@@ -68,9 +69,10 @@ def ranked_release_links(links: DataFrame, site: Site = Site()) -> DataFrame:
     return hrefs.withColumn("rank", F.row_number().over(Window.orderBy(F.col("href").desc())))
 
 
-def icd_archives(links: DataFrame, site: Site = Site()) -> DataFrame:
-    """Archive links on the release pages reached from the index page."""
-    releases = release_links(links, site).select(
+def icd_archives(links: DataFrame, site: Site = Site(), index_links: DataFrame | None = None) -> DataFrame:
+    """Archive links on the release pages reached from the index page, whose own links are
+    ``index_links`` if they aren't among ``links``."""
+    releases = release_links(links if index_links is None else index_links, site).select(
         F.concat(F.lit(site.base), F.col("href")).alias("release_url"),
         last_segment("href").alias("slug"),
     ).distinct()
@@ -113,9 +115,21 @@ def manifest_from_links(links: DataFrame, site: Site = Site()) -> DataFrame:
     return out.distinct()
 
 
+def manifest_links(links: DataFrame, site: Site = Site()) -> DataFrame:
+    """The links that lead to archives or releases."""
+    return links.filter(ends_with_any(F.col("href"), [".zip", ".zip-0"]) | (F.col("page_url") == site.index_url("icd")))
+
+
+def later_manifest(new: DataFrame, earlier: DataFrame, site: Site = Site()) -> DataFrame:
+    """What ``new`` links add to the manifest of ``earlier`` ones; rows of it may come again."""
+    added = manifest_from_links(new, site)
+    return added.unionByName(icd_archives(new, site, earlier)).unionByName(icd_archives(earlier, site, new)).distinct()
+
+
 def build_manifest(pages: DataFrame, site: Site = Site()) -> DataFrame:
-    """Download manifest from a table of fetched pages (``page_id, url, html``)."""
-    return manifest_from_links(extract_links(pages), site)
+    """Download manifest from a table of fetched pages (``page_id, url, html``). Each page is parsed
+    once, and only the links that a manifest can use are kept."""
+    return manifest_from_links(freeze(manifest_links(extract_links(pages), site)), site)
 
 
 def named_archive_links(links: DataFrame, site: Site = Site()) -> DataFrame:
@@ -154,22 +168,18 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     """One row per URL: its latest fetch, the number of fetches, and whether the latest
     content differs from the fetch before it (null with a single fetch).
 
-    Only the two latest fetches of a URL travel through the shuffle (map-side group limit)."""
+    Pages are reduced to digests first, and only the two latest fetches of a URL travel through the
+    shuffle (map-side group limit)."""
     order = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    counts = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-    top2 = pages.select("url", "page_id", "fetched_at", "html").withColumn(
-        "rn", F.row_number().over(order)
-    ).filter(F.col("rn") <= 2)
-    latest = top2.filter(F.col("rn") == 1).select("url", "page_id", "fetched_at", F.col("html").alias("h1"))
-    prior = top2.filter(F.col("rn") == 2).select("url", F.col("html").alias("h2"))
-    return (
-        latest.join(prior, "url", "left")
-        .join(counts, "url")
-        .select(
-            "url", "page_id", "fetched_at", "fetches",
-            F.when(F.col("h2").isNotNull(), F.col("h1") != F.col("h2")).alias("changed"),
-        )
+    digest = F.coalesce(F.sha2("html", 256), F.lit("")).alias("digest")
+    last_two = pages.select("url", "page_id", "fetched_at", digest).withColumn("rn", F.row_number().over(order)).filter("rn <= 2")
+    latest = last_two.groupBy("url").agg(
+        F.min_by("page_id", "rn").alias("page_id"),
+        F.min_by("fetched_at", "rn").alias("fetched_at"),
+        F.when(F.count("*") > 1, F.min("digest") != F.max("digest")).alias("changed"),
     )
+    counts = pages.groupBy("url").agg(F.count("*").alias("fetches"))
+    return latest.join(counts, latest["url"].eqNullSafe(counts["url"])).select(latest["url"], "page_id", "fetched_at", "fetches", "changed")
 
 
 def pending_downloads(manifest: DataFrame, archives: DataFrame) -> DataFrame:

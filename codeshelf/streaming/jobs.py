@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from codeshelf.functions import rules
 from codeshelf.plans.loaders import load_text_dataset
-from codeshelf.plans.manifest import Site, manifest_from_links
+from codeshelf.plans.manifest import Site, later_manifest, manifest_links
 from codeshelf.operators.tables import table_exists
 from codeshelf.plans.staging import stage_archives
 from codeshelf.session import checkpoint_dir, cut_lineage
@@ -97,15 +97,16 @@ def stream_page_links(
 ) -> str:
     """Keep a download manifest current as fetched pages arrive, in any order.
 
-    Each batch's anchors are added to ``<store>/links``; the manifest rows derivable from
-    all anchors so far that were not emitted before are written to ``<store>/manifest``.
+    Each batch's links are added to ``<store>/links``. New links are matched with all releases and
+    new releases with earlier links; resulting rows that were not emitted before are written to
+    ``<store>/manifest``.
     Returns the manifest path."""
     links_path, manifest_path = f"{store}/links", f"{store}/manifest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(extract_links(batch), links_path, batch_id)
-        links = spark.read.schema(f"{LINKS_SCHEMA}, batch_id int").parquet(links_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        current = manifest_from_links(links, site)
+        _write_batch(manifest_links(extract_links(batch), site), links_path, batch_id)
+        links = spark.read.schema(f"{LINKS_SCHEMA}, batch_id int").parquet(links_path)
+        current = later_manifest(links.filter(F.col("batch_id") == batch_id), links.filter(F.col("batch_id") < batch_id), site)
         if table_exists(spark, manifest_path):
             emitted = spark.read.parquet(manifest_path).filter(F.col("batch_id") < batch_id).drop("batch_id")
             new_rows = current.subtract(emitted.select(current.columns))  # nulls equal each other
