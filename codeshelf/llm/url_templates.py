@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,7 +63,9 @@ def template_purity(urls: DataFrame, rare: float = 0.01, strength: float = 20.0,
     shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("urls"), F.count_if("good").alias("good"), F.count("good").alias("labelled"))
     segments = shapes.select("host", "shape", "urls", F.posexplode("shape").alias("depth", "segment"))
     values = segments.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("n"))
-    common = values.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("host", "depth"))).select("host", "depth", "segment", (F.col("share") < rare).alias("is_rare"))
+    # Totals by aggregation: a window would gather all values of a large host in one task.
+    totals = values.groupBy("host", "depth").agg(F.sum("n").alias("total"))
+    common = values.join(totals, ["host", "depth"]).select("host", "depth", "segment", (F.col("n") / F.col("total") < rare).alias("is_rare"))
     general = segments.join(common, ["host", "depth", "segment"]).withColumn("segment", F.when(F.col("is_rare"), WILDCARD).otherwise(F.col("segment")))
     templates = general.groupBy("host", "shape").agg(F.array_sort(F.collect_list(F.struct("depth", "segment"))).getField("segment").alias("parts"))
     templates = templates.select("host", "shape", F.array_join("parts", "/").alias("template"))
