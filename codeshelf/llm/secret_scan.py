@@ -8,7 +8,9 @@ or file name, and what its neighbouring words say.
 The forest is trained on labelled findings. Give your own (``labels``) where a team has reviewed
 findings; otherwise ``known_findings`` labels those that their format settles: keys of
 well-known issuers and values assigned to a credential's name are secrets, numbers, addresses and
-words are not. The rest is for the forest to decide.
+words are not. What a review or a format proves to be a secret is reported whatever the forest
+says, so no key is lost because its format is rare; the forest decides the rest. It is trained on
+as many findings of each format as there is room for, not on what the corpus has most of.
 
 Only built-in expressions and Spark ML run on the texts. Null and empty texts hold no secrets. A
 secret that occurs twice is reported twice. Secrets are reported by SHA-256 and masked, so that
@@ -28,8 +30,16 @@ from codeshelf.session import cut_lineage
 SHORTEST = 12
 CANDIDATE = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
 CREDENTIAL_NAME = r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential)"
-# Key formats of AWS, GitHub, GitLab, Slack, Google and Stripe.
-ISSUED_KEY = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}|[sr]k_live_\w{16,})$"
+ISSUED_KEYS = {
+    "AWS": r"A[KS]IA[0-9A-Z]{16}",
+    "GitHub": r"gh[pousr]_[A-Za-z0-9]{36,}",
+    "GitLab": r"glpat-[\w-]{20,}",
+    "Slack": r"xox[abprs]-[\w-]{10,}",
+    "Google": r"AIza[\w-]{35}",
+    "Stripe": r"[sr]k_live_\w{16,}",
+}
+ISSUED_KEY = f"^(?:{'|'.join(ISSUED_KEYS.values())})$"
+NUMBER = "^[0-9+/_-]+$"
 LIKELY = "[0-9]|A[KS]IA[A-Z]{16}"
 FEATURES = ["length", "transitions", "variety", "digits", "upper", "covered", "in_path", "named", "assigned"]
 
@@ -73,31 +83,59 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def known_findings(found: DataFrame) -> Column:
     """1 for findings that their format proves, 0 for those that it rules out, else null."""
     c = F.col("candidate")
-    harmless = c.rlike("^[0-9+/_-]+$") | F.col("word").rlike(r"@[\w.-]+\.\w|^\d+(?:\.\d+){3}")
+    harmless = c.rlike(NUMBER) | F.col("word").rlike(r"@[\w.-]+\.\w|^\d+(?:\.\d+){3}")
     return F.when(c.rlike(ISSUED_KEY) | ((found["assigned"] == 1) & c.rlike("[A-Za-z]")), 1).when(harmless, 0)
 
 
+def finding_format(found: DataFrame) -> Column:
+    """The key's issuer, or else what kind of string the finding is."""
+    c = F.col("candidate")
+    issuers = [F.when(c.rlike(f"^{key}$"), issuer) for issuer, key in ISSUED_KEYS.items()]
+    return F.coalesce(*issuers, F.when(found["assigned"] == 1, "assigned"), F.when(c.rlike(NUMBER), "number"), F.lit("other"))
+
+
+def training_sample(labelled: DataFrame, most: int) -> DataFrame | None:
+    """About ``most`` findings with a ``label`` at most, chosen by hash, with an equal share for every
+    label and format; none without both labels."""
+    known = labelled.filter("label IS NOT NULL").withColumn("format", finding_format(labelled))
+    groups = known.groupBy("label", "format").count().collect()
+    if len({g.label for g in groups}) < 2:
+        return None
+    drawn, chosen = F.pmod(F.xxhash64("candidate", "doc_id", "position"), F.lit(1 << 40)), F.lit(False)
+    for g in groups:
+        bound = int((1 << 40) * min(1, most / len(groups) / g["count"]))
+        chosen |= (F.col("label") == g.label) & (F.col("format") == g.format) & (drawn < bound)
+    # The sample is small, and one order of rows makes one forest.
+    return known.filter(chosen).repartition(1).sortWithinPartitions("candidate", "doc_id", "position")
+
+
 def train_forest(labelled: DataFrame, most: int = 20_000) -> RandomForestClassificationModel | None:
-    """Fit on at most ``most`` findings with a ``label``, chosen by hash; none without both labels."""
-    sample = labelled.filter("label IS NOT NULL").orderBy(F.xxhash64("candidate", "doc_id")).limit(most)
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.select(*FEATURES, F.col("label").cast("double").alias("label")))
-    if rows.select("label").distinct().count() < 2:
+    """Fit on the ``training_sample``; none without both labels."""
+    sample = training_sample(labelled, most)
+    if sample is None:
         return None
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.select(*FEATURES, F.col("label").cast("double").alias("label")))
     return RandomForestClassifier(numTrees=30, maxDepth=6, seed=17).fit(rows)
 
 
 def find_secrets(docs: DataFrame, labels: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """One row per secret: ``doc_id, position, masked, secret_sha256, score``.
 
-    ``labels`` holds reviewed findings as ``secret_sha256`` and ``label`` (1: a secret). If there
-    is nothing to train on, the known findings alone decide."""
+    ``labels`` holds reviewed findings as ``secret_sha256`` and ``label`` (1: a secret), which
+    decide for themselves. If there is nothing to train on, the known findings alone decide."""
     found = cut_lineage(with_features(cut_lineage(candidates(docs)), common_words(docs)).withColumn("secret_sha256", F.sha2("candidate", 256)))
-    labelled = found.withColumn("label", known_findings(found)) if labels is None else found.join(labels, "secret_sha256")
+    known = known_findings(found)
+    decided = F.when(known == 1, 1)
+    if labels is None:
+        labelled = found.withColumn("label", known)
+    else:
+        labelled = found.join(labels.groupBy("secret_sha256").agg(F.max("label").alias("label")), "secret_sha256", "left")
+        decided = F.coalesce("label", decided)
     forest = train_forest(labelled)
     if forest is None:
-        scored = found.withColumn("score", F.coalesce(known_findings(found), F.lit(0)).cast("double"))
+        scored = labelled.withColumn("score", F.coalesce(decided, F.lit(0)).cast("double"))
     else:
-        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
-        scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
+        scored = forest.transform(rows).withColumn("score", F.coalesce(decided.cast("double"), vector_to_array("probability")[1]))
     masked = F.concat(F.left("candidate", F.lit(4)), F.lit("..."), F.length("candidate").cast("string"))
     return scored.filter(F.col("score") >= least).select("doc_id", "position", masked.alias("masked"), "secret_sha256", "score")
