@@ -1,14 +1,16 @@
 """Find leaked secrets: candidate strings by pattern, false alarms removed by a random forest.
 
-A candidate is a run of at least ``SHORTEST`` key characters, taken from one white-space-delimited
-word, that has a digit in it or starts like an issued key. Its features are its length, how often its characters change class
+A candidate is taken from one white-space-delimited word. It is a value of any length that is
+assigned to a credential's name, or a run of at least ``SHORTEST`` key characters that has a digit in
+it or starts like an issued key. Its features are its length, how often its characters change class
 and how varied they are, how much of it common words cover, whether it stands in a path, address
 or file name, and what its neighbouring words say.
 
 The forest is trained on labelled findings. Give your own (``labels``) where a team has reviewed
 findings; otherwise ``known_findings`` labels those that their format settles: keys of
 well-known issuers and values assigned to a credential's name are secrets, numbers, addresses and
-words are not. What a review or a format proves to be a secret is reported whatever the forest
+common words are not. An assigned value without digits or quotes may be a password, but also prose
+or a variable's name, so its format settles nothing. What a review or a format proves to be a secret is reported whatever the forest
 says, so no key is lost because its format is rare; the forest decides the rest. It is trained on
 as many findings of each format as there is room for, not on what the corpus has most of.
 
@@ -40,20 +42,33 @@ ISSUED_KEYS = {
 }
 ISSUED_KEY = f"^(?:{'|'.join(ISSUED_KEYS.values())})$"
 NUMBER = "^[0-9+/_-]+$"
-LIKELY = "[0-9]|A[KS]IA[A-Z]{16}"
+LIKELY = "[0-9]|A[KS]IA[A-Z]{16}|gh[pousr]_|glpat-|xox[abprs]-|AIza|[sr]k_live_"
+# Put before each value that is assigned to a credential's name; a code point reserved for internal use.
+MARK = "\ufdd0"
+ASSIGNMENT = rf"""({CREDENTIAL_NAME}["']?\s*[:=]+\s*)(?=\S)"""
+# A quoted value ends at its quote, any other at a separator and without the sentence's last mark.
+VALUE = rf"""(?>(?<=")[^\s"{MARK}]+|(?<=')[^\s'{MARK}]+|(?![:="'])[^\s"'&,;<>(){{}}\[\]{MARK}]*[^\s"'&,;<>(){{}}\[\].:?{MARK}])(?!{MARK})"""
 FEATURES = ["length", "transitions", "variety", "digits", "upper", "covered", "in_path", "named", "assigned"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, position`` (of the word), ``word, candidate, before`` (the two words before)."""
-    words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+").alias("words"))
+    """``doc_id, position`` (of the word), ``word, before`` (the two words before), ``candidate``, and
+    whether it is ``assigned`` to a credential's name and ``quoted`` there."""
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), ASSIGNMENT, f"$1{MARK}")
+    words = docs.select("doc_id", F.split(text, r"[\x20\x09-\x0D]+").alias("words"))
     # Cheap tests first: most words are short or have no digit.
-    spots = F.transform("words", lambda w, i: F.when((F.length(w) >= SHORTEST) & w.rlike(LIKELY) & w.rlike(CANDIDATE), i))
+    spots = F.transform("words", lambda w, i: F.when(w.contains(MARK) | ((F.length(w) >= SHORTEST) & w.rlike(LIKELY) & w.rlike(CANDIDATE)), i))
     found = words.withColumn("spots", F.array_compact(spots)).filter(F.size("spots") > 0).withColumn("position", F.explode("spots"))
     before = F.array_join(F.slice("words", F.greatest(F.col("position") - 1, F.lit(1)), F.least(F.col("position"), F.lit(2))), " ")
-    found = found.select("doc_id", "position", F.get("words", "position").alias("word"), before.alias("before"))
-    parts = found.withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
-    return parts.filter(F.col("candidate").rlike(LIKELY))
+    found = found.select("doc_id", "position", F.get("words", "position").alias("word"), F.replace(before, F.lit(MARK), F.lit("")).alias("before"))
+    parts = found.withColumn("part", F.explode(F.regexp_extract_all("word", F.lit(f"""{MARK}["']?{VALUE}|{CANDIDATE}"""), F.lit(0))))
+    parts = parts.select(
+        "doc_id", "position", F.replace("word", F.lit(MARK), F.lit("")).alias("word"), "before",
+        F.regexp_replace("part", f"""^{MARK}["']?""", "").alias("candidate"),
+        F.col("part").startswith(MARK).alias("assigned"),
+        F.col("part").rlike(f"""^{MARK}["']""").alias("quoted"),
+    )
+    return parts.filter(F.when(F.col("assigned"), F.col("candidate").rlike(r"[\p{L}0-9]")).otherwise(F.col("candidate").rlike(LIKELY)))
 
 
 def common_words(docs: DataFrame, most: int = 300) -> list[str]:
@@ -75,16 +90,17 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "upper": F.length(F.regexp_replace(c, "[^A-Z]", "")) / size,
         "covered": 1 - F.length(uncovered) / size,
         "in_path": F.col("word").rlike(r"://|@|\w/\w+/|\.[a-z]{2,4}\b").cast("double"),
-        "named": lead.rlike(CREDENTIAL_NAME).cast("double"),
-        "assigned": lead.rlike(CREDENTIAL_NAME + r"""["']?\s*[:=]+\s*["']?$""").cast("double"),
+        "named": (F.col("assigned") | lead.rlike(CREDENTIAL_NAME)).cast("double"),
+        "assigned": F.col("assigned").cast("double"),
     })
 
 
 def known_findings(found: DataFrame) -> Column:
     """1 for findings that their format proves, 0 for those that it rules out, else null."""
     c = F.col("candidate")
-    harmless = c.rlike(NUMBER) | F.col("word").rlike(r"@[\w.-]+\.\w|^\d+(?:\.\d+){3}")
-    return F.when(c.rlike(ISSUED_KEY) | ((found["assigned"] == 1) & c.rlike("[A-Za-z]")), 1).when(harmless, 0)
+    value = (found["assigned"] == 1) & c.rlike(r"\p{L}")
+    harmless = (value & (found["covered"] == 1)) | c.rlike(NUMBER) | F.col("word").rlike(r"@[\w.-]+\.\w|^\d+(?:\.\d+){3}")
+    return F.when(c.rlike(ISSUED_KEY) | (value & (found["quoted"] | c.rlike("[0-9]"))), 1).when(harmless, 0)
 
 
 def finding_format(found: DataFrame) -> Column:
@@ -137,5 +153,6 @@ def find_secrets(docs: DataFrame, labels: DataFrame | None = None, least: float
     else:
         rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
         scored = forest.transform(rows).withColumn("score", F.coalesce(decided.cast("double"), vector_to_array("probability")[1]))
-    masked = F.concat(F.left("candidate", F.lit(4)), F.lit("..."), F.length("candidate").cast("string"))
+    # A third of a short password at most is shown.
+    masked = F.concat(F.left("candidate", F.least(F.lit(4), F.floor(F.length("candidate") / 3).cast("int"))), F.lit("..."), F.length("candidate").cast("string"))
     return scored.filter(F.col("score") >= least).select("doc_id", "position", masked.alias("masked"), "secret_sha256", "score")
