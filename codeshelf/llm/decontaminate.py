@@ -6,8 +6,8 @@ the overlap's share of the *union*, would miss them. Therefore:
 
 * a document's shingles are first restricted to those that occur in any item, which changes no
   containment and leaves nothing of most documents;
-* documents are partitioned by the size of what is left. Each partition's largest size bounds from
-  below the union share that a leak must have, and so fixes how many hash functions are needed
+* documents are partitioned by the size of what is left. Each partition's largest size and the
+  sizes of the items bound from below the union share that a leak must have, and so fixes how many hash functions are needed
   to miss a leak with a probability under ``MISS``;
 * an item that agrees with a document in one hash function's minimum is a candidate, and
   candidates are verified by exact containment of shingles.
@@ -70,7 +70,8 @@ class Items:
         self.widths = sorted({min(words, n) for n in counts if n})
         self.sets = [shingles(t, min(words, n)) if n else set() for t, n in zip(texts, counts, strict=True)]
         self.known = frozenset().union(*self.sets)
-        self.smallest = min((len(s) for s in self.sets if s), default=1)
+        self.sizes = {len(s) for s in self.sets if s}
+        self.needed: dict[int, int] = {}
         self.minima: dict[int, np.ndarray] = {}
 
     @staticmethod
@@ -81,11 +82,13 @@ class Items:
 
     def functions(self, size: int) -> int:
         """Hash functions for documents of the size partition that ``size`` falls into."""
-        most, shared = 1 << (size - 1).bit_length(), math.ceil(self.containment * self.smallest)
-        if most <= shared:
-            return 1
-        least_share = shared / (self.smallest + most - shared)
-        return 1 if least_share >= 1 else math.ceil(math.log(MISS) / math.log1p(-least_share))
+        most = 1 << (size - 1).bit_length()
+        if most not in self.needed:
+            # The fewest shingles that count, for each size of item; rounding must not add one.
+            shared = [(n, max(1, math.ceil(self.containment * n - 1e-9))) for n in self.sizes]
+            least_share = min((k / (n + most - k) for n, k in shared if k <= most), default=1)
+            self.needed[most] = 1 if least_share >= 1 else math.ceil(math.log(MISS) / math.log1p(-least_share))
+        return self.needed[most]
 
     def candidates(self, found: set[str]) -> list[int]:
         """Items that agree with the shingles in a minimum. A document so full of benchmark text

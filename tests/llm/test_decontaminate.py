@@ -56,3 +56,11 @@ def test_empty_tables(spark):
     assert decontaminate.find_leaks(docs, items).count() == 0
     assert decontaminate.drop_leaks(docs, items).count() == 1
     assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_documents_with_just_enough_of_the_smallest_items_are_found():
+    for n in range(300):
+        words = [f"w{n}x{m}" for m in range(14)]
+        # Items of 10 and 9 shingles; the document has 8 of the first.
+        items = decontaminate.Items((" ".join(words), " ".join(f"other{m}" for m in range(13))), 5, 0.8)
+        assert items.leaks(" ".join(words[:12])) == [(0, 0.8)]
