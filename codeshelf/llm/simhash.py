@@ -153,16 +153,22 @@ def content_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def _linked(docs: DataFrame, shingle_words: int, radius: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint, text_md5`` of each document, and for each distinct ``fingerprint`` its
+    ``least`` doc_id and the ``label`` of its group."""
+    marked = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint"), content_key(F.col("text")).alias("text_md5")))
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    groups = label_components(near_fingerprints(distinct, radius, blocks))
+    return marked, distinct.join(groups, distinct["fingerprint"] == groups["v"], "left").select("fingerprint", "least", F.coalesce("label", "fingerprint").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, blocks: int = 4) -> DataFrame:
     """One row per document: ``doc_id, fingerprint`` (16 hexadecimal digits) and ``component_id``,
     the smallest ``doc_id`` reachable over links, its own included; ``text_md5`` identifies the text.
 
     Null and empty texts have fingerprint zero and are linked like any other. Rows without a
     ``doc_id`` take part; their ``component_id`` is null only if no linked row has an id."""
-    marked = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint"), content_key(F.col("text")).alias("text_md5")))
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    groups = label_components(near_fingerprints(distinct, radius, blocks))
-    named = distinct.join(groups, distinct["fingerprint"] == groups["v"], "left").select("fingerprint", "least", F.coalesce("label", "fingerprint").alias("label"))
+    marked, named = _linked(docs, shingle_words, radius, blocks)
     smallest = named.groupBy("label").agg(F.min("least").alias("component_id"))
     component = named.join(smallest, "label").select("fingerprint", "component_id")
     return marked.join(component, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_md5")
@@ -170,6 +176,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bl
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One document of each group, that with the smallest ``doc_id``, with all its columns.
-    Rows without a ``doc_id`` go if a linked row has one."""
-    found = near_duplicates(docs, shingle_words, radius).withColumnRenamed("text_md5", "content")
-    return drop_rejected(docs, content_key(F.col("text")), found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    Rows without a ``doc_id`` go if a linked row has one; else that with the smallest MD5 stays."""
+    marked, named = _linked(docs, shingle_words, radius, blocks=4)
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_md5")
+    first = marked.groupBy("fingerprint").agg(F.min(order).alias("first")).join(named, "fingerprint")
+    kept = first.groupBy("label").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_md5").alias("kept_md5"))
+    rejected = marked.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_md5") == F.col("kept_md5")), "left_anti")
+    return drop_rejected(docs, content_key(F.col("text")), rejected.select("doc_id", F.col("text_md5").alias("content")))
