@@ -7,9 +7,12 @@ work. Edges are then rewritten between the hooked-onto vertices, self-loops and
 With fresh random priorities at every level a constant share of the vertices disappears per level
 in expectation, so the edge set shrinks geometrically and the total work stays close to one
 pass over the edges. At least the vertex with the largest priority of every component is
-absorbed at each level, so the levels end. Then each vertex's label is its chain of hooks
-followed level by level. Every level's hooks and edges are checkpointed in the shared folder, so
-a lost executor costs at most one level.
+absorbed at each level, so the levels end. A vertex's label is the end of its chain of hooks, which
+is followed from the last and smallest level back to the first.
+
+Every level's hooks and edges are written to the shared folder and read back. A lost executor then
+costs at most one level, and the planner knows their true size: estimates carried from level to
+level would multiply until planning takes longer than the work itself.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeshelf.session import cut_lineage
+from codeshelf.session import freeze
 
 
 def label_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +28,7 @@ def label_components(edges: DataFrame) -> DataFrame:
     label is the id of one vertex of the component. Vertices only in self-loops are left out."""
     apart = edges.filter("a != b")
     both = apart.select("a", "b").union(apart.select("b", "a"))
-    edges = cut_lineage(both.distinct())
-    vertices = edges.select(F.col("a").alias("v")).distinct()
+    edges = freeze(both.distinct())
     levels: list[DataFrame] = []
     while not edges.isEmpty():
         level = F.lit(len(levels))
@@ -35,21 +37,22 @@ def label_components(edges: DataFrame) -> DataFrame:
             return F.struct(F.xxhash64(F.col(c), level).alias("h"), F.col(c).alias("id"))
 
         best = edges.groupBy("a").agg(F.min(priority("b")).alias("m"))
-        hooks = cut_lineage(best.select(F.col("a").alias("v"), F.least(priority("a"), F.col("m")).getField("id").alias("p")))
+        hooks = freeze(best.select(F.col("a").alias("v"), F.least(priority("a"), F.col("m")).getField("id").alias("p")))
         levels.append(hooks)
         to_a = hooks.select(F.col("v").alias("a"), F.col("p").alias("pa"))
         to_b = hooks.select(F.col("v").alias("b"), F.col("p").alias("pb"))
-        edges = cut_lineage(
+        edges = freeze(
             edges.join(to_a, "a").join(to_b, "b")
             .select(F.col("pa").alias("a"), F.col("pb").alias("b"))
             .filter(F.col("a") != F.col("b")).distinct()
         )
-    labels = vertices.select("v", F.col("v").alias("label"))
-    for hooks in levels:
-        labels = labels.join(hooks.select(F.col("v").alias("label"), "p"), "label", "left").select(
-            "v", F.coalesce("p", "label").alias("label")
-        )
-    return cut_lineage(labels)
+    if not levels:
+        return edges.select(F.col("a").alias("v"), F.col("b").alias("label"))
+    labels = levels.pop().withColumnRenamed("p", "label")
+    for hooks in reversed(levels):
+        ends = labels.select(F.col("v").alias("p"), "label")
+        labels = freeze(hooks.join(ends, "p", "left").select("v", F.coalesce("label", "p").alias("label")))
+    return labels
 
 
 def connected_components(edges: DataFrame, group_cols: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
@@ -59,11 +62,11 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str = "sr
     one. Returns ``(*group_cols, vertex, component)``."""
     g = group_cols
     # A pair of codes often repeats; every further step works on distinct pairs.
-    e = cut_lineage(edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    e = freeze(edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     names = e.select(*g, F.col("a").alias("name")).unionByName(e.select(*g, F.col("b").alias("name")))
     # Unique 64-bit numbers keep every later shuffle down to pairs of longs, and since edges never
-    # cross groups the iteration needs no group columns. The checkpoint fixes the numbering.
-    vertices = cut_lineage(names.filter("name IS NOT NULL").distinct().withColumn("v", F.monotonically_increasing_id()))
+    # cross groups the iteration needs no group columns. The written table fixes the numbering.
+    vertices = freeze(names.filter("name IS NOT NULL").distinct().withColumn("v", F.monotonically_increasing_id()))
     ids_a = vertices.select(*g, F.col("name").alias("a"), F.col("v").alias("va"))
     ids_b = vertices.select(*g, F.col("name").alias("b"), F.col("v").alias("vb"))
     pairs = e.join(ids_a, [*g, "a"]).join(ids_b, [*g, "b"])

@@ -13,8 +13,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from codeshelf.session import freeze
+
 FILE_COLUMN = "src_file_name"
 PROVENANCE = ["src_file_date", "src_file_name", "load_date"]
 
@@ -78,6 +81,15 @@ def write_by_source_file(df: DataFrame, path: str) -> None:
     )
 
 
+def source_file_parts(spark: SparkSession, path: str) -> DataFrame:
+    """``(src_file_name, part)``: the data files that hold each source file's rows. Only the footers
+    are read."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], f"{FILE_COLUMN} string, part string")
+    rows = spark.read.schema(f"{FILE_COLUMN} string").parquet(path)
+    return rows.select(FILE_COLUMN, F.col("_metadata.file_path").alias("part")).distinct()
+
+
 def empty_source_files(spark: SparkSession, path: str, names: list[str], schema: T.StructType) -> None:
     """Leave no rows under each of ``names``: overwrite their partitions with an empty
     file. Used when a reloaded file has become empty, which a dynamic overwrite cannot
@@ -86,3 +98,19 @@ def empty_source_files(spark: SparkSession, path: str, names: list[str], schema:
     empty = spark.createDataFrame([], data_schema)
     for name in names:
         empty.write.mode("overwrite").parquet(f"{path}/{FILE_COLUMN}={_partition_folder(name)}")
+
+
+def replace_source_files(rows: DataFrame, files: DataFrame, path: str, schema: T.StructType) -> None:
+    """Let ``rows`` replace all that the table holds of the source files listed in ``files``.
+
+    A dynamic overwrite leaves the partition of a file without rows as it was. Such a partition
+    still has the data files it had before, and is then emptied."""
+    spark = files.sparkSession
+    before = None
+    if table_exists(spark, path):
+        before = freeze(source_file_parts(spark, path).join(files.select(FILE_COLUMN), FILE_COLUMN, "left_semi"))
+    write_by_source_file(rows, path)
+    if before is not None and not before.isEmpty():
+        stale = source_file_parts(spark, path).join(before, [FILE_COLUMN, "part"], "left_semi")
+        names = sorted(r[FILE_COLUMN] for r in stale.select(FILE_COLUMN).distinct().collect())
+        empty_source_files(spark, path, names, schema)

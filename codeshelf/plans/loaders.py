@@ -41,8 +41,8 @@ from codeshelf.operators.tables import (
     FILE_COLUMN,
     empty_source_files,
     read_table,
+    replace_source_files,
     table_exists,
-    write_by_source_file,
 )
 from codeshelf.operators.workbook_frames import (
     HCPCS_DATE_COLUMNS,
@@ -240,7 +240,9 @@ def _raise_on_bad_dates(pending: DataFrame, dataset: str) -> None:
 
 
 def _clear_vanished(spark, dataset, table, files_fixed, names, force, load_date) -> None:
-    """With ``force``, names the caller lists that have no staged file any more lose their rows."""
+    """With ``force``, names the caller lists that have no staged file any more lose their rows.
+
+    Without a list nothing is cleared, as the source may hold only some of the table's files."""
     if not force or names is None or not table_exists(spark, table):
         return
     staged = {r[FILE_COLUMN] for r in files_fixed.filter(F.col(FILE_COLUMN).isin(names)).select(FILE_COLUMN).collect()}
@@ -266,7 +268,7 @@ def load_pending(dataset: str, source: DataFrame, pending: DataFrame, table: str
     count = pending.count()
     if count:
         _raise_on_bad_dates(pending, dataset)
-        write_by_source_file(load_frame(dataset, source, pending, load_date), table)
+        replace_source_files(load_frame(dataset, source, pending, load_date), pending, table, SCHEMAS[dataset])
         _record(table, pending, load_date)
     return LoadResult(pending, count)
 

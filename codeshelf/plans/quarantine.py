@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from codeshelf.functions import rules
 from codeshelf.operators.parse import PTP_FIELDS, parse_ptp_records
-from codeshelf.operators.tables import read_table, write_by_source_file
+from codeshelf.operators.tables import read_table, replace_source_files
 from codeshelf.plans import loaders
 from codeshelf.session import freeze
 from codeshelf.sources.staged import list_files, under_root
@@ -57,8 +57,8 @@ def load_ptp_with_quarantine(
         F.lit(load_date).cast("date").alias("load_date"), "src_file_name",
     )
     bad = checked.filter(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason", "src_file_name")
-    write_by_source_file(good, table)
-    write_by_source_file(bad, quarantine)
+    replace_source_files(good, pending, table, loaders.SCHEMAS[dataset])
+    replace_source_files(bad, pending, quarantine, QUARANTINE_SCHEMA)
     loaders._record(table, pending, load_date)
     return loaders.LoadResult(pending, rows)
 

@@ -37,7 +37,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Evaluate a listing once, so that later writes cannot change it.
+    """Evaluate a table once, so that later writes cannot change it.
 
     It is written to shared storage and read back, so the planner knows its true size: joins
     broadcast it while it is small and shuffle beyond that."""

@@ -12,7 +12,7 @@ from codeshelf.functions import rules
 from codeshelf.operators.graph import connected_components
 from codeshelf.plans import limits, pair_edits, releases, reports
 from codeshelf.plans.descriptions import code_dictionary
-from codeshelf.plans.loaders import load_dataset, read_code_table
+from codeshelf.plans.loaders import load_dataset, load_text_dataset, read_code_table
 from codeshelf.sources.pages import anchors_of
 from codeshelf.streaming import jobs as streams
 from staged_rows import lines_df
@@ -69,6 +69,26 @@ def test_file_without_rows_is_loaded_only_once(spark, scratch):
     assert load_dataset(spark, rules.PTP, lines, table, DAY).count == 0
 
 
+def test_reloaded_files_cut_to_their_preamble_lose_their_rows(spark, scratch):
+    poa, edits = "/landing/icd10cm_poa/POAexemptCodesFY24.txt", "/landing/ptp/2025q1/{}ccipra-a.txt"
+    full = {poa: ["header", "1\tA00\tone", "2\tA01\ttwo"], edits.format(""): ["p"] * 6 + ["A\tB\t\t20200101\t*\t1\tr"]}
+    cut = {poa: ["header"], edits.format(""): ["p"] * 6}
+    for dataset, other in ((rules.POA, "POAexemptCodesFY23.txt"), (rules.PTP, "2024q1/ccipra-b.txt")):
+        root = rules.STAGING_ROOTS[dataset]
+        more = {root + other: next(v for k, v in full.items() if k.startswith(root))}
+        for names in (None, [p.rsplit("/", 1)[1] for p in full]):
+            table = f"{scratch}/{uuid.uuid4().hex}"
+            load_dataset(spark, dataset, lines_df(spark, full | more), table, DAY)
+            load_dataset(spark, dataset, lines_df(spark, cut | more), table, DAY, force=True, names=names)
+            assert {r.src_file_name for r in read_code_table(spark, dataset, table).collect()} == {other.rsplit("/", 1)[-1]}
+    # The same name arrives under a greater path, without rows.
+    table = f"{scratch}/{uuid.uuid4().hex}"
+    load_text_dataset(spark, rules.PTP, lines_df(spark, full), table, DAY)
+    later = full | {edits.format("z/"): ["p"] * 6}
+    assert load_text_dataset(spark, rules.PTP, lines_df(spark, later), table, DAY, replace_lesser_paths=True).count == 1
+    assert read_code_table(spark, rules.PTP, table).count() == 0
+
+
 def test_reports_see_files_that_arrived_since(spark, scratch):
     folder = inputs(spark, scratch, {"/landing/icd10cm/icd10cm_codes_2024.txt": ["A00     x"]}, {})
     assert jobs.icd10cm_category_counts(spark, folder).count() == 1
