@@ -1,6 +1,6 @@
-"""Connected components of grouped undirected graphs, by repeated graph contraction.
+"""Connected components of grouped undirected graphs, and the ends of chains of links.
 
-Each level hooks every vertex that still has edges onto the neighbour (or itself) with the
+Components are found by repeated graph contraction. Each level hooks every vertex that still has edges onto the neighbour (or itself) with the
 smallest pseudo-random priority -- a hash of its id and the level -- found by a ``min``
 aggregation that combines map-side, so a hub vertex with millions of edges is not one task's
 work. Edges are then rewritten between the hooked-onto vertices, self-loops and repeats dropped.
@@ -74,3 +74,22 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str = "sr
     named = vertices.join(labels, "v", "left").withColumn("label", F.coalesce("label", "v"))
     least = named.groupBy("label").agg(F.min("name").alias("component"))
     return named.join(least, "label").select(*g, F.col("name").alias("vertex"), "component")
+
+
+def follow_links(links: DataFrame) -> DataFrame:
+    """Where the links ``(v, next)``, at most one per ``v``, end: ``(v, last, steps)``.
+
+    In each round every vertex takes over what its target has reached (pointer doubling), so a chain
+    of n links takes about log2(n) rounds. Fails if links form a cycle, as they then end nowhere."""
+    ends = freeze(links.select("v", F.col("next").alias("last"), F.lit(1).cast("long").alias("steps")))
+    for _ in range(ends.count().bit_length() + 1):
+        reached = ends.select(F.col("v").alias("last"), F.col("last").alias("further"), F.col("steps").alias("more"))
+        ends = freeze(
+            ends.join(reached, "last", "left").select(
+                "v", F.coalesce("further", "last").alias("last"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+                F.col("further").isNotNull().alias("moved"),
+            )
+        )
+        if ends.filter("moved").isEmpty():
+            return ends.drop("moved")
+    raise ValueError("the links form a cycle")
