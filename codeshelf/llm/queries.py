@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeshelf.llm import decontaminate, exact_dedup, language, packing, quality, secret_scan, simhash, tokens, url_templates, warc
+from codeshelf.llm import collocations, decontaminate, exact_dedup, language, packing, quality, secret_scan, simhash, tokens, url_templates, warc
 from codeshelf.llm.url_templates import Rule
 
 # The site rules of the crawl: the longest that fits a URL decides.
@@ -96,3 +96,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items contained in documents, one row per document and item."""
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
