@@ -36,6 +36,8 @@ FILTER_BITS = 27
 # Text per hash partition of the first pass, and runs a task gathers before it hands them on.
 PARTITION_BYTES = 1 << 22
 GATHERED_RUNS = 1 << 22
+# Runs turned back into text at a time.
+SPELLED_RUNS = 1 << 16
 # Text gathered before it is cut into words, and words looked at together: half of a vocabulary.
 CHUNK_BYTES = 1 << 22
 WINDOW_WORDS = 1 << WORD_BITS - 1
@@ -208,9 +210,12 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
         def handed_on() -> Iterator[pa.RecordBatch]:
             for (lang, length), found in gathered.items():
                 keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                columns = [map(vocabulary.words.__getitem__, (keys >> WORD_BITS * (length - 1 - i) & (1 << WORD_BITS) - 1).tolist()) for i in range(length)]
-                phrases = pa.array(map(b" ".join, zip(*columns, strict=True)), pa.binary()).cast(pa.string())
-                yield rows(lang, phrases, length, counts)
+                found.clear()
+                for start in range(0, len(keys), SPELLED_RUNS):
+                    some = keys[start : start + SPELLED_RUNS]
+                    columns = [map(vocabulary.words.__getitem__, (some >> WORD_BITS * (length - 1 - i) & (1 << WORD_BITS) - 1).tolist()) for i in range(length)]
+                    phrases = pa.array(map(b" ".join, zip(*columns, strict=True)), pa.binary()).cast(pa.string())
+                    yield rows(lang, phrases, length, counts[start : start + SPELLED_RUNS])
 
         def rows(lang: str, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
             n = len(phrases)
