@@ -20,6 +20,7 @@ from codeshelf.operators.parse import parse_code_lists, parse_poa_lists, parse_p
 from codeshelf.operators.workbook_frames import MUE_RENAMES, decimal_value, project_layouts
 from codeshelf.plans import (
     checks,
+    claims,
     descriptions,
     hierarchy,
     limits,
@@ -29,6 +30,7 @@ from codeshelf.plans import (
     releases,
     reports,
     staging,
+    successors,
 )
 from codeshelf.streaming import jobs as streams
 from codeshelf.plans.loaders import (
@@ -563,8 +565,10 @@ def mue_limit_as_of(spark, data_dir):
 
 
 def quarterly_table(spark, data_dir, dataset) -> DataFrame:
-    """A code table loaded from the files that successive quarters published over the same codes."""
+    """A code table loaded from the files that successive quarters (for diagnosis codes, years)
+    published over the same codes."""
     source = "quarterly_workbooks" if dataset in rules.WORKBOOK_DATASETS else "quarterly_edit_lines"
+    source = "yearly_code_lines" if dataset == rules.ICD10CM else source
     table = new_location(spark, dataset)
     load_dataset(spark, dataset, read_input(spark, data_dir, source), table)
     return read_code_table(spark, dataset, table)
@@ -638,6 +642,41 @@ def evolve_table_schema(spark, data_dir):
     )
 
 
+# ------------------------------------------------------------------- claims
+
+
+def current_code_for_retired(spark, data_dir):
+    """For every deleted diagnosis code, the code that stands for it in the latest list."""
+    return successors.current_codes(quarterly_table(spark, data_dir, rules.ICD10CM))
+
+
+def recode_claim_diagnoses(spark, data_dir):
+    """Bring the diagnosis of every claim line up to the latest code list. Recoded lines are written to
+    one table, and those whose diagnosis is unlisted or retired to another; both are returned."""
+    codes = quarterly_table(spark, data_dir, rules.ICD10CM)
+    judged = freeze(successors.recode_diagnoses(read_input(spark, data_dir, "claim_lines"), codes, successors.current_codes(codes)))
+    usable = F.col("status").isin("current", "replaced")
+    written = {new_location(spark, "recoded_claims"): usable, new_location(spark, "claims_set_aside"): ~usable}
+    for path, chosen in written.items():
+        judged.filter(chosen).write.parquet(path)
+    return spark.read.schema(judged.schema).parquet(*written)
+
+
+def claims_on_inactive_codes(spark, data_dir):
+    """Claim lines whose service code was not valid on the day of service."""
+    return claims.inactive_codes(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.HCPCS))
+
+
+def best_billable_lines(spark, data_dir):
+    """Of each claim, the codes with the most units that no pair edit forbids together."""
+    return claims.billable_codes(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.PTP))
+
+
+def codes_billed_together(spark, data_dir):
+    """Sets of service codes often billed together that no pair edit covers."""
+    return claims.codes_billed_together(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.PTP))
+
+
 # ------------------------------------------------------------------ streams
 
 

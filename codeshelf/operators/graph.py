@@ -77,11 +77,13 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str = "sr
 
 
 def follow_links(links: DataFrame) -> DataFrame:
-    """Where the links ``(v, next)``, at most one per ``v``, end: ``(v, last, steps)``.
+    """Where the links ``(v, next)``, at most one per ``v``, end: ``(v, last, steps)``. A column ``steps``
+    of ``links`` says what a link adds to the steps, by default 1.
 
     In each round every vertex takes over what its target has reached (pointer doubling), so a chain
     of n links takes about log2(n) rounds. Fails if links form a cycle, as they then end nowhere."""
-    ends = freeze(links.select("v", F.col("next").alias("last"), F.lit(1).cast("long").alias("steps")))
+    step = F.col("steps") if "steps" in links.columns else F.lit(1)
+    ends = freeze(links.select("v", F.col("next").alias("last"), step.cast("long").alias("steps")))
     for _ in range(ends.count().bit_length() + 1):
         reached = ends.select(F.col("v").alias("last"), F.col("last").alias("further"), F.col("steps").alias("more"))
         ends = freeze(

@@ -144,15 +144,16 @@ def latest_release_on(df: DataFrame, as_of: _dt.date, group_cols: list[str] | No
     return eligible.groupBy(*group_cols).agg(F.max("src_file_date").alias("release"))
 
 
-def as_of_mapping(left_dates: DataFrame, right_dates: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """For every left date, the greatest right date on or before it (null if none):
+def as_of_mapping(left_dates: DataFrame, right_dates: DataFrame, group_cols: list[str] | None = None, after: bool = False) -> DataFrame:
+    """For every left date, the greatest right date on or before it, or with ``after`` the least on or
+    after it (null if none):
     ``(*group_cols, left_date, right_date)``. Both inputs are small distinct date lists
     with columns ``(*group_cols, d)``; the as-of match is one ordered pass over their union."""
     group_cols = group_cols or []
     both = left_dates.select(*group_cols, "d", F.lit(1).alias("side")).unionByName(
         right_dates.select(*group_cols, "d", F.lit(0).alias("side"))
     )
-    w = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(1))).orderBy("d", "side").rowsBetween(
+    w = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(1))).orderBy(F.desc("d") if after else F.asc("d"), "side").rowsBetween(
         Window.unboundedPreceding, 0
     )
     marked = both.withColumn("right_date", F.last(F.when(F.col("side") == 0, F.col("d")), ignorenulls=True).over(w))
