@@ -25,12 +25,14 @@ from codeshelf.plans import (
     hierarchy,
     limits,
     manifest,
+    matching,
     pair_edits,
     quarantine,
     releases,
     reports,
     staging,
     successors,
+    summaries,
 )
 from codeshelf.streaming import jobs as streams
 from codeshelf.plans.loaders import (
@@ -677,6 +679,56 @@ def codes_billed_together(spark, data_dir):
     return claims.codes_billed_together(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.PTP))
 
 
+def nearest_valid_code(spark, data_dir):
+    """Valid service codes one character away from unknown codes on claims and pair edits."""
+    lines = read_input(spark, data_dir, "claim_lines")
+    return matching.nearest_codes(lines, quarterly_table(spark, data_dir, rules.PTP), quarterly_table(spark, data_dir, rules.HCPCS))
+
+
+def search_code_descriptions(spark, data_dir):
+    """The ten long descriptions that answer each short description of the latest release best."""
+    hcpcs = quarterly_table(spark, data_dir, rules.HCPCS)
+    latest = hcpcs.agg(F.max("src_file_date").alias("src_file_date"))  # one row
+    current = hcpcs.join(F.broadcast(latest), "src_file_date")
+    documents = current.filter("hcpc IS NOT NULL").groupBy(F.col("hcpc").alias("id")).agg(F.min("long_description").alias("text"))
+    found = matching.search_descriptions(current.select(F.col("short_description").alias("search")), documents)
+    return found.withColumnRenamed("id", "hcpc")
+
+
+# ------------------------------------------------------- reports from summaries
+
+
+def incremental_release_counts(sources: dict[str, DataFrame], store: str) -> DataFrame:
+    """Rows and distinct codes per release of the given ``sources`` (by dataset), kept up to date: only
+    files without a summary in ``store`` are read."""
+    for dataset, source in sources.items():
+        summaries.summarise_new_files(dataset, source, store, summaries.code_sketch(dataset))
+    first = next(iter(sources.values()))
+    return summaries.release_counts(summaries.read_summaries(first.sparkSession, store))
+
+
+def unit_limit_drift(spark, data_dir):
+    """How far unit limits moved between consecutive releases, from one summary per workbook."""
+    books, store = read_input(spark, data_dir, "quarterly_workbooks"), new_location(spark, "limit_summaries")
+    sketch = F.kll_sketch_agg_double("mue_values", summaries.KLL_SIZE)
+    summaries.summarise_new_files(rules.MUE, books, store, sketch, F.col("mue_values").isNotNull())
+    return summaries.limit_drift(summaries.read_summaries(spark, store))
+
+
+def match_renamed_columns(spark, data_dir):
+    """Columns of differently laid out workbooks that hold the same data, whatever their names."""
+    books, groups = read_input(spark, data_dir, "quarterly_workbooks"), []
+    for dataset in rules.WORKBOOK_DATASETS:
+        scoped = books.filter(F.col("path").startswith(rules.STAGING_ROOTS[dataset]))
+        files = freeze(release_files(dataset, workbook_listing(scoped)))
+        frame = project_layouts(decode_pending_workbooks(dataset, scoped, files))
+        names = [c for c in frame.columns if c not in ("path", "row_no")]
+        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), null_missing(c).alias("value")) for c in names]))
+        listing = files.select("path", F.coalesce("tag", F.lit(dataset)).alias("group"))
+        groups.append(frame.join(listing, "path").select("group", cells).filter("value IS NOT NULL"))
+    return matching.matching_columns(reduce(DataFrame.union, groups))
+
+
 # ------------------------------------------------------------------ streams
 
 
@@ -707,6 +759,13 @@ def stream_archive_arrivals(spark, data_dir):
     return spark.read.schema(staging.STAGED_SCHEMA).parquet(members_path).select(*staging.STAGED_COLUMNS)
 
 
+def late_release_alerts(spark, data_dir):
+    """One alert per quarterly release whose archive was missing when it fell due."""
+    store = new_location(spark, "late_releases")
+    path = streams.stream_late_releases(spark, data_dir, store, streams.stream_checkpoint(spark, "late_releases"))
+    return spark.read.schema("dataset string, due_date date").parquet(path).select("dataset", "due_date")
+
+
 def quarantine_bad_ptp_rows(spark, data_dir):
     """Load pair edits, setting malformed lines aside; return the quarantined lines."""
     table, bad = new_location(spark, rules.PTP), new_location(spark, "ncci_ptp_quarantine")

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from codeshelf.functions import rules
+from codeshelf.functions.text import base_name
 from codeshelf.plans.loaders import load_text_dataset
 from codeshelf.plans.manifest import Site, later_manifest, manifest_links
 from codeshelf.operators.tables import table_exists
@@ -138,3 +142,70 @@ def stream_archive_arrivals(
 
     _run(_file_stream(spark, folder, file_glob, files_per_batch), handle, checkpoint)
     return members_path, bad_path
+
+
+# Months in which the quarterly releases of a dataset fall due, on the first day.
+DUE_MONTHS = {rules.HCPCS: (1, 4, 7, 10), rules.MUE: (1, 4, 7, 10), rules.PTP: (1, 3, 6, 9)}
+
+
+def announced_release(dataset: str, name: Column) -> Column:
+    """The due date of the quarterly release that an archive's name announces, or null."""
+    prefix, pattern, tokens = {
+        rules.HCPCS: ("hcpcs", "(jan|apr|jul|oct)[a-z]*-([0-9]{4})", ("jan", "apr", "jul", "oct")),
+        rules.MUE: ("ncci", "([0-9]{4})q([1-4])", "1234"),
+        rules.PTP: ("ptp", "([0-9]{4})q([1-4])", "1234"),
+    }[dataset]
+    token, year = (1, 2) if dataset == rules.HCPCS else (2, 1)
+    month = F.lit(None).cast("int")
+    for value, number in zip(tokens, DUE_MONTHS[dataset], strict=True):
+        month = F.when(F.regexp_extract(name, pattern, token) == value, F.lit(number)).otherwise(month)
+    return F.when(name.startswith(prefix), F.make_date(F.regexp_extract(name, pattern, year).try_cast("int"), month, F.lit(1)))
+
+
+def due_dates(dataset: str, after: pd.Timestamp, until: pd.Timestamp) -> list[pd.Timestamp]:
+    """Midnights on which a release falls due, later than ``after`` and not later than ``until``."""
+    days = (pd.Timestamp(year, month, 1) for year in range(after.year, until.year + 1) for month in DUE_MONTHS[dataset])
+    return [day for day in days if after < day <= until]
+
+
+def late_releases(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Releases of one dataset that fell due since the last batch without an archive.
+
+    The state holds the time of the latest archive of any dataset, which is the clock, and the
+    releases announced ahead of time."""
+    clock, announced = state.get if state.exists else (None, "")
+    ahead, first, last = set(announced.split()), None, None
+    for rows in batches:
+        ahead |= {str(day) for day in rows["announced"].dropna()}
+        first = min(filter(None, (first, rows["modified_at"].min())))
+        last = max(filter(None, (last, rows["modified_at"].max())))
+    clock, last = clock if clock is not None else first, max(filter(None, (clock, last)))
+    due = [day.date() for day in due_dates(key[0], pd.Timestamp(clock), pd.Timestamp(last))]
+    state.update((last, " ".join(sorted(day for day in ahead if day > str(last.date())))))
+    missing = [day for day in due if str(day) not in ahead]
+    yield pd.DataFrame({"dataset": [key[0]] * len(missing), "due_date": missing})
+
+
+def stream_late_releases(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    checkpoint: str,
+    file_glob: str = "zip_archives*.parquet",
+    files_per_batch: int = 1,
+) -> str:
+    """Write one alert ``(dataset, due_date)`` to ``store`` for each quarterly release without an archive
+    in the download folder when it fell due; returns ``store``.
+
+    Archives are expected in the order of their ``modified_at``. Any archive moves the clock, so no
+    alert waits for the late one. The state survives restarts, and a batch that is run again replaces
+    its own alerts."""
+    archives = _file_stream(spark, folder, file_glob, files_per_batch).select(base_name("path").alias("name"), F.col("modified_at").cast("timestamp").alias("modified_at"))
+    # An archive counts if it came before the day on which its release was due.
+    news = [F.struct(F.lit(d).alias("dataset"), announced_release(d, F.col("name")).alias("announced")) for d in DUE_MONTHS]
+    clocked = archives.select("modified_at", F.inline(F.array(*news))).withColumn("announced", F.when(F.col("modified_at") < F.col("announced"), F.col("announced")))
+    alerts = clocked.groupBy("dataset").applyInPandasWithState(
+        late_releases, "dataset string, due_date date", "clock timestamp, announced string", "append", GroupStateTimeout.NoTimeout
+    )
+    _run(alerts, lambda batch, batch_id: _write_batch(batch, store, batch_id), checkpoint)
+    return store

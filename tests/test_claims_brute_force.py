@@ -166,7 +166,7 @@ def test_codes_billed_together(spark):
     table = spark.createDataFrame(lines, "claim_id long, service_date date, code string, units long")
     ptp = spark.createDataFrame(edits, EDITS)
     listed = {frozenset(e[1:3]) for e in edits}
-    for percent in (1, 15):
+    for percent in (1, 5):
         least = max(5, -(-len(baskets) * percent // 100))
         want = {}
         for k in range(2, 10):
