@@ -1,15 +1,16 @@
 """Accept or reject URLs by rules and, where none fits, by their host's path templates.
 
 Rules such as ``example.org/es/`` hold for a host and its subdomains and for paths that start as
-they do; the longest fitting rule decides. All other URLs are judged by templates:
+they do; the longest fitting rule decides. All other URLs are judged by a tree of templates per host:
 
-1. Path segments that look like identifiers (they hold a digit) become the wildcard ``*``.
-2. So do segment values that few of the host's URLs have at that depth. What remains is a small
-   tree of templates per host.
-3. URLs that rules or the caller have labelled count as good or bad examples of their template. A
-   branch whose share of good examples doesn't differ significantly from its host's is merged
-   with it and uses the host's counts.
-4. A template is rejected when its purity, smoothed towards that of all labelled URLs, is low.
+1. From the host downwards, a path segment becomes the wildcard ``*`` if it looks like an identifier (it
+   holds a digit) or if few of the URLs of its own parent branch have it. A branch therefore has at
+   most about ``1 / rare`` children. Segments below ``DEPTH`` levels don't part branches.
+2. URLs that rules or the caller have labelled count as good or bad examples of the branches they are
+   in. Sibling branches are merged as long as their shares of good examples don't differ significantly.
+3. A branch's purity is its merged share of good examples, smoothed towards its parent's purity; that of
+   a host is smoothed towards all labelled URLs. Branches without examples have their parent's.
+4. A URL is rejected when the purity of its last branch is low.
 
 URLs are first counted by host and shape, so that even a host with a third of all URLs takes few rows
 into the tree. Null URLs and those without ``://`` have an empty host and path.
@@ -18,13 +19,18 @@ Without labels everything is allowed that no rule blocks.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codeshelf.operators.joins import look_up
+from codeshelf.session import freeze
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILDCARD = "*"
+DEPTH = 4  # levels of the tree below the host
 
 
 class Rule(NamedTuple):
@@ -57,31 +63,60 @@ def shape(path: Column) -> Column:
     return F.transform(F.split(path, "/"), lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
 
 
-def template_purity(urls: DataFrame, rare: float = 0.01, strength: float = 20.0, z: float = 1.96) -> DataFrame:
-    """Purity of each ``host`` and ``shape`` of ``urls`` ``(host, shape, good)``, where ``good`` is
-    true, false, or null if not labelled. Returns ``host, shape, template, purity``."""
+def template_tree(urls: DataFrame, rare: float) -> DataFrame:
+    """Each ``host`` and ``shape`` of ``urls`` ``(host, shape, good)`` with its examples (``good, labelled``)
+    and its ``branches``: the templates from the host down to its own."""
     shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("urls"), F.count_if("good").alias("good"), F.count("good").alias("labelled"))
-    segments = shapes.select("host", "shape", "urls", F.posexplode("shape").alias("depth", "segment"))
-    values = segments.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("n"))
-    # Totals by aggregation: a window would gather all values of a large host in one task.
-    totals = values.groupBy("host", "depth").agg(F.sum("n").alias("total"))
-    common = values.join(totals, ["host", "depth"]).select("host", "depth", "segment", (F.col("n") / F.col("total") < rare).alias("is_rare"))
-    general = segments.join(common, ["host", "depth", "segment"]).withColumn("segment", F.when(F.col("is_rare"), WILDCARD).otherwise(F.col("segment")))
-    templates = general.groupBy("host", "shape").agg(F.array_sort(F.collect_list(F.struct("depth", "segment"))).getField("segment").alias("parts"))
-    templates = templates.select("host", "shape", F.array_join("parts", "/").alias("template"))
-
-    counted = shapes.join(templates, ["host", "shape"])
-    branches = counted.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
-    hosts = branches.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("labelled").alias("host_labelled"))
-    overall = hosts.agg(F.coalesce(F.sum("host_good") / F.nullif(F.sum("host_labelled"), F.lit(0)), F.lit(1.0)).alias("prior")).first().prior
-
-    share, host_share = F.col("good") / F.col("labelled"), F.col("host_good") / F.col("host_labelled")
-    spread = F.sqrt(host_share * (1 - host_share) / F.col("labelled"))
-    differs = F.when(F.col("labelled") > 0, F.abs(share - host_share) > z * spread).otherwise(False)
-    good, labelled = (F.when(differs, F.col(c)).otherwise(F.col(f"host_{c}")) for c in ("good", "labelled"))
-    purity = (good + strength * overall) / (labelled + strength)
-    judged = branches.join(hosts, "host").select("host", "template", purity.alias("purity"))
-    return templates.join(judged, ["host", "template"]).select("host", "shape", "template", "purity")
+    tree = freeze(shapes.withColumn("branches", F.array(F.lit(""))))
+    for level in range(1, DEPTH + 1):
+        placed = tree.select("*", F.element_at("branches", -1).alias("parent"), F.get("shape", F.lit(level)).alias("segment"))
+        below = placed.filter("segment IS NOT NULL")
+        values = below.groupBy("host", "parent", "segment").agg(F.sum("urls").alias("n"))
+        totals = values.groupBy("host", "parent").agg(F.sum("n").alias("total"))
+        common = look_up(values, totals, ["host", "parent"], ["segment"]).filter(F.col("n") >= rare * F.col("total")).select("host", "parent", "segment", F.col("segment").alias("kept"))
+        named = F.concat("parent", F.lit("/"), F.coalesce("kept", F.lit(WILDCARD)))
+        grown = F.when(F.col("segment").isNull(), F.col("branches")).otherwise(F.concat("branches", F.array(named)))
+        tree = freeze(placed.join(common, ["host", "parent", "segment"], "left").select("host", "shape", "urls", "good", "labelled", grown.alias("branches")))
+    return tree
+
+
+def merged_siblings(z: float) -> Column:
+    """Merge the array ``siblings`` of ``(share, branch, good, labelled)``, sorted by share: each joins the
+    group before it unless their shares differ by more than ``z`` standard errors."""
+    return F.expr(f"""aggregate(siblings, CAST(array() AS array<struct<good: bigint, labelled: bigint, branches: array<string>>>), (groups, s) ->
+        CASE WHEN size(groups) > 0 AND s.share - groups[size(groups) - 1].good / groups[size(groups) - 1].labelled <= {z} * sqrt(
+            (groups[size(groups) - 1].good + s.good) / (groups[size(groups) - 1].labelled + s.labelled)
+            * (1 - (groups[size(groups) - 1].good + s.good) / (groups[size(groups) - 1].labelled + s.labelled))
+            * (1 / groups[size(groups) - 1].labelled + 1 / s.labelled))
+        THEN concat(slice(groups, 1, size(groups) - 1), array(named_struct('good', groups[size(groups) - 1].good + s.good,
+            'labelled', groups[size(groups) - 1].labelled + s.labelled, 'branches', concat(groups[size(groups) - 1].branches, array(s.branch)))))
+        ELSE concat(groups, array(named_struct('good', s.good, 'labelled', s.labelled, 'branches', array(s.branch)))) END)""")
+
+
+def template_purity(urls: DataFrame, rare: float = 0.01, strength: float = 5.0, z: float = 1.96) -> DataFrame:
+    """Purity of each ``host`` and ``shape`` of ``urls`` ``(host, shape, good)``, where ``good`` is
+    true, false, or null if not labelled. Returns ``host, shape, template, purity``. ``strength`` is how
+    many examples the parent's purity weighs as much as."""
+    tree = template_tree(urls, rare)
+    branches = tree.select("host", "good", "labelled", F.posexplode("branches").alias("level", "branch"), "branches")
+    parent = F.when(F.col("level") > 0, F.get("branches", F.col("level") - 1))
+    nodes = freeze(branches.groupBy("level", "host", parent.alias("parent"), "branch").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")))
+
+    hosts = nodes.filter("level = 0")
+    prior = F.broadcast(hosts.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("labelled")), F.lit(1.0)).alias("prior")))  # one row
+    judged = [freeze(hosts.join(prior).select("host", "branch", ((F.col("good") + strength * F.col("prior")) / (F.col("labelled") + strength)).alias("purity")))]
+    for level in range(1, DEPTH + 1):
+        above = judged[-1].select("host", F.col("branch").alias("parent"), F.col("purity").alias("above"))
+        here = nodes.filter(F.col("level") == level).join(above, ["host", "parent"])
+        sibling = F.struct((F.col("good") / F.col("labelled")).alias("share"), "branch", "good", "labelled")
+        families = here.filter("labelled > 0").groupBy("host", "parent", "above").agg(F.array_sort(F.collect_list(sibling)).alias("siblings"))
+        groups = families.select("host", "above", F.inline(merged_siblings(z)))
+        purity = (F.col("good") + strength * F.col("above")) / (F.col("labelled") + strength)
+        known = groups.select("host", purity.alias("purity"), F.explode("branches").alias("branch"))
+        unknown = here.filter("labelled = 0").select("host", F.col("above").alias("purity"), "branch")
+        judged.append(freeze(known.union(unknown).select("host", "branch", "purity")))
+    last = tree.select("host", "shape", F.element_at("branches", -1).alias("branch"))
+    return last.join(reduce(DataFrame.union, judged), ["host", "branch"]).select("host", "shape", F.col("branch").alias("template"), "purity")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], least_purity: float = 0.25, good: Column | None = None) -> DataFrame:
