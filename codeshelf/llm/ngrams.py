@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeshelf.operators.ranking import first_rows
+
 Features = Callable[[str], np.ndarray]
 
 
@@ -61,8 +63,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, most: in
     Up to ``per_label`` documents of each label, ``most`` in all, are chosen by a hash of their id,
     taking turns between labels. Only their ids are broadcast and only their fixed-size
     feature counts reach the Spark driver, never their texts."""
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ranked = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").withColumn("turn", turn).filter(F.col("turn") <= per_label)
+    usable = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
+    ranked = first_rows(usable, ["label"], [F.xxhash64("doc_id"), F.asc("doc_id")], per_label, "turn")
     chosen = ranked.orderBy("turn", "label").limit(most).select("doc_id", "label")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
