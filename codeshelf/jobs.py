@@ -197,7 +197,8 @@ def unloaded_archive_members(spark, data_dir):
 def refresh_code_tables(spark: SparkSession, data_dir: str, tables: dict[str, str] | None = None,
                         load_date: _dt.date | None = None) -> DataFrame:
     """Stage all archives, then run the six loaders over the archive members and the staged
-    files together. Returns one row per loaded table and source file."""
+    files together. Returns one row per loaded table and source file. The members of archives seen
+    before are kept in a hidden folder beside the first table, so only new archives are opened."""
     archives = read_input(spark, data_dir, "zip_archives")
     lines = read_input(spark, data_dir, "release_lines").select("path", "line_no", "line")
     books = read_input(spark, data_dir, "workbook_files").select("path", "content")
@@ -206,7 +207,7 @@ def refresh_code_tables(spark: SparkSession, data_dir: str, tables: dict[str, st
     # Names decide what is read: a staged file stands before an archive member of the same path,
     # and members are unpacked only if their loader hasn't loaded them yet.
     staged = list_files(lines).select("path").union(books.select("path"))
-    listed = cut_lineage(staging.expand_routed(archives, with_content=False))
+    listed = staging.keep_listing(archives, f"{tables[rules.ICD10CM]}/_archives")
     staging.report_unreadable(unreadable(listed))
     placed = freeze(staging.place_members(listed).join(staged, "path", "left_anti"))
     listing = staged.union(placed.select("path")).distinct().withColumn("src_file_name", base_name("path"))

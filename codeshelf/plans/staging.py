@@ -13,10 +13,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codeshelf.functions import rules
 from codeshelf.functions.text import base_name, stem
-from codeshelf.session import cut_lineage
+from codeshelf.operators.tables import table_exists
+from codeshelf.session import cut_lineage, freeze
 from codeshelf.sources.archives import expand_archive_rows, members, unreadable
 from codeshelf.sources.staged import members_as_lines
 
@@ -39,6 +41,9 @@ def route_archives(archives: DataFrame) -> DataFrame:
     )
 
 
+LISTING = "path string, version string, archive_name string, member_path string, size long, error string"
+
+
 class Staged(NamedTuple):
     """Expanded members of routed archives and the archives that could not be read."""
 
@@ -72,6 +77,28 @@ def list_members(archives: DataFrame) -> DataFrame:
     return _routed_members(expand_routed(archives, with_content=False)).select(*STAGED_COLUMNS)
 
 
+def keep_listing(archives: DataFrame, store: str) -> DataFrame:
+    """What ``expand_routed`` gives without content, opening only archives that ``store`` doesn't list.
+
+    ``store`` keeps the members of every archive under its path and version: its length and
+    modification time if ``archives`` has these columns, else the length of its content. An archive that
+    was replaced is thus opened again."""
+    spark = archives.sparkSession
+    stamps = [F.col(c).cast("string") for c in ("length", "modified_at") if c in archives.columns] or [F.length("content").cast("string")]
+    routed = archives.filter(F.size(rules.route_matches(base_name("path"))) > 0).select("path", F.concat_ws(" ", *stamps).alias("version"))
+
+    def listed() -> DataFrame:
+        return spark.read.schema(LISTING).parquet(store) if table_exists(spark, store) else spark.createDataFrame([], LISTING)
+
+    new = freeze(routed.join(listed(), ["path", "version"], "left_anti"))
+    if not new.isEmpty():
+        opened = expand_archive_rows(archives.join(new, "path", "left_semi"), with_content=False).drop("content")
+        # An archive without members leaves a row too.
+        rows = new.join(opened, "path", "left")
+        rows.select(*T.StructType.fromDDL(LISTING).names).write.mode("append").parquet(store)
+    return listed().join(routed, ["path", "version"], "left_semi").drop("version")
+
+
 def report_unreadable(bad: DataFrame, report: str | None = None) -> None:
     """Report unreadable archives: write them to the ``report`` table when given, and log how
     many there are, with the first few paths."""

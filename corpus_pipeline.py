@@ -53,12 +53,20 @@ STAGES = [
 ]
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``. Each stage's result is written, and
+    deleted once the next one is."""
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for n, (_, stage) in enumerate(STAGES):
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{n}")
+        if n:
+            _delete(spark, f"{folder}/{n - 1}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{n}")
     return docs

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from codeshelf import jobs
 from codeshelf.functions import rules
 from codeshelf.operators.graph import connected_components
-from codeshelf.plans import limits, pair_edits, releases, reports
+from codeshelf.plans import limits, pair_edits, releases, reports, staging
 from codeshelf.plans.descriptions import code_dictionary
 from codeshelf.plans.loaders import load_dataset, load_text_dataset, read_code_table
 from codeshelf.sources.pages import anchors_of
@@ -55,6 +55,22 @@ def test_member_on_a_staged_path_loads_once(spark, scratch):
     assert {r.load_date for r in read_code_table(spark, rules.ICD10CM, tables[rules.ICD10CM]).collect()} == {DAY}
 
 
+def test_only_new_and_replaced_archives_are_opened(spark, scratch):
+    def listing(*rows):
+        table = spark.createDataFrame(list(rows), "path string, length long, modified_at long, content binary")
+        found = staging.keep_listing(table, store)
+        return {(r.path[-5], r.member_path, r.error is None) for r in found.collect()}
+
+    store, path = f"{scratch}/{uuid.uuid4().hex}", "/landing/zipfiles/2025-icd-10-pcs-codes-{}.zip"
+    a, b, empty = path.format("a"), path.format("b"), path.format("e")
+    first = archive({"one.txt": "x"})
+    assert listing((a, 9, 1, first), (empty, 5, 1, archive({}))) == {("a", "one.txt", True), ("e", None, True)}
+    # The content is now garbage, which would show if it were opened.
+    garbage = bytearray(b"no archive")
+    assert listing((a, 9, 1, garbage), (empty, 5, 1, garbage), (b, 7, 1, archive({"two.txt": "y"}))) == {("a", "one.txt", True), ("e", None, True), ("b", "two.txt", True)}
+    assert listing((a, 9, 2, archive({"new.txt": "x"})), (b, 8, 1, garbage)) == {("a", "new.txt", True), ("b", None, False)}
+
+
 def test_archives_that_route_nowhere(spark, scratch):
     folder = inputs(spark, scratch, {"/landing/icd10cm/readme.txt": ["x"]}, {"other.zip": archive({"a.txt": "x"})})
     assert jobs.stage_archives(spark, folder).count() == 0
