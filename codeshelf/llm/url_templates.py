@@ -103,8 +103,8 @@ def template_purity(urls: DataFrame, rare: float = 0.01, strength: float = 5.0,
     nodes = freeze(branches.groupBy("level", "host", parent.alias("parent"), "branch").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")))
 
     hosts = nodes.filter("level = 0")
-    prior = F.broadcast(hosts.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("labelled")), F.lit(1.0)).alias("prior")))  # one row
-    judged = [freeze(hosts.join(prior).select("host", "branch", ((F.col("good") + strength * F.col("prior")) / (F.col("labelled") + strength)).alias("purity")))]
+    prior = hosts.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("labelled")), F.lit(1.0)).alias("prior")).first().prior
+    judged = [freeze(hosts.select("host", "branch", ((F.col("good") + strength * prior) / (F.col("labelled") + strength)).alias("purity")))]
     for level in range(1, DEPTH + 1):
         above = judged[-1].select("host", F.col("branch").alias("parent"), F.col("purity").alias("above"))
         here = nodes.filter(F.col("level") == level).join(above, ["host", "parent"])
