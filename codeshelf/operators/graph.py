@@ -12,16 +12,38 @@ is followed from the last and smallest level back to the first.
 
 Every level's hooks and edges are written to the shared folder and read back. A lost executor then
 costs at most one level, and the planner knows their true size: estimates carried from level to
-level would multiply until planning takes longer than the work itself.
+level would multiply until planning takes longer than the work itself. Once few edges are left, one task
+joins their ends, as many more levels would cost time but hardly any work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeshelf.session import freeze
 
+# Edges (each in both directions) that one task joins at the end.
+FEW_EDGES = 10_000
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(v, p)``: every end of the edges ``(a, b)`` with one vertex of its component."""
+    above: dict[int, int] = {}
+
+    def root(v: int) -> int:
+        while above.setdefault(v, v) != v:
+            above[v] = v = above[above[v]]
+        return v
+
+    for batch in batches:
+        for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            above[root(a)] = root(b)
+    yield pa.RecordBatch.from_arrays([pa.array(above, pa.int64()), pa.array(map(root, list(above)), pa.int64())], ["v", "p"])
+
 
 def label_components(edges: DataFrame) -> DataFrame:
     """``(v, label)`` with one label per component, for edges ``(a, b)`` between long ids. The
@@ -30,7 +52,10 @@ def label_components(edges: DataFrame) -> DataFrame:
     both = apart.select("a", "b").union(apart.select("b", "a"))
     edges = freeze(both.distinct())
     levels: list[DataFrame] = []
-    while not edges.isEmpty():
+    while left := edges.count():
+        if left <= FEW_EDGES:
+            levels.append(freeze(edges.coalesce(1).mapInArrow(_joined, "v long, p long")))
+            break
         level = F.lit(len(levels))
 
         def priority(c: str, level: F.Column = level) -> F.Column:
