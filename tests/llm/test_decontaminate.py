@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from codeshelf.llm import decontaminate
 
 
@@ -58,9 +60,36 @@ def test_empty_tables(spark):
     assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_repeated_rows_null_ids_and_clashing_columns(spark):
+    text = "a made up question of nine words for tests"
+    rows = [(1, text, "x"), (1, text, "x"), (None, f"before {text} after", "y"), (None, "clean text", "z"), (2, None, "z"), (2, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string").withColumns({"item_id": F.lit(0), "shingles": F.lit("s"), "item": F.lit(1)})
+    items = spark.createDataFrame([("q", text, 1), ("q", text, 2)], "item_id string, text string, doc_id int")
+    found = decontaminate.find_leaks(docs, items)
+    assert sorted((r.doc_id or 0, r.item_id, r.containment) for r in found.collect()) == [(0, "q", 1.0)] * 2 + [(1, "q", 1.0)] * 4
+    kept = decontaminate.drop_leaks(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean text"), (2, ""), (2, "")]
+
+
+def test_documents_are_read_once_for_many_blocks(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs, items = made_up()
+    frame = spark.createDataFrame(docs, "doc_id long, text string").select("doc_id", counted("text").alias("text"))
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 1000)
+    decontaminate.find_leaks(frame, spark.createDataFrame(items, "item_id int, text string")).count()
+    assert read.value == len(docs)
+
+
 def test_documents_with_just_enough_of_the_smallest_items_are_found():
     for n in range(300):
         words = [f"w{n}x{m}" for m in range(14)]
         # Items of 10 and 9 shingles; the document has 8 of the first.
         items = decontaminate.Items((" ".join(words), " ".join(f"other{m}" for m in range(13))), 5, 0.8)
-        assert items.leaks(" ".join(words[:12])) == [(0, 0.8)]
+        assert items.leaks(decontaminate.item_shingles(" ".join(words[:12]), 5)) == [(0, 0.8)]
