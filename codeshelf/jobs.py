@@ -21,6 +21,7 @@ from codeshelf.operators.workbook_frames import MUE_RENAMES, decimal_value, proj
 from codeshelf.plans import (
     checks,
     claims,
+    delivery,
     descriptions,
     hierarchy,
     limits,
@@ -194,6 +195,12 @@ def unloaded_archive_members(spark, data_dir):
     return staging.unloaded_members(staging.list_members(read_input(spark, data_dir, "zip_archives")))
 
 
+def trace_archive_delivery(spark, data_dir):
+    """Where each published or downloaded archive got stuck on its way to loadable rows."""
+    wanted = manifest.build_manifest(read_input(spark, data_dir, "site_pages"))
+    return delivery.trace_archives(wanted, read_input(spark, data_dir, "zip_archives"))
+
+
 def refresh_code_tables(spark: SparkSession, data_dir: str, tables: dict[str, str] | None = None,
                         load_date: _dt.date | None = None) -> DataFrame:
     """Stage all archives, then run the six loaders over the archive members and the staged
@@ -670,6 +677,11 @@ def claims_on_inactive_codes(spark, data_dir):
     return claims.inactive_codes(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.HCPCS))
 
 
+def replay_claims_on_releases(spark, data_dir):
+    """Code pairs billed in the year before a pair-edit release that the release newly forbids or frees."""
+    return claims.replayed_edits(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.PTP))
+
+
 def best_billable_lines(spark, data_dir):
     """Of each claim, the codes with the most units that no pair edit forbids together."""
     return claims.billable_codes(read_input(spark, data_dir, "claim_lines"), quarterly_table(spark, data_dir, rules.PTP))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codeshelf.operators.independent_sets import heaviest_set
 from codeshelf.operators.joins import look_up
-from codeshelf.plans.pair_edits import in_force
+from codeshelf.plans.pair_edits import changes_in_force, in_force
 from codeshelf.plans.releases import as_of_mapping
 from codeshelf.session import freeze
 
@@ -27,17 +27,22 @@ def _with_release(claims: DataFrame, table: DataFrame) -> DataFrame:
     return claims.join(days, "service_date")
 
 
+def _edited_pairs(billed: DataFrame, edits: DataFrame) -> DataFrame:
+    """Pairs of two codes of one claim ``(*CLAIM, procedure_1, procedure_2, units)`` with the second
+    code's units. Only codes that some edit has in that column meet the other codes of their claim."""
+    first, second = (
+        billed.withColumnRenamed("code", c).join(edits.select(c).distinct(), c, "left_semi") for c in ("procedure_1", "procedure_2")
+    )
+    return first.drop("units").join(second, CLAIM).filter("procedure_1 != procedure_2")
+
+
 def broken_edits(billed: DataFrame, ptp: DataFrame, category: str = "practitioner") -> DataFrame:
     """Pairs of codes of one claim that an edit in force on its service date rules out.
 
-    Only codes that some edit has in that column meet the other codes of their claim, and a pair
-    then looks up its edits by both codes, so a code with very many edits adds no work."""
+    A pair looks up its edits by both codes, so a code with very many edits adds no work."""
     listed = ptp.filter(F.col("ptp_category") == category)
     edits = listed.filter("procedure_1 IS NOT NULL AND procedure_2 IS NOT NULL")
-    first, second = (
-        billed.select(*CLAIM, F.col("code").alias(c)).join(edits.select(c).distinct(), c, "left_semi") for c in ("procedure_1", "procedure_2")
-    )
-    pairs = first.join(second, CLAIM).filter("procedure_1 != procedure_2")
+    pairs = _edited_pairs(billed, edits)
     terms = edits.select("src_file_date", "procedure_1", "procedure_2", "effective_date", "deletion_date", "modifier_allowed").distinct()
     hits = _with_release(pairs, listed).join(terms, ["src_file_date", "procedure_1", "procedure_2"])
     hits = hits.filter(in_force(F.col("service_date")))
@@ -46,6 +51,22 @@ def broken_edits(billed: DataFrame, ptp: DataFrame, category: str = "practitione
     )
 
 
+def replayed_edits(lines: DataFrame, ptp: DataFrame, days: int = 365) -> DataFrame:
+    """What each release of pair edits would have changed for the claims of the ``days`` before it:
+    ``(src_file_date, procedure_1, procedure_2, change, claims, units)``.
+
+    ``lines`` holds billed lines ``(claim_id, service_date, code, units)``; lines of one code add up, and
+    null units count as 0. A pair that no such claim bills together gives no row. ``units`` are those
+    of ``procedure_2``. Claims are counted per day and pair first, so a claim is read once for
+    all releases that it counts for."""
+    changed = freeze(changes_in_force(ptp))
+    billed = lines.groupBy(*CLAIM, "code").agg(F.sum(F.coalesce("units", F.lit(0))).alias("units"))
+    pair = ["procedure_1", "procedure_2"]
+    daily = _edited_pairs(billed, changed).groupBy("service_date", *pair).agg(F.count("*").alias("claims"), F.sum("units").alias("units"))
+    hits = daily.join(changed, pair).filter(F.datediff("src_file_date", "service_date").between(1, days))
+    return hits.groupBy("src_file_date", *pair, "change").agg(F.sum("claims").alias("claims"), F.sum("units").alias("units"))
+
+
 def exceeded_limits(billed: DataFrame, mue: DataFrame, service: str = "PractitionerServices") -> DataFrame:
     """Codes billed with more units on one claim than their limit allows, and by how many."""
     limits = mue.filter(F.col("service_type") == service)

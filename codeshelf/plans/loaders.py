@@ -349,7 +349,8 @@ def load_text_dataset(
 # ------------------------------------------------------------ workbook datasets
 
 
-def _skip_rows(dataset: str):
+def rows_above_header(dataset: str):
+    """How many rows the workbook ``src_file_name`` has above its header."""
     name = F.col("src_file_name")
     if dataset == rules.HCPCS:
         out = F.lit(0)
@@ -362,7 +363,7 @@ def _skip_rows(dataset: str):
 def decode_pending_workbooks(dataset: str, workbooks: DataFrame, pending: DataFrame) -> DataFrame:
     """Decoded rows of the pending workbooks (checkpointed, as they are read twice); fails
     naming any workbook that cannot be read."""
-    listing = pending.select("path", _skip_rows(dataset).alias("skip_rows"))
+    listing = pending.select("path", rows_above_header(dataset).alias("skip_rows"))
     books = workbooks.select("path", "content").join(listing, "path")
     decoded = cut_lineage(decode_workbooks(books))
     unread = decoded.filter(F.col("error").isNotNull()).select("path", "error")

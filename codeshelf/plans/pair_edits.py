@@ -42,6 +42,24 @@ def active_on(ptp: DataFrame, as_of: _dt.date = _dt.date(2025, 1, 1)) -> DataFra
     )
 
 
+def changes_in_force(ptp: DataFrame, category: str = "practitioner") -> DataFrame:
+    """Pairs whose edit is in force on a release's day but wasn't the day before (``added``), or the
+    other way round (``ended``): ``(src_file_date, procedure_1, procedure_2, change)``.
+
+    The day before, the previous release counts, so the first release changes nothing. Each row is
+    read once, for the release that it came with and for the next one."""
+    listed = _pairs(ptp).filter(F.col("ptp_category") == category)
+    steps = release_steps(ptp.filter(F.col("ptp_category") == category)).filter("prior IS NOT NULL")
+    views = F.array(
+        F.struct(F.col("release").alias("src_file_date"), "release", F.col("release").alias("day"), F.lit(True).alias("new")),
+        F.struct(F.col("prior").alias("src_file_date"), "release", F.date_sub("release", 1).alias("day"), F.lit(False).alias("new")),
+    )
+    seen = listed.join(F.broadcast(steps.select(F.inline(views))), "src_file_date").filter(in_force(F.col("day")))  # two rows per release
+    pairs = seen.groupBy("release", "procedure_1", "procedure_2").agg(F.bool_or("new").alias("now"), F.bool_or(~F.col("new")).alias("before"))
+    change = F.when(F.col("now"), "added").otherwise("ended").alias("change")
+    return pairs.filter("now != before").select(F.col("release").alias("src_file_date"), "procedure_1", "procedure_2", change)
+
+
 def edit_history(ptp: DataFrame) -> DataFrame:
     """First and last release, release count, distinct modifiers and rows per pair."""
     return _pairs(ptp).groupBy("ptp_category", "procedure_1", "procedure_2").agg(

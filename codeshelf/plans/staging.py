@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,17 +28,16 @@ STAGED_COLUMNS = ["dataset", "release_folder", "archive_name", "member_path", "c
 STAGED_SCHEMA = "dataset string, release_folder string, archive_name string, member_path string, content binary"
 
 
+def release_folder() -> Column:
+    """Third '-'-token of the archive name's stem, for rows of pair-edit archives only."""
+    return F.when(F.col("dataset") == rules.PTP, F.get(F.split(stem("archive_name"), "-"), 2))
+
+
 def route_archives(archives: DataFrame) -> DataFrame:
-    """``(archive_name, dataset, release_folder)``: one row per archive and matched dataset.
-    The release folder (third '-'-token of the name's stem) is set for pair-edit archives."""
+    """``(archive_name, dataset, release_folder)``: one row per archive and matched dataset."""
     named = archives.select(base_name("path").alias("archive_name"))
     routed = named.select("archive_name", F.explode(rules.route_matches("archive_name")).alias("dataset"))
-    folder = F.get(F.split(stem("archive_name"), "-"), 2)
-    return routed.select(
-        "archive_name",
-        "dataset",
-        F.when(F.col("dataset") == rules.PTP, folder).alias("release_folder"),
-    )
+    return routed.select("archive_name", "dataset", release_folder().alias("release_folder"))
 
 
 LISTING = "path string, version string, archive_name string, member_path string, size long, error string"
@@ -59,9 +58,8 @@ def expand_routed(archives: DataFrame, with_content: bool = True) -> DataFrame:
 
 def _routed_members(expanded: DataFrame) -> DataFrame:
     """One row per file member and dataset; the archive's name decides, so no join is needed."""
-    folder = F.get(F.split(stem("archive_name"), "-"), 2)
     rows = members(expanded).withColumn("dataset", F.explode(rules.route_matches("archive_name")))
-    return rows.withColumn("release_folder", F.when(F.col("dataset") == rules.PTP, folder))
+    return rows.withColumn("release_folder", release_folder())
 
 
 def stage_archives(archives: DataFrame) -> Staged:

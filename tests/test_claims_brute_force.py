@@ -186,3 +186,39 @@ def test_hot_keys_are_looked_up_in_several_tasks(spark):
     want = sorted((r.n, r.name) for r in rows.join(table, "k", "inner").collect())
     assert sorted((r.n, r.name) for r in look_up(rows, table, ["k"], ["n"], "inner", rows_per_task=10).collect()) == want
     assert look_up(rows, table, ["k"], ["n"], rows_per_task=10).count() == 201
+
+
+def test_replayed_edits(spark):
+    rng = random.Random(12)
+    day = lambda n: dt.date(2023, 1, 1) + dt.timedelta(n)
+    releases = [dt.date(2024, 1, 1), dt.date(2024, 3, 1), dt.date(2024, 6, 1)]
+    lines = [(rng.randrange(60), day(rng.choice([0, 30, 200, 364, 365, 366, 424, 425, 500])), rng.choice([*"ABCDEF", None]), rng.choice([1, 2, None])) for _ in range(700)]
+    ends = ["*", None, "20240115", "20240301", "20240229", "2024", "20240601"]
+    edits = [
+        (d, rng.choice([*"ABCDEF", None]), rng.choice("ABCDEF"), rng.choice(["20230101", "20240301", "20240302", "x"]), rng.choice(ends), rng.choice("01"), c)
+        for d in releases for c in ["practitioner"] * 40 + ["hospital"] * 4
+    ]
+    edits += edits[:5] + [(dt.date(2024, 2, 1), "A", "B", "20230101", "*", "1", "hospital")]
+
+    def live(release, on):
+        text = on.strftime("%Y%m%d")
+        return {
+            e[1:3] for e in edits
+            if e[0] == release and e[6] == "practitioner" and e[1] and e[1] != e[2] and e[3] != "x" and e[3] <= text
+            and (e[4] in ("*", None) or (len(e[4]) == 8 and e[4] > text))
+        }
+
+    billed = {}
+    for claim, on, code, units in lines:
+        codes = billed.setdefault((claim, on), {})
+        codes[code] = codes.get(code, 0) + (units or 0)
+    want = {}
+    for prior, release in zip(releases, releases[1:]):
+        now, before = live(release, release), live(prior, release - dt.timedelta(1))
+        for pair in now ^ before:
+            hit = [c[pair[1]] for (_, on), c in billed.items() if 1 <= (release - on).days <= 365 and pair[0] in c and pair[1] in c]
+            if hit:
+                want[release, *pair, "added" if pair in now else "ended"] = (len(hit), sum(hit))
+    got = claims.replayed_edits(spark.createDataFrame(lines, "claim_id long, service_date date, code string, units long"), spark.createDataFrame(edits, EDITS))
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in got.collect()} == want
+    assert {k[3] for k in want} == {"added", "ended"} and len(want) > 10
