@@ -760,7 +760,7 @@ def stream_page_links(spark, data_dir):
     """Maintain the download manifest as fetched pages stream in."""
     store = new_location(spark, "manifest_stream")
     path = streams.stream_page_links(spark, data_dir, store, streams.stream_checkpoint(spark, "page_links"))
-    return spark.read.schema(", ".join(f"{c} string" for c in manifest.MANIFEST_COLUMNS)).parquet(path).select(*manifest.MANIFEST_COLUMNS)
+    return spark.read.schema(manifest.MANIFEST_SCHEMA).parquet(path).select(*manifest.MANIFEST_COLUMNS)
 
 
 def stream_archive_arrivals(spark, data_dir):

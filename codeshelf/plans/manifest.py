@@ -29,6 +29,7 @@ from codeshelf.session import freeze
 from codeshelf.sources.pages import extract_links
 
 MANIFEST_COLUMNS = ["family", "page_url", "url", "archive_name"]
+MANIFEST_SCHEMA = ", ".join(f"{c} string" for c in MANIFEST_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -69,13 +70,15 @@ def ranked_release_links(links: DataFrame, site: Site = Site()) -> DataFrame:
     return hrefs.withColumn("rank", F.row_number().over(Window.orderBy(F.col("href").desc())))
 
 
+def release_pages(links: DataFrame, site: Site = Site()) -> DataFrame:
+    """``(release_url, slug)`` of the release pages that the links lead to."""
+    return release_links(links, site).select(F.concat(F.lit(site.base), F.col("href")).alias("release_url"), last_segment("href").alias("slug")).distinct()
+
+
 def icd_archives(links: DataFrame, site: Site = Site(), index_links: DataFrame | None = None) -> DataFrame:
     """Archive links on the release pages reached from the index page, whose own links are
     ``index_links`` if they aren't among ``links``."""
-    releases = release_links(links if index_links is None else index_links, site).select(
-        F.concat(F.lit(site.base), F.col("href")).alias("release_url"),
-        last_segment("href").alias("slug"),
-    ).distinct()
+    releases = release_pages(links if index_links is None else index_links, site)
     anchors = links.filter(F.col("href").endswith(".zip")).select("page_url", "href")
     joined = anchors.join(releases, anchors["page_url"] == releases["release_url"])
     url = resolve_url(F.col("href"), site.base)

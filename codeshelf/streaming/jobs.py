@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from codeshelf.functions import rules
 from codeshelf.functions.text import base_name
 from codeshelf.plans.loaders import load_text_dataset
-from codeshelf.plans.manifest import Site, later_manifest, manifest_links
+from codeshelf.plans.manifest import MANIFEST_SCHEMA, Site, later_manifest, manifest_links, release_pages
 from codeshelf.operators.tables import table_exists
 from codeshelf.plans.staging import stage_archives
 from codeshelf.session import checkpoint_dir, cut_lineage
@@ -54,11 +54,12 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *groups: str) -> None:
+    dealt = df.repartition(*groups) if groups else df  # one file per group
     (
-        df.withColumn("batch_id", F.lit(batch_id))
+        dealt.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
+        .partitionBy(*groups, "batch_id").parquet(path)
     )
 
 
@@ -90,6 +91,14 @@ def stream_staged_files(
     _run(_file_stream(spark, folder, file_glob, files_per_batch), handle, checkpoint)
 
 
+# Pages are kept in this many groups, so that a batch reads only those of the pages that it touches.
+PAGE_GROUPS = 64
+
+
+def _in_page_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("page_group", F.pmod(F.xxhash64("page_url"), F.lit(PAGE_GROUPS)).cast("int"))
+
+
 def stream_page_links(
     spark: SparkSession,
     folder: str,
@@ -103,21 +112,27 @@ def stream_page_links(
 
     Each batch's links are added to ``<store>/links``. New links are matched with all releases and
     new releases with earlier links; resulting rows that were not emitted before are written to
-    ``<store>/manifest``.
+    ``<store>/manifest``. Of earlier links and rows, only those of the index page, of the batch's pages and of
+    the release pages that it links are read, with those that share their groups.
     Returns the manifest path."""
     links_path, manifest_path = f"{store}/links", f"{store}/manifest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(manifest_links(extract_links(batch), site), links_path, batch_id)
-        links = spark.read.schema(f"{LINKS_SCHEMA}, batch_id int").parquet(links_path)
-        current = later_manifest(links.filter(F.col("batch_id") == batch_id), links.filter(F.col("batch_id") < batch_id), site)
+        _write_batch(_in_page_groups(manifest_links(extract_links(batch), site)), links_path, batch_id, "page_group")
+        links = spark.read.schema(f"{LINKS_SCHEMA}, page_group int, batch_id int").parquet(links_path)
+        new = links.filter(F.col("batch_id") == batch_id)
+        index = spark.createDataFrame([(site.index_url("icd"),)], "page_url string")
+        touched = new.select("page_url").union(release_pages(new, site).select("release_url")).union(index)
+        groups = [r.page_group for r in _in_page_groups(touched).select("page_group").distinct().collect()]
+        earlier = F.col("page_group").isin(groups) & (F.col("batch_id") < batch_id)
+        current = later_manifest(new, links.filter(earlier), site)
         if table_exists(spark, manifest_path):
-            emitted = spark.read.parquet(manifest_path).filter(F.col("batch_id") < batch_id).drop("batch_id")
+            emitted = spark.read.schema(f"{MANIFEST_SCHEMA}, page_group int, batch_id int").parquet(manifest_path).filter(earlier)
             new_rows = current.subtract(emitted.select(current.columns))  # nulls equal each other
         else:
             new_rows = current
         new_rows = new_rows.select(*[F.col(c) for c in current.columns])
-        _write_batch(cut_lineage(new_rows), manifest_path, batch_id)
+        _write_batch(_in_page_groups(cut_lineage(new_rows)), manifest_path, batch_id, "page_group")
 
     _run(_file_stream(spark, folder, file_glob, files_per_batch), handle, checkpoint)
     return manifest_path

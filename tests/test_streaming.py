@@ -78,3 +78,38 @@ def test_stream_replaces_a_name_that_arrives_under_a_greater_path(spark, scratch
         stream(spark, inbox, tables, checkpoint, load_date=DAY)
     got = sorted(r["code"] for r in read_code_table(spark, rules.ICD10CM, tables[rules.ICD10CM]).collect())
     assert got == ["A03", "A04"]
+
+
+def test_a_batch_of_pages_reads_only_the_groups_that_it_touches(spark, scratch):
+    from codeshelf.plans.manifest import Site, build_manifest
+    from codeshelf.streaming import jobs as streams
+
+    site, inbox, store = Site(), os.path.join(scratch, "inbox_pages"), os.path.join(scratch, "page_store")
+    os.makedirs(inbox)
+    release = "/coding/2025-made-up-release"
+    archive = lambda name: f'<a href="/files/zip/{name}.zip">made up</a>'
+    index = f'<a href="{release}">2025 ICD-10-CM</a>'
+    # The release page comes before the index that links it, and the last page comes twice.
+    pages = [(site.index_url("ptp"), archive("a")), (site.base + release, archive("b")), (site.index_url("icd"), index), (site.index_url("mue"), archive("c"))]
+
+    def add(n, url, html):
+        folder = os.path.join(scratch, f"page_part{n}")
+        spark.createDataFrame([(n, url, html)], "page_id long, url string, html string").coalesce(1).write.parquet(folder)
+        name = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(folder, name), os.path.join(inbox, f"web_pages-{n}.parquet"))
+        return streams.stream_page_links(spark, inbox, store, os.path.join(scratch, "page_checkpoint"))
+
+    add(0, *pages[0])
+    # No later batch touches the pair-edit page, so none notices that its links can't be read any more.
+    links = [os.path.join(d, f) for d, _, files in os.walk(os.path.join(store, "links")) for f in files if f.endswith(".parquet")]
+    assert len(links) == 1
+    with open(links[0], "wb") as broken:
+        broken.write(b"made-up damage")
+    for n in (1, 2, 3):
+        path = add(n, *pages[n])
+    add(4, *pages[3])
+    columns = ["family", "page_url", "url", "archive_name"]
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select(columns).collect())
+    whole = spark.createDataFrame([(n, *p) for n, p in enumerate(pages)], "page_id long, url string, html string")
+    assert got == sorted(tuple(r) for r in build_manifest(whole, site).select(columns).collect())
+    assert len(got) == 3
