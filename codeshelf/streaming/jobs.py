@@ -34,14 +34,14 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _file_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def _file_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files in ``folder`` that match ``file_glob``, and all those in folders that match it.
+    Without ``files_per_batch``, all that has arrived makes one batch."""
+    arriving = f"{folder.rstrip('/')}/{file_glob}"
+    stream = spark.readStream.schema(spark.read.parquet(arriving).schema)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(arriving)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -69,7 +69,7 @@ def stream_staged_files(
     tables: dict[str, str],
     checkpoint: str,
     file_glob: str = "release_lines*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     load_date: _dt.date | None = None,
 ) -> None:
     """Load staged text files (line rows) into the four text tables as they arrive.
@@ -105,7 +105,7 @@ def stream_page_links(
     store: str,
     checkpoint: str,
     file_glob: str = "web_pages*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     site: Site = Site(),
 ) -> str:
     """Keep a download manifest current as fetched pages arrive, in any order.
@@ -144,7 +144,7 @@ def stream_archive_arrivals(
     store: str,
     checkpoint: str,
     file_glob: str = "zip_archives*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> tuple[str, str]:
     """Route and expand archives as they land; returns the members and unreadable-report
     paths (``<store>/members``, ``<store>/unreadable``)."""
@@ -207,7 +207,7 @@ def stream_late_releases(
     store: str,
     checkpoint: str,
     file_glob: str = "zip_archives*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> str:
     """Write one alert ``(dataset, due_date)`` to ``store`` for each quarterly release without an archive
     in the download folder when it fell due; returns ``store``.
