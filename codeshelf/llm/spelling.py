@@ -107,7 +107,8 @@ def near_words(words: DataFrame, parts: int = 6) -> DataFrame:
     a = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), keyed(longer=True))
     b = words.select(F.col("word").alias("b"), F.col("n").alias("b_n"), keyed(longer=False))
     found = (a["signature"] == b["signature"]) & ((F.length("a") > F.length("b")) | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
-    pairs = a.join(b, found).select("a", "a_n", "b", "b_n").distinct()
+    # A word has so many signatures that a small table of words is no small side of a join.
+    pairs = a.join(b.hint("merge"), found).select("a", "a_n", "b", "b_n").distinct()
     ways = [F.struct(F.col(x).alias("word"), F.col(y).alias("near"), F.col(f"{y}_n").alias("near_n")) for x, y in ("ab", "ba")]
     return pairs.select(F.inline(F.array(*ways)))
 

@@ -43,3 +43,11 @@ def test_words_are_counted_in_whole_texts(spark):
     got = {r.word: r.n for r in word_counts(docs, least_letters=4, least_count=3).collect()}
     assert got == {w: n for w, n in plain.items() if len(w) >= 4 and n >= 3}
     assert word_counts(docs.limit(0)).count() == 0
+
+
+def test_signatures_are_never_sent_whole_to_every_task(spark, tmp_path, capsys):
+    spark.createDataFrame([("listen", 3), ("listens", 9)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    pairs = near_words(spark.read.parquet(str(tmp_path / "words")))
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in pairs.collect()} == {("listen", "listens", 9), ("listens", "listen", 3)}
