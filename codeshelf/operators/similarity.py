@@ -1,12 +1,16 @@
 """Exact Jaccard set-similarity joins with prefix filtering.
 
-For a threshold ``t``, order each group's tokens from rarest to most frequent. Two token
-sets ``x`` and ``y`` with Jaccard(x, y) >= t must share a token among the first
-``|x| - ceil(t * |x|) + 1`` tokens of ``x`` and the first ``|y| - ceil(t * |y|) + 1`` of
-``y`` (the prefix-filtering principle of set-similarity joins). Joining records on their
-prefix tokens therefore yields every qualifying pair, while frequent tokens -- which
-would pair almost everything -- stay out of the prefixes. Candidates are then verified
-with the exact Jaccard similarity. Nothing is sampled or capped, so the result is exact.
+The tokens of each group are ordered from rarest to most frequent. Two sets of n and m tokens with a
+Jaccard similarity of at least ``t`` share at least o = t / (1 + t) * (n + m) tokens, rounded up. Their
+first k shared tokens then lie among the first n - o + k tokens of the one and the first m - o + k of the
+other. Sets are joined on these, separately for each two sizes:
+
+* Where either set has at most one token of its own, on the first four shared tokens together. There
+  are at most five ways to choose them.
+* Elsewhere on the first shared token.
+
+Different sets of sizes that leave no room for a difference never meet. What meets is compared at
+once, so that only similar pairs are shuffled. Nothing is sampled or capped: the result is exact.
 """
 
 from __future__ import annotations
@@ -14,18 +18,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeshelf.session import cut_lineage
+from codeshelf.session import cut_lineage, freeze
+
+
+# Shared tokens on which sets that hardly differ are joined.
+SHARED_TOKENS = 4
+
+
+def _by_rarity(sets: DataFrame, group: str) -> DataFrame:
+    """The sets with their tokens as numbers that grow with a token's frequency, in order (``ordered``)."""
+    marks = [group, "key", "in_a", "in_b"]
+    tokens = sets.select(*marks, F.explode("tokens").alias("token"))
+    counts = tokens.groupBy(group, "token").agg(F.count("*").alias("freq"))
+    numbers = freeze(counts.orderBy("freq", group, "token").select(group, "token", F.monotonically_increasing_id().alias("number")))
+    return tokens.join(numbers, [group, "token"]).groupBy(*marks).agg(F.array_sort(F.collect_list("number")).alias("ordered"))
+
+
+def _least_shared(size: F.Column, other: F.Column, threshold: float) -> F.Column:
+    return F.ceil(F.lit(threshold / (1 + threshold)) * (size + other) - 1e-9).cast("int")
 
 
-def _prefix_tokens(sets: DataFrame, group: str, threshold: float) -> DataFrame:
-    """One row per set and prefix token: the columns of ``sets`` without ``tokens``, and ``token``."""
-    freq = sets.select(group, F.explode("tokens").alias("token")).groupBy(group, "token").agg(F.count("*").alias("freq"))
-    ranked = sets.select(group, "key", F.explode("tokens").alias("token")).join(freq, [group, "token"])
-    ordered = ranked.groupBy(group, "key").agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered"))
-    size = F.size("ordered")
-    prefix = F.slice("ordered", 1, (size - F.ceil(F.lit(threshold) * size) + 1).cast("int"))
-    tokens = ordered.select(group, "key", size.alias("size"), F.explode(prefix.getField("token")).alias("token"))
-    return tokens.join(sets.drop("tokens"), [group, "key"])
+def _signatures(sets: DataFrame, group: str, threshold: float, side: str, other: str) -> DataFrame:
+    """Each set once for every size that a similar set may have and every choice of tokens that the two
+    may share first."""
+    size, partner = F.col(f"size_{side}"), F.col(f"size_{other}")
+    partners = F.sequence(F.ceil(F.lit(threshold) * size - 1e-9).cast("int"), F.floor(size / F.lit(threshold) + 1e-9).cast("int"))
+    sized = sets.withColumn(f"size_{side}", F.size("ordered")).withColumn(f"size_{other}", F.explode(partners))
+    shared = _least_shared(size, partner, threshold)
+    own = size - shared
+    close = F.greatest(size, partner) - shared <= 1
+    first = F.slice("ordered", 1, own + F.when(close, F.least(F.lit(SHARED_TOKENS), shared)).otherwise(1))
+    without_one = F.transform(F.sequence(F.lit(0), F.size(first) - 1), lambda i: F.filter(first, lambda _, at: at != i))
+    choices = F.when(~close, F.transform(first, lambda t: F.array(t))).when(own == 0, F.array(first)).otherwise(without_one)
+    possible = sized.filter(shared <= F.least(size, partner) - (size == partner).cast("int"))
+    rows = possible.select(group, F.col("key").alias(f"key_{side}"), F.col("ordered").alias(f"ordered_{side}"), "size_a", "size_b", F.explode(choices).alias("choice"))
+    return rows.withColumn("choice", F.xxhash64("choice"))
 
 
 def similar_pairs(
@@ -51,17 +78,16 @@ def similar_pairs(
         F.first("tokens").alias("tokens"), F.count("in_a").cast("boolean").alias("in_a"), F.count("in_b").cast("boolean").alias("in_b")
     ))
 
-    prefixes = _prefix_tokens(sets, group, threshold)
-    one = prefixes.filter("in_a").select(group, "token", F.col("key").alias("key_a"), F.col("size").alias("size_a"))
-    two = prefixes.filter("in_b").select(group, "token", F.col("key").alias("key_b"), F.col("size").alias("size_b"))
-    near_in_size = (F.col("size_b") >= F.lit(threshold) * F.col("size_a")) & (F.col("size_a") >= F.lit(threshold) * F.col("size_b"))
+    ordered = freeze(_by_rarity(sets, group))
+    one = _signatures(ordered.filter("in_a"), group, threshold, "a", "b")
+    two = _signatures(ordered.filter("in_b"), group, threshold, "b", "a")
     # In a self-join each pair of sets is compared once.
-    once = F.col("key_a") < F.col("key_b") if right is None else F.col("key_a") != F.col("key_b")
-    candidates = one.join(two, [group, "token"]).filter(near_in_size & once).select(group, "key_a", "key_b").distinct()
-    tokens_a, tokens_b = (sets.select(group, F.col("key").alias(f"key_{s}"), F.col("tokens").alias(f"tokens_{s}")) for s in "ab")
-    sim = F.size(F.array_intersect("tokens_a", "tokens_b")) / F.size(F.array_union("tokens_a", "tokens_b"))
-    scored = candidates.join(tokens_a, [group, "key_a"]).join(tokens_b, [group, "key_b"]).select(group, "key_a", "key_b", sim.alias("sim"))
-    scored = scored.filter(F.col("sim") >= F.lit(threshold) - 1e-12)
+    once = F.expr("size_a < size_b OR size_a = size_b AND key_a < key_b") if right is None else F.col("key_a") != F.col("key_b")
+    shared = F.size(F.array_intersect("ordered_a", "ordered_b"))
+    enough = shared >= _least_shared(F.col("size_a"), F.col("size_b"), threshold)
+    # Either side has far more rows than the table of sets that the planner judges it by.
+    met = one.join(two.hint("merge"), [group, "choice", "size_a", "size_b"]).filter(once & enough)
+    scored = met.select(group, "key_a", "key_b", (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("sim")).distinct()
     if right is None:
         scored = scored.unionByName(scored.select(group, F.col("key_b").alias("key_a"), F.col("key_a").alias("key_b"), "sim"))
     equal = sets.filter("in_a AND in_b").select(group, F.col("key").alias("key_a"), F.col("key").alias("key_b"), F.lit(1.0).alias("sim"))
