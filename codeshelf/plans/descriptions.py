@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -43,11 +43,11 @@ def crosswalk(diff: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.col("src_file_date").alias("g"), F.col("code").alias("id"), word_tokens("new_description").alias("tokens")
     )
     pairs = similar_pairs(deleted, added, threshold)
-    w = Window.partitionBy("g", "id_a").orderBy(F.col("sim").desc(), F.col("id_b"))
-    best = pairs.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1)
+    # Each task keeps only its best pair for a deleted code.
+    best = pairs.groupBy("g", "id_a").agg(F.min(F.struct((-F.col("sim")).alias("less"), "id_b")).alias("best"))
     return best.select(
         F.col("g").alias("src_file_date"), F.col("id_a").alias("deleted_code"),
-        F.col("id_b").alias("added_code"), "sim",
+        F.col("best.id_b").alias("added_code"), (-F.col("best.less")).alias("sim"),
     )
 
 
