@@ -35,11 +35,11 @@ UNIFIED = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 FILTER_BITS = 27
 # Text per hash partition of the first pass, and runs a task gathers before it hands them on.
 PARTITION_BYTES = 1 << 22
-GATHERED_RUNS = 1 << 22
+GATHERED_RUNS = 1 << 21
 # Runs turned back into text at a time.
 SPELLED_RUNS = 1 << 16
 # Text gathered before it is cut into words, and words looked at together: half of a vocabulary.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 WINDOW_WORDS = 1 << WORD_BITS - 1
 
 
@@ -122,6 +122,16 @@ def merged(hashes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.nd
     return hashes, counts
 
 
+def _counted(gathered: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of the arrays, in order, and their counts. Empties the list and sorts in place,
+    as several tasks share an executor's memory."""
+    values = np.concatenate(gathered)
+    gathered.clear()
+    values.sort()
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, np.int64)
+    return values[first], np.diff(first, append=len(values))
+
+
 def frequent_runs(docs: DataFrame, least: int, text_bytes: int) -> np.ndarray:
     """Bit filter over the first ``FILTER_BITS`` bits of the hashes of runs ``(lang, text)``: set for
     every run that occurs ``least`` times or more in its language."""
@@ -131,7 +141,7 @@ def frequent_runs(docs: DataFrame, least: int, text_bytes: int) -> np.ndarray:
         vocabulary, gathered, size = Vocabulary(), [], 0
 
         def handed_on() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(gathered), return_counts=True)
+            hashes, counts = _counted(gathered)
             part = (hashes >> np.uint64(64 - bits)).astype(np.int32)
             rest = (hashes >> np.uint64(32 - bits)).astype(np.uint32)  # the 32 bits after the partition's
             cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
@@ -209,8 +219,7 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
 
         def handed_on() -> Iterator[pa.RecordBatch]:
             for (lang, length), found in gathered.items():
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                found.clear()
+                keys, counts = _counted(found)
                 for start in range(0, len(keys), SPELLED_RUNS):
                     some = keys[start : start + SPELLED_RUNS]
                     columns = [map(vocabulary.words.__getitem__, (some >> WORD_BITS * (length - 1 - i) & (1 << WORD_BITS) - 1).tolist()) for i in range(length)]

@@ -84,3 +84,10 @@ def test_large_counts_are_scored_exactly(spark, monkeypatch):
     monkeypatch.setattr(c, "phrase_counts", lambda docs, least: spark.createDataFrame(counts, "lang string, phrase string, words int, n long"))
     a, left, right = 10**14 - 1, 10**14 + 7, 10**14 + 9
     assert [r.score for r in c.collocations(None).collect()] == [10**6 * a * a // (left * right)]
+
+
+def test_gathered_runs_are_let_go_once_counted():
+    gathered = [np.array([5, 2, 5], np.uint64), np.array([2, 9], np.uint64)]
+    values, counts = c._counted(gathered)
+    assert (values.tolist(), counts.tolist(), gathered) == ([2, 5, 9], [2, 2, 1], [])
+    assert [len(a) for a in c._counted([np.zeros(0, np.uint64)])] == [0, 0]
