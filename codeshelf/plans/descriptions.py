@@ -11,7 +11,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from codeshelf.functions.text import word_tokens
-from codeshelf.operators.similarity import similar_pairs
+from codeshelf.operators.similarity import most_similar, similar_pairs
 
 
 def near_duplicates(cm: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -42,12 +42,9 @@ def crosswalk(diff: DataFrame, threshold: float = 0.5) -> DataFrame:
     added = diff.filter(F.col("change") == "added").select(
         F.col("src_file_date").alias("g"), F.col("code").alias("id"), word_tokens("new_description").alias("tokens")
     )
-    pairs = similar_pairs(deleted, added, threshold)
-    # Each task keeps only its best pair for a deleted code.
-    best = pairs.groupBy("g", "id_a").agg(F.min(F.struct((-F.col("sim")).alias("less"), "id_b")).alias("best"))
+    best = most_similar(deleted, added, threshold)
     return best.select(
-        F.col("g").alias("src_file_date"), F.col("id_a").alias("deleted_code"),
-        F.col("best.id_b").alias("added_code"), (-F.col("best.less")).alias("sim"),
+        F.col("g").alias("src_file_date"), F.col("id_a").alias("deleted_code"), F.col("id_b").alias("added_code"), "sim"
     )
 
 
