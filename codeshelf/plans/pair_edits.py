@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeshelf.operators.graph import connected_components
+from codeshelf.operators.grouping import dealt
 from codeshelf.plans.releases import latest_release_on, membership_diff, release_steps
 from codeshelf.session import cut_lineage
 
@@ -60,6 +61,12 @@ def changes_in_force(ptp: DataFrame, category: str = "practitioner") -> DataFram
     return pairs.filter("now != before").select(F.col("release").alias("src_file_date"), "procedure_1", "procedure_2", change)
 
 
+def _distinct(c: str) -> F.Column:
+    """Number of distinct values in a group that has few; unlike ``count_distinct``, it needs no copy of
+    each row per column."""
+    return F.size(F.collect_set(c)).cast("long")
+
+
 def edit_history(ptp: DataFrame) -> DataFrame:
     """First and last release, release count, distinct modifiers and rows per pair."""
     return _pairs(ptp).groupBy("ptp_category", "procedure_1", "procedure_2").agg(
@@ -88,12 +95,13 @@ def mutual_pairs(ptp: DataFrame) -> DataFrame:
 
 
 def _distinct_with_null(c: str) -> F.Column:
-    return F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
+    return _distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
 
 
 def modifier_conflicts(ptp: DataFrame) -> DataFrame:
     """Pairs listed more than once in a file with differing modifier or effective date."""
-    return _pairs(ptp).groupBy("src_file_name", "procedure_1", "procedure_2").agg(
+    keys = ["src_file_name", "procedure_1", "procedure_2"]
+    return dealt(_pairs(ptp).select(*keys, "modifier_allowed", "effective_date"), keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
         _distinct_with_null("modifier_allowed").alias("modifier_values"),
         _distinct_with_null("effective_date").alias("effective_dates"),
