@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from codeshelf.functions import rules
 from codeshelf.functions.text import collapse_ws
+from codeshelf.operators.grouping import dealt
 
 # The code column of each code table.
 CODE_COLUMN = {
@@ -97,7 +98,7 @@ def duplicate_rows_by_file(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         payload = [c for c in df.columns if c not in ("load_date",)]
-        groups = df.groupBy(*payload).agg(F.count(F.lit(1)).alias("n"))
+        groups = dealt(df.select(*payload), payload).groupBy(*payload).agg(F.count(F.lit(1)).alias("n"))
         per_file = groups.groupBy("src_file_name").agg(
             F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
         )
