@@ -69,11 +69,12 @@ def _distinct(c: str) -> F.Column:
 
 def edit_history(ptp: DataFrame) -> DataFrame:
     """First and last release, release count, distinct modifiers and rows per pair."""
-    return _pairs(ptp).groupBy("ptp_category", "procedure_1", "procedure_2").agg(
+    keys = ["ptp_category", "procedure_1", "procedure_2"]
+    return dealt(_pairs(ptp).select(*keys, "src_file_date", "modifier_allowed"), keys).groupBy(*keys).agg(
         F.min("src_file_date").alias("first_date"),
         F.max("src_file_date").alias("last_date"),
-        F.count_distinct("src_file_date").alias("releases"),
-        F.count_distinct("modifier_allowed").alias("modifier_values"),
+        _distinct("src_file_date").alias("releases"),
+        _distinct("modifier_allowed").alias("modifier_values"),
         F.count(F.lit(1)).alias("row_count"),
     )
 
