@@ -69,3 +69,13 @@ def test_mue_layouts_union_with_numeric_limits(spark, scratch):
         "E1": (0.0, "DMESupplierServices", dt.date(2025, 7, 1)),
         "E2": (3.0, "DMESupplierServices", dt.date(2025, 7, 1)),
     }
+
+
+def test_workbooks_of_one_small_file_are_decoded_by_several_tasks(spark):
+    from codeshelf.plans.loaders import decode_pending_workbooks, release_files, workbook_listing
+
+    made_up = xlsx([(1, ["HCPC"]), (2, ["A0001"])])
+    source = books(spark, {f"/landing/hcpcs/{y}/HCPC{y}_JAN_ANWEB.xlsx": made_up for y in range(2010, 2022)}).coalesce(1)
+    decoded = decode_pending_workbooks(rules.HCPCS, source, release_files(rules.HCPCS, workbook_listing(source)))
+    assert decoded.rdd.getNumPartitions() == 12
+    assert decoded.select("path").distinct().count() == 12
