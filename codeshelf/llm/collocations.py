@@ -4,11 +4,12 @@ Counting every phrase of a corpus exactly would shuffle them all, though nearly
 whole texts are read twice:
 
 1. Every run of one to three words is hashed. Its hash belongs to a partition, and each partition is
-   summarised by mergeable Misra-Gries counters. A partition's capacity exceeds its mass (the runs it
-   receives) divided by the least count asked for. Merging and pruning then lower a counter by less
-   than that count, so every frequent run keeps one.
-2. The surviving hashes form a bit filter of fixed size. The runs that it lets through are counted
-   exactly, by their text. A rare run that slips through costs a row and is dropped by its count.
+   summarised by mergeable Misra-Gries counters. A partition's capacity exceeds half its mass (the runs
+   it receives). Merging and pruning then lower a counter by one at most, so that counters tell the
+   frequent runs from nearly all others.
+2. The hashes of frequent runs form a bit filter that grows with the text, up to a bound. The runs that it
+   lets through are counted exactly, by their text. A rare run that slips through costs a row and is
+   dropped by its count.
 
 All counts are per language; a null language counts as ``und`` and null texts as empty.
 """
@@ -31,8 +32,9 @@ WORD_BITS = 21
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 UNIFIED = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
-# Bits of the filter: 16 MB, whatever the corpus. A larger one only lets fewer rare runs through.
-FILTER_BITS = 27
+# Least and greatest size of the filter, as powers of two: 2 MB and 128 MB. Between them it has a bit or two
+# for each eight bytes of text. A larger one only lets fewer rare runs through.
+FILTER_BITS = 24, 30
 # Text per hash partition of the first pass, and runs a task gathers before it hands them on.
 PARTITION_BYTES = 1 << 22
 GATHERED_RUNS = 1 << 21
@@ -132,9 +134,17 @@ def _counted(gathered: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(first, append=len(values))
 
 
+def filter_bits(text_bytes: int) -> int:
+    """How many bits of a hash the filter for so much text looks at."""
+    fewest, most = FILTER_BITS
+    return min(max(text_bytes.bit_length() - 3, fewest), most)
+
+
 def frequent_runs(docs: DataFrame, least: int, text_bytes: int) -> np.ndarray:
-    """Bit filter over the first ``FILTER_BITS`` bits of the hashes of runs ``(lang, text)``: set for
-    every run that occurs ``least`` times or more in its language."""
+    """Bit filter over the first ``filter_bits`` bits of the hashes of runs ``(lang, text)``: set for
+    every run that occurs ``least`` times or more in its language, and for few others."""
+    looked_at = filter_bits(text_bytes)
+    lowered = min(least - 1, 1)  # by how much pruning may lower a counter
     bits = min(max((text_bytes // PARTITION_BYTES).bit_length(), 4), 20)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +188,8 @@ def frequent_runs(docs: DataFrame, least: int, text_bytes: int) -> np.ndarray:
 
         def finished() -> pa.RecordBatch:
             merge()
-            slots = np.zeros(1 << (FILTER_BITS - bits), bool)
-            slots[hashes >> np.uint32(32 - FILTER_BITS + bits)] = True
+            slots = np.zeros(1 << (looked_at - bits), bool)
+            slots[hashes[counts >= least - lowered] >> np.uint32(32 - looked_at + bits)] = True
             return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(slots).tobytes()], pa.binary())], ["part", "slots"])
 
         for batch in batches:
@@ -187,7 +197,7 @@ def frequent_runs(docs: DataFrame, least: int, text_bytes: int) -> np.ndarray:
                 if part != now:
                     if now is not None:
                         yield finished()
-                    now, capacity = part, mass // least + 1
+                    now, capacity = part, mass // (lowered + 1) + 1
                     hashes, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
                 single, several = np.frombuffer(once, np.uint32), np.frombuffer(more, np.uint32).reshape(2, -1)
                 waiting += [(single, np.ones(len(single), np.int64)), (several[0], several[1].astype(np.int64))]
@@ -200,8 +210,8 @@ def frequent_runs(docs: DataFrame, least: int, text_bytes: int) -> np.ndarray:
     parts = docs.mapInArrow(hashed, "part int, mass long, once binary, more binary")
     weighed = parts.withColumn("mass", F.sum("mass").over(Window.partitionBy("part")))
     # The window has dealt and sorted the rows by partition.
-    slices = weighed.mapInArrow(surviving, "part int, slots binary").collect()  # 2 ** FILTER_BITS bits in all
-    slots = np.zeros((1 << bits, 1 << (FILTER_BITS - bits - 3)), np.uint8)
+    slices = weighed.mapInArrow(surviving, "part int, slots binary").collect()  # 2 ** looked_at bits in all
+    slots = np.zeros((1 << bits, 1 << (looked_at - bits - 3)), np.uint8)
     for part, found in slices:
         slots[part] = np.frombuffer(found, np.uint8)
     return slots.reshape(-1)
@@ -213,6 +223,7 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     slots = docs.sparkSession.sparkContext.broadcast(frequent_runs(texts, least, text_bytes))
+    unseen = np.uint64(64 - filter_bits(text_bytes))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, gathered, size = Vocabulary(), {}, 0
@@ -239,7 +250,7 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
             for length, starts, hashes in _runs(numbers, vocabulary.hashes, _seed(lang)):
                 if length == 1:
                     yield rows(lang, pa.array([""]), 0, np.array([len(starts)]))
-                at = hashes >> np.uint64(64 - FILTER_BITS)
+                at = hashes >> unseen
                 starts = starts[slots.value[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1 > 0]
                 keys = np.zeros(len(starts), np.int64)
                 for i in range(length):

@@ -91,3 +91,15 @@ def test_gathered_runs_are_let_go_once_counted():
     values, counts = c._counted(gathered)
     assert (values.tolist(), counts.tolist(), gathered) == ([2, 5, 9], [2, 2, 1], [])
     assert [len(a) for a in c._counted([np.zeros(0, np.uint64)])] == [0, 0]
+
+
+def test_filter_holds_few_runs_besides_the_frequent_ones(spark):
+    # Made up: 20,000 words seen once, 100 seen eight times and 100 seen ten times, each a piece of its own.
+    words = [f"rare{n}" for n in range(20_000)] + [f"often{n}" for n in range(100)] * 10 + [f"nearly{n}" for n in range(100)] * 8
+    random.Random(2).shuffle(words)
+    docs = spark.createDataFrame([("en", ". ".join(words[i::50])) for i in range(50)], "lang string, text string").repartition(3)
+    size = sum(len(w) + 2 for w in words)
+    found = int(np.unpackbits(c.frequent_runs(docs, 10, size)).sum())
+    assert 99 <= found <= 110
+    assert 19_900 <= int(np.unpackbits(c.frequent_runs(docs, 1, size)).sum()) <= 20_200
+    assert [c.filter_bits(n) for n in (0, 10**9, 10**12)] == [24, 27, 30]
