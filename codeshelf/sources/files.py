@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from codeshelf.session import freeze
 from codeshelf.sources.staged import utf8_text
 
+# Lines take little room once compressed, but long to parse. In small files they are dealt evenly to all tasks.
+LINES_PER_FILE = 200_000
+
 
 def list_binary(
     spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True
@@ -78,7 +81,7 @@ def read_lines(files: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "path string, line_no long, line string")
     split = [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("split")]
     text = spark.read.text(locations, lineSep="\n")
-    lines = freeze(text.select(*split, F.monotonically_increasing_id().alias("place"), utf8_text("value", "_metadata.file_path").alias("line")))
+    lines = freeze(text.select(*split, F.monotonically_increasing_id().alias("place"), utf8_text("value", "_metadata.file_path").alias("line")), LINES_PER_FILE)
     splits = lines.groupBy("uri", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
     splits = splits.withColumn("shift", before - F.col("first") + 1).join(files.select("path", "uri"), "uri")

@@ -3,9 +3,13 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from codeshelf.functions import rules
+from codeshelf.operators import parse
 from codeshelf.plans.loaders import load_dataset, read_code_table
 from codeshelf.plans.staging import stage_archives
+from codeshelf.sources import files
 from codeshelf.sources.files import read_binary_files, read_text_files
 
 
@@ -75,3 +79,24 @@ def test_folders_named_like_the_root_stay_in_the_path(spark, tmp_path):
     (inner / "ccipra-a.txt").write_text("x\n")
     lines = read_text_files(spark, str(tmp_path / "ptp"), "/landing/ptp/")
     assert [r.path for r in lines.collect()] == ["/landing/ptp/2025q1/ptp/ccipra-a.txt"]
+
+
+def test_lines_are_kept_in_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 10)
+    (tmp_path / "a.txt").write_text("".join(f"line {n}\n" for n in range(1, 96)))
+    lines = files.read_lines(files.list_folder(spark, str(tmp_path)))
+    assert len([f for f in lines.select("line").inputFiles() if "/listings/" in f]) >= 10
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(n, f"line {n}") for n in range(1, 96)]
+
+
+def test_pair_edit_lines_with_and_without_quotes_follow_the_csv_reader(spark):
+    # Made-up and partly malformed lines.
+    odd = ["a\tb\tc\td\te\tf\tg", "a\tb", "a\tb\tc\td\te\tf\tg\th", "\t\t\t\t\t\t", '"a\tb"\tc\td\te\tf\tg\th', ' a \t"b""x"\tc\td\te\tf\tg ']
+    odd += ["a\tb\tc\td\te\tf\tNaN\r", "a\r\tb\tc\td\te\tf\tg\r\r", "   ", "\t", "\0a\tb\tc\td\te\tf\tg", "é\\\t#b\tc\td\te\tf\t"]
+    lines = spark.createDataFrame([("/f", n, line) for n, line in enumerate(["-"] * 6 + odd)], "path string, line_no long, line string")
+    got = {r.line_no - 6: r for r in parse.parse_ptp_records(lines).collect()}
+    records = lines.filter("line_no > 5").select((F.col("line_no") - 6).alias("n"), parse.ptp_record(F.col("line")).alias("record")).collect()
+    assert len(got) == len(records) == len(odd)
+    for n, record in records:
+        assert got[n].seven_fields == (record.malformed is None)
+        assert [got[n][name] for name in parse.PTP_FIELDS] == [None if record[name] == "NaN" else record[name] for name in parse.PTP_FIELDS]
